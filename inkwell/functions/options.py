@@ -21,13 +21,13 @@ MIN_BATCH_SIZE = 16
 def parse_int(text: Column) -> Column:
     """Trimmed plain decimal integer, else null (also on int overflow)."""
     t = strip_unicode(text)
-    return F.when(t.rlike(INTEGER_TEXT), F.try_cast(t, "int"))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:
     """Trimmed plain decimal number as double, else null."""
     t = strip_unicode(text)
-    return F.when(t.rlike(DECIMAL_TEXT), F.try_cast(t, "double"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def cosine_rate(rate: Column, step: Column, total: Column) -> Column:

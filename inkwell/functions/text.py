@@ -61,11 +61,14 @@ def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def shortest_decimal(x: Column) -> Column:
+def shortest_decimal(x: Column, max_digits: int = 20) -> Column:
     """Shortest positional decimal text (at least one digit after the point)
-    that reads back to the same double, e.g. 0.2 -> '0.2', 1e-4 -> '0.0001'."""
-    def pick(acc, p):
-        text = F.format_string(F.concat(F.lit("%."), p.cast("string"), F.lit("f")), x)
-        return F.coalesce(acc, F.when(F.try_cast(text, "double") == x, text))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
-        F.aggregate(F.sequence(F.lit(1), F.lit(20)), F.lit(None).cast("string"), pick))
+    that reads back to the same double, e.g. 0.2 -> '0.2', 1e-4 -> '0.0001'.
+
+    ``coalesce`` stops at the first precision that round-trips.
+    """
+    candidates = []
+    for p in range(1, max_digits + 1):
+        text = F.format_string(f"%.{p}f", x)
+        candidates.append(F.when(text.try_cast("double") == x, text))
+    return F.coalesce(*candidates)

@@ -83,15 +83,17 @@ def run_parameter_table(runs: DataFrame) -> DataFrame:
     """One text row per parameter of each valid run."""
     typed = typed_options(runs).where("valid").join(
         runs.select("run_id", "use_gpu"), "run_id")
+    def pair(name, value):
+        return F.struct(F.lit(name).alias("parameter"), value.alias("value"))
     pairs = F.array(
-        F.struct(F.lit("classes").alias("parameter"), F.array_join("classes", ", ").alias("value")),
-        F.struct(F.lit("samples_per_class"), F.col("samples_per_class").cast("string")),
-        F.struct(F.lit("val_ratio"), shortest_decimal(F.col("val_ratio"))),
-        F.struct(F.lit("epochs"), F.col("epochs").cast("string")),
-        F.struct(F.lit("batch_size"), F.col("batch_size").cast("string")),
-        F.struct(F.lit("learning_rate"), shortest_decimal(F.col("learning_rate"))),
-        F.struct(F.lit("seed"), F.col("seed").cast("string")),
-        F.struct(F.lit("use_gpu"), strip_unicode(F.col("use_gpu"))),
+        pair("classes", F.array_join("classes", ", ")),
+        pair("samples_per_class", F.col("samples_per_class").cast("string")),
+        pair("val_ratio", shortest_decimal(F.col("val_ratio"))),
+        pair("epochs", F.col("epochs").cast("string")),
+        pair("batch_size", F.col("batch_size").cast("string")),
+        pair("learning_rate", shortest_decimal(F.col("learning_rate"))),
+        pair("seed", F.col("seed").cast("string")),
+        pair("use_gpu", strip_unicode(F.col("use_gpu"))),
     )
     return (typed.select("run_id", F.inline(pairs))
                  .toDF("run_id", "parameter", "value"))
