@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import drawings as D
+from inkwell.session import work_dir
 from inkwell.sources.tables import DRAWINGS, read_table
 
 
@@ -62,7 +63,7 @@ def conflicting_label_drawings(spark: SparkSession, root: str) -> DataFrame:
     return D.conflicting_label_drawings(_drawings(spark, root))
 
 
-def ingest_drawings(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def ingest_drawings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Read raw rows with the declared schema, quarantine invalid bitmaps,
     drop repeats and write the clean table partitioned by class.
 
@@ -70,6 +71,7 @@ def ingest_drawings(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     ``out_dir/quarantine`` (invalid rows with a reason); returns the clean
     table as read back with the declared schema.
     """
+    out_dir = out_dir or work_dir(spark, "ingest_drawings")
     raw = _drawings(spark, root)
     clean_path = os.path.join(out_dir, "drawings")
     D.quarantine(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkwell.operators import evaluation as E
 from inkwell.operators.runs import label_dictionary
 from inkwell.sources.sinks import export_csv, save_table
+from inkwell.session import work_dir
 from inkwell.sources.tables import read_table
 
 
@@ -82,7 +83,7 @@ def map_label_names(spark: SparkSession, root: str) -> DataFrame:
     return E.map_label_names(read_table(spark, root, "training_runs"), read_table(spark, root, "val_logits"))
 
 
-def evaluate_run_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def evaluate_run_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Score every run's validation rows and publish the evaluation tables.
 
     The scored rows are checkpointed once to the shared folder, so the five
@@ -91,6 +92,7 @@ def evaluate_run_report(spark: SparkSession, root: str, out_dir: str) -> DataFra
     ``class_metrics``, ``normalized_confusion``, ``prediction_preview``
     (Parquet) and ``class_metrics_csv`` (CSV with header).
     """
+    out_dir = out_dir or work_dir(spark, "evaluate_run_report")
     runs = read_table(spark, root, "training_runs")
     logits = read_table(spark, root, "val_logits")
     scored = E.scored_rows(runs, logits).checkpoint()

@@ -60,3 +60,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """Output folder ``name`` below the session's shared folder.
+
+    The shared folder is ``spark.checkpoint.dir`` when set, else the SQL
+    warehouse folder. When the session has no checkpoint folder yet, one is
+    set below the same root so ``DataFrame.checkpoint`` works.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = warehouse.rstrip("/") + "/inkwell"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/_checkpoints")
+    return base.rstrip("/") + "/" + name
