@@ -60,5 +60,5 @@ def label_rank(z: Column, label: Column) -> Column:
 def top_k_struct(probs: Column, k: int) -> Column:
     """The k likeliest classes as array<struct<neg_p, label_id>> sorted by
     probability descending, lower label first on ties."""
-    pairs = F.transform(probs, lambda p, i: F.struct((-p).alias("neg_p"), i.cast("int").alias("label_id")))
+    pairs = F.transform(probs, lambda p, i: F.named_struct(F.lit("neg_p"), -p, F.lit("label_id"), i.cast("int")))
     return F.slice(F.array_sort(pairs), 1, k)
