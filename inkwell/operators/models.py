@@ -69,8 +69,7 @@ class LinearModels:
                     continue
                 w, b = weights[m]
                 x = np.stack([np.asarray(v, dtype=np.float64) for v in values.loc[idx]])
-                z = x @ w.T + b
-                out.loc[idx] = list(z)
+                out.loc[idx] = list(row_logits(x, w, b))
             return out
         return logits
 
@@ -80,6 +79,20 @@ class LinearModels:
         return spark.createDataFrame(rows, "model_id long, label_id int, class_name string")
 
 
+def row_logits(x: np.ndarray, w: np.ndarray, b: np.ndarray, block: int = 128) -> np.ndarray:
+    """z = w . x + b per row, summed in a fixed order per row.
+
+    A BLAS matrix product may round differently depending on how many rows
+    share a call; reducing each row's products on its own keeps a row's
+    logits identical however the rows were batched (stream or batch).
+    """
+    out = np.empty((x.shape[0], w.shape[0]), dtype=np.float64)
+    for start in range(0, x.shape[0], block):
+        xb = x[start:start + block]
+        out[start:start + block] = (xb[:, None, :] * w[None, :, :]).sum(axis=2) + b
+    return out
+
+
 def features_float(pixels: Column) -> Column:
     """x = pixel / 255 rounded to float32, as the model's input."""
     return F.transform(pixels, lambda x: (x.cast("double") / 255.0).cast("float"))
