@@ -117,3 +117,21 @@ def epoch_minibatches(spark: SparkSession, root: str, run_id: str | None = None)
     opts, keys, _ = split_for_run(spark, root, run_id)
     train = keys.where(F.col("split") == "train")
     return S.epoch_minibatches(train, opts.epochs, opts.batch_size, opts.seed)
+
+
+def nearest_centroid_classifier(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Fit class centroids on a run's train split and classify its
+    validation drawings by the nearest one."""
+    from inkwell.operators import centroids as C
+    _, keys, _ = split_for_run(spark, root, run_id)
+    rows = (D.valid_drawings(read_table(spark, root, "drawings")).select("drawing_id", "pixels")
+            .join(keys.select("drawing_id", "label_id", "split"), "drawing_id")
+            .dropDuplicates(["drawing_id"])
+            .withColumn("x", F.transform("pixels", lambda p: p.cast("double") / 255.0))
+            .drop("pixels")
+            .checkpoint())
+    cents = C.centroids(rows.where(F.col("split") == "train"))
+    val = rows.where(F.col("split") == "validation")
+    out = C.classify(spark, val, cents)
+    return out.select("drawing_id", "label_id", "predicted_label_id",
+                      (F.col("predicted_label_id") == F.col("label_id")).alias("correct"))
