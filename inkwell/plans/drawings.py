@@ -72,10 +72,14 @@ def ingest_drawings(spark: SparkSession, root: str, out_dir: str | None = None)
     table as read back with the declared schema.
     """
     out_dir = out_dir or work_dir(spark, "ingest_drawings")
-    raw = _drawings(spark, root)
+    return ingest(spark, _drawings(spark, root), out_dir)
+
+
+def ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine, deduplicate and write ``raw`` drawing rows below ``out_dir``."""
     clean_path = os.path.join(out_dir, "drawings")
     D.quarantine(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    (D.clean_drawings(raw).write.mode("overwrite").partitionBy("class_name").parquet(clean_path))
+    D.clean_drawings(raw).write.mode("overwrite").partitionBy("class_name").parquet(clean_path)
     return read_clean_drawings(spark, clean_path)
 
 
