@@ -132,12 +132,15 @@ def encode_score_requests(spark: SparkSession, root: str, group_size: int = 4) -
                           body.alias("body"))
 
 
-def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame,
+                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(predictions, rejected) for first deliveries of requests.
 
     Accepted requests are scaled per request, exploded into images and
     scored with their model; requests naming no stored model are rejected
-    with reason 'unknown_model'.
+    with reason 'unknown_model'. An image holding NaN gets NaN logits, so
+    label 0 and NaN probabilities. ``keep`` names request columns carried
+    into the predictions.
     """
     models = M.LinearModels.load(spark, models_df)
     known = F.col("model_id").isin(list(models.class_names))
@@ -146,13 +149,17 @@ def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame
     rejected = decoded.where(F.col("status").isNotNull()).select(
         "request_id", "model_id", "received_at", F.col("status").alias("reason"), "body")
     accepted = decoded.where(F.col("status").isNull()).withColumn("images", Q.auto_scaled(F.col("images")))
-    images = Q.explode_images(accepted.select("request_id", "model_id", "images"))
+    images = Q.explode_images(accepted.select("request_id", "model_id", *keep, "images"))
     udf = models.logits_udf()
-    scored = M.with_predictions(images.withColumn("logits", udf(F.col("model_id"), F.col("pixels"))))
+    raw = images.withColumn("logits", udf(F.col("model_id"), F.col("pixels")))
+    nan = F.lit(float("nan")).cast("double")
+    logits = F.when(F.exists("pixels", lambda v: F.isnan(v)), F.transform("logits", lambda _: nan)) \
+        .otherwise(F.col("logits"))
+    scored = M.with_predictions(raw.withColumn("logits", logits))
     names = models.names_frame(spark)
     preds = (scored.join(names, (scored.model_id == names.model_id) & (scored.pred_id == names.label_id), "left")
              .select("request_id", "image_idx", scored.model_id, F.col("pred_id").alias("predicted_label_id"),
-                     F.col("class_name").alias("predicted_class"), "confidence", "probabilities"))
+                     F.col("class_name").alias("predicted_class"), "confidence", "probabilities", *keep))
     return preds, rejected
 
 

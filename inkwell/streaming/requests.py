@@ -1,27 +1,29 @@
 """Structured Streaming jobs over arriving scoring requests.
 
-Deliveries are deduplicated by ``request_id`` with
-``dropDuplicatesWithinWatermark`` on ``received_at``: its state holds only
-the ids seen within ``retry_horizon``, so it stays bounded however long the
-stream runs. Hourly counts by send time keep one state row per (model,
-hour[, class]); no watermark is set on ``sent_at``, so deliveries that are
-hours late still update their window, and that state grows with calendar
-hours, not with rows.
-
-Every sink is restart-safe: each micro-batch is written to a folder named
-by its batch id and replaces that folder, so a batch replayed after a
-failure overwrites its own earlier output instead of adding to it, and the
-checkpoint makes a restart continue where the last committed batch ended.
+Each request counts once, from its earliest delivery. A stateful step keyed
+by ``request_id`` (``applyInPandasWithState``) emits the earliest delivery
+of the micro-batch in which the id first appears and remembers the id
+until the event-time watermark on ``received_at`` passes its last delivery
+by ``retry_horizon``; the state therefore holds only recent ids, however
+long the stream runs.
+
+Counts are written per micro-batch as partial sums and added up when read,
+so no aggregation state is kept and hours that receive deliveries late are
+still updated. Every sink writes one folder per batch id and replaces it,
+so a batch replayed after a failure overwrites its own output instead of
+adding to it; the checkpoint makes a restart continue after the last
+committed batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from inkwell.operators import models as M
 from inkwell.operators import requests as Q
 from inkwell.sources.tables import SCORE_REQUESTS
 
@@ -46,10 +48,36 @@ def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
-def first_delivery_stream(stream: DataFrame, retry_horizon: str = DEFAULT_RETRY_HORIZON) -> DataFrame:
-    """Each request once: later retries within the horizon are dropped."""
+def _horizon_ms(spark: SparkSession, horizon: str) -> int:
+    return int(spark.sql(f"SELECT CAST(unix_micros(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {horizon}) AS BIGINT)")
+               .first()[0] // 1000)
+
+
+def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,
+                             retry_horizon: str = DEFAULT_RETRY_HORIZON) -> DataFrame:
+    """Each request once, as its earliest delivery (ties broken by content)."""
+    horizon = _horizon_ms(spark, retry_horizon)
+    order = ["received_at", "model_id", "sent_at", "body"]
+
+    def keep_first(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        last_ms = int(pd.Timestamp(rows["received_at"].max()).value // 1_000_000)
+        if state.exists:
+            seen_until = state.get[0]
+            state.update((max(seen_until, last_ms),))
+            state.setTimeoutTimestamp(max(seen_until, last_ms) + horizon)
+            return
+        state.update((last_ms,))
+        state.setTimeoutTimestamp(last_ms + horizon)
+        yield rows.sort_values(order, kind="mergesort").head(1)
+
     return (stream.withWatermark("received_at", retry_horizon)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+            .groupBy("request_id")
+            .applyInPandasWithState(keep_first, stream.schema, "last_ms long", "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 def _batch_writer(out_dir: str, build):
@@ -60,9 +88,8 @@ def _batch_writer(out_dir: str, build):
     return write
 
 
-def _run(query_df: DataFrame, checkpoint: str, writer, output_mode: str = "append",
-         timeout_s: int | None = None) -> None:
-    q = (query_df.writeStream.outputMode(output_mode)
+def _run(query_df: DataFrame, checkpoint: str, writer, timeout_s: int | None = None) -> None:
+    q = (query_df.writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(writer)
          .trigger(availableNow=True)
@@ -72,11 +99,10 @@ def _run(query_df: DataFrame, checkpoint: str, writer, output_mode: str = "appen
         raise RuntimeError(str(q.exception()))
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Newest emitted row per key from update-mode batch folders."""
+def _summed(spark: SparkSession, path: str, keys: list[str], counts: list[str]) -> DataFrame:
+    """Totals of per-batch partial counts."""
     rows = spark.read.parquet(path)
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return rows.withColumn("_n", newest).where(F.col("batch_id") == F.col("_n")).drop("_n", "batch_id")
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def predict_request_stream(spark: SparkSession, source: str, models: DataFrame, out_dir: str,
@@ -87,51 +113,51 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
     Predictions go to ``out_dir/predictions`` and rejected requests (with a
     reason) to ``out_dir/quarantine``, both keyed by micro-batch.
     """
-    firsts = first_delivery_stream(read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
+    from inkwell.plans.serving import scored_images
+    firsts = earliest_delivery_stream(
+        spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
 
     def build(batch: DataFrame):
-        preds, rejected = _scored(spark, batch, models)
+        preds, rejected = scored_images(spark, batch, models)
         return {"predictions": preds, "quarantine": rejected}
 
     _run(firsts, checkpoint, _batch_writer(out_dir, build))
     return read_predictions(spark, out_dir)
 
 
-def _scored(spark: SparkSession, batch: DataFrame, models: DataFrame):
-    from inkwell.plans.serving import scored_images
-    return scored_images(spark, batch, models)
-
-
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     from inkwell.plans.serving import PREDICTION_COLUMNS
-    path = os.path.join(out_dir, "predictions")
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return spark.read.parquet(os.path.join(out_dir, "predictions")).select(*PREDICTION_COLUMNS)
 
 
 def request_traffic_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                             late_after: str = "10 minutes", retry_horizon: str = DEFAULT_RETRY_HORIZON,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly requests, deliveries and late deliveries per model by send time.
+    """Hourly distinct requests, deliveries and late deliveries per model.
 
-    The deduplicated stream contributes one request per id and the raw
-    stream one delivery per row; both feed one aggregation.
+    A request counts once per (model, hour of send time): those three keys
+    are deduplicated within the watermark, and the deduplicated rows and
+    the raw deliveries feed one set of per-batch partial counts.
     """
-    raw = read_request_stream(spark, source, max_files_per_trigger).select(
-        "request_id", "model_id", "sent_at", "received_at")
+    raw = (read_request_stream(spark, source, max_files_per_trigger)
+           .select("request_id", "model_id", "sent_at", "received_at")
+           .withColumn("window_start", F.window("sent_at", "1 hour")["start"]))
     late = (F.col("received_at") > F.col("sent_at") + F.expr(f"INTERVAL {late_after}")).cast("long")
-    firsts = (first_delivery_stream(raw, retry_horizon)
-              .select("model_id", "sent_at", F.lit(1).alias("req"), F.lit(0).alias("deliv"), F.lit(0).alias("late")))
-    deliveries = raw.select("model_id", "sent_at", F.lit(0).alias("req"), F.lit(1).alias("deliv"),
-                            late.alias("late"))
-    counts = (firsts.unionByName(deliveries)
-              .groupBy("model_id", F.window("sent_at", "1 hour").alias("w"))
-              .agg(F.sum("req").alias("n_requests"), F.sum("deliv").alias("n_deliveries"),
-                   F.sum("late").alias("n_late"))
-              .select("model_id", F.col("w.start").alias("window_start"),
-                      F.col("n_requests").cast("long"), F.col("n_deliveries").cast("long"),
-                      F.col("n_late").cast("long")))
-    _run(counts, checkpoint, _batch_writer(out_dir, lambda b: {"counts": b}), output_mode="update")
-    return _latest_per_key(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start"])
+    firsts = (raw.withWatermark("received_at", retry_horizon)
+              .dropDuplicatesWithinWatermark(["request_id", "model_id", "window_start"])
+              .select("model_id", "window_start", F.lit(1).cast("long").alias("n_requests"),
+                      F.lit(0).cast("long").alias("n_deliveries"), F.lit(0).cast("long").alias("n_late")))
+    deliveries = raw.select("model_id", "window_start", F.lit(0).cast("long").alias("n_requests"),
+                            F.lit(1).cast("long").alias("n_deliveries"), late.alias("n_late"))
+
+    def build(batch: DataFrame):
+        return {"counts": batch.groupBy("model_id", "window_start").agg(
+            F.sum("n_requests").alias("n_requests"), F.sum("n_deliveries").alias("n_deliveries"),
+            F.sum("n_late").alias("n_late"))}
+
+    _run(firsts.unionByName(deliveries), checkpoint, _batch_writer(out_dir, build))
+    return _summed(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start"],
+                   ["n_requests", "n_deliveries", "n_late"])
 
 
 def predicted_class_counts_stream(spark: SparkSession, source: str, models: DataFrame, out_dir: str,
@@ -141,19 +167,17 @@ def predicted_class_counts_stream(spark: SparkSession, source: str, models: Data
 
     Images holding NaN are not counted.
     """
-    loaded = M.LinearModels.load(spark, models)
-    firsts = first_delivery_stream(read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
-    decoded = Q.decode(firsts).where(F.col("status").isNull() & F.col("model_id").isin(list(loaded.class_names)))
-    images = Q.explode_images(decoded.withColumn("images", Q.auto_scaled(F.col("images")))
-                              .select("request_id", "model_id", "sent_at", "images"))
-    images = images.where(~F.exists("pixels", lambda v: F.isnan(v)))
-    scored = M.with_predictions(images.withColumn("logits", loaded.logits_udf()(F.col("model_id"), F.col("pixels"))))
-    names = F.create_map(*[x for m, cs in loaded.class_names.items() for i, c in enumerate(cs)
-                           for x in (F.lit(f"{m}:{i}"), F.lit(c))])
-    labelled = scored.withColumn("predicted_class", F.element_at(
-        names, F.concat_ws(":", F.col("model_id").cast("string"), F.col("pred_id").cast("string"))))
-    counts = (labelled.groupBy("model_id", F.window("sent_at", "1 hour").alias("w"), "predicted_class")
-              .agg(F.count(F.lit(1)).alias("n_images"))
-              .select("model_id", F.col("w.start").alias("window_start"), "predicted_class", "n_images"))
-    _run(counts, checkpoint, _batch_writer(out_dir, lambda b: {"counts": b}), output_mode="update")
-    return _latest_per_key(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start", "predicted_class"])
+    from inkwell.plans.serving import scored_images
+    firsts = earliest_delivery_stream(
+        spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
+
+    def build(batch: DataFrame):
+        preds, _ = scored_images(spark, batch, models, keep=("sent_at",))
+        counted = preds.where(~F.isnan("confidence"))
+        return {"counts": counted.groupBy(
+            "model_id", F.window("sent_at", "1 hour")["start"].alias("window_start"), "predicted_class")
+            .agg(F.count(F.lit(1)).alias("n_images"))}
+
+    _run(firsts, checkpoint, _batch_writer(out_dir, build))
+    return _summed(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start", "predicted_class"],
+                   ["n_images"])
