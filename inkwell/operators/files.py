@@ -104,10 +104,11 @@ def class_files(labels: DataFrame) -> DataFrame:
     return labels.select("label_id", "class_name", file_name_for_class(F.col("class_name")).alias("file_name"))
 
 
-def catalog_class_files(labels: DataFrame, listing: DataFrame) -> DataFrame:
+def catalog_class_files(labels: DataFrame, listing: DataFrame, cache_root: str = CACHE_ROOT,
+                        store_root: str = STORE_ROOT) -> DataFrame:
     """One row per class and shard listing its file; classes with no listed
     copy get one row with null shard to be downloaded."""
-    plan = staging_plan(listing)
+    plan = staging_plan(listing, cache_root, store_root)
     rows = class_files(labels).join(plan, "file_name", "left")
     downloaded = F.col("source").isNull() | (F.col("source") == SOURCE_DOWNLOAD)
     return rows.select(
@@ -119,9 +120,10 @@ def catalog_class_files(labels: DataFrame, listing: DataFrame) -> DataFrame:
         "copy_id", "source_path")
 
 
-def class_file_metadata(labels: DataFrame, listing: DataFrame) -> DataFrame:
+def class_file_metadata(labels: DataFrame, listing: DataFrame, cache_root: str = CACHE_ROOT,
+                        store_root: str = STORE_ROOT) -> DataFrame:
     """Per class: rows and size over the chosen valid copies, missing shards."""
-    plan = staging_plan(listing)
+    plan = staging_plan(listing, cache_root, store_root)
     rows = class_files(labels).join(plan, "file_name", "left")
     valid = F.col("source").isNotNull() & (F.col("source") != SOURCE_DOWNLOAD)
     return (rows.groupBy("label_id", "class_name")

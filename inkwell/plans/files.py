@@ -108,7 +108,7 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     out_dir = out_dir or work_dir(spark, "catalog_bitmap_files")
     _, classes = run_class_list(spark, root, run_id)
     listing = _listing(spark, root)
-    catalog = FL.catalog_class_files(_labels(spark, classes), listing).checkpoint()
+    catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()
     if place_files:
         from inkwell.functions.text import percent_encode
         todo = (catalog.where(F.col("source") != FL.SOURCE_CACHE)
