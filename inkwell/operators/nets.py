@@ -172,7 +172,7 @@ class CnnSpec:
         return tuple(f"bn{s}.running_{k}" for s in range(3) for k in ("mean", "var"))
 
     def forward(self, params, x, train=False, rng=None):
-        h = x.reshape(-1, 1, SIDE, SIDE).astype(np.float32)
+        h = x.reshape(-1, 1, SIDE, SIDE).astype(params["conv0.weight"].dtype)
         caches = []
         for s in range(3):
             shape = h.shape
@@ -198,7 +198,7 @@ class CnnSpec:
         feat = h.mean(axis=(2, 3))
         mask = None
         if train:
-            mask = (rng.random(feat.shape) >= DROPOUT).astype(np.float32) / (1 - DROPOUT)
+            mask = (rng.random(feat.shape) >= DROPOUT).astype(feat.dtype) / (1 - DROPOUT)
             feat = feat * mask
         z = feat @ params["head.weight"].T + params["head.bias"]
         return z, (caches, h.shape, feat, mask)
@@ -210,7 +210,7 @@ class CnnSpec:
         if mask is not None:
             dfeat = dfeat * mask
         n, c, hh, ww = last_shape
-        dh = np.broadcast_to(dfeat[:, :, None, None] / (hh * ww), last_shape).astype(np.float32)
+        dh = np.broadcast_to(dfeat[:, :, None, None] / (hh * ww), last_shape).astype(dfeat.dtype)
         for s in (2, 1, 0):
             shape, cols, bn, relu, pool = caches[s]
             if pool is not None:
