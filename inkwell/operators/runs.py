@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions import options as O
+from inkwell.operators.common import computed_once
 from inkwell.functions.text import class_entries, has_repeats, safe_identifier, shortest_decimal, strip_unicode
 
 
 def run_class_lists(runs: DataFrame) -> DataFrame:
     """One row per run: ``classes`` (kept entries), ``n_classes``, ``accepted``."""
-    return (runs.select("run_id", class_entries(F.col("classes_csv")).alias("classes"))
-                .withColumn("n_classes", F.size("classes").cast("int"))
-                .withColumn("accepted", ~has_repeats(F.col("classes"))))
+    lists = computed_once(runs.select("run_id", class_entries(F.col("classes_csv")).alias("classes")))
+    return (lists.withColumn("n_classes", F.size("classes").cast("int"))
+                 .withColumn("accepted", ~has_repeats(F.col("classes"))))
 
 
 def accepted_class_lists(runs: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def typed_options(runs: DataFrame, expected_classes: int | None = None) -> DataF
           & F.col("seed").isNotNull())
     if expected_classes is not None:
         ok = ok & (F.col("n_classes") == expected_classes)
-    return typed.withColumn("valid", F.coalesce(ok, F.lit(False)))
+    return computed_once(typed).withColumn("valid", F.coalesce(ok, F.lit(False)))
 
 
 def validate_run_options(runs: DataFrame, expected_classes: int | None = None) -> DataFrame:
