@@ -98,11 +98,15 @@ def reshape_to_grid(drawings: DataFrame) -> DataFrame:
 
 
 def drawing_stats(drawings: DataFrame) -> DataFrame:
-    """Narrow per-drawing values, deduplicated: class, ink, intensity, hash."""
+    """Narrow per-drawing values, one row per drawing: class, ink, intensity.
+
+    Copies of a drawing are exact, so their derived values are equal and a
+    hash ``distinct`` over the narrow columns removes them.
+    """
     return (valid_drawings(drawings)
             .select("drawing_id", "class_name", ink(F.col("pixels")).alias("ink"),
                     intensity(F.col("pixels")).alias("intensity"))
-            .dropDuplicates(["drawing_id"]))
+            .distinct())
 
 
 def ink_statistics_per_class(drawings: DataFrame) -> DataFrame:
@@ -165,14 +169,14 @@ def mean_class_image(drawings: DataFrame) -> DataFrame:
     the 784 means are then folded back into an array per class.
     """
     rows = distinct_valid_drawings(drawings).select("class_name", "pixels")
-    n = rows.groupBy("class_name").agg(F.count(F.lit(1)).alias("n_drawings"))
     cells = (rows.select("class_name", F.posexplode("pixels").alias("pos", "v"))
-             .groupBy("class_name", "pos").agg(F.sum(F.col("v").cast("long")).alias("s")))
+             .groupBy("class_name", "pos").agg(F.sum(F.col("v").cast("long")).alias("s"),
+                                               F.count(F.lit(1)).alias("n")))
     images = cells.groupBy("class_name").agg(
+        F.max("n").alias("n_drawings"),
         F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("cells"))
-    return (images.join(n, "class_name")
-            .select("class_name", "n_drawings",
-                    F.transform("cells", lambda c: c["s"] / F.col("n_drawings")).alias("mean_pixels")))
+    return images.select("class_name", "n_drawings",
+                         F.transform("cells", lambda c: c["s"] / F.col("n_drawings")).alias("mean_pixels"))
 
 
 def pixel_intensity_histogram(drawings: DataFrame) -> DataFrame:

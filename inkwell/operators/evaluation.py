@@ -92,22 +92,35 @@ def run_summary(scored: DataFrame, excluded: DataFrame) -> DataFrame:
                     "val_loss", "val_accuracy"))
 
 
-def _class_grid(scored: DataFrame) -> DataFrame:
-    """``run_id, classes, n_classes`` of runs that have scored rows."""
-    return scored.groupBy("run_id").agg(F.first("classes").alias("classes"),
-                                        F.first("n_classes").alias("n_classes"))
+def confusion_counts(scored: DataFrame) -> DataFrame:
+    """Non-zero cells ``run_id, true_id, pred_id, n``: the one pass over the
+    scored rows that the matrix, the metrics and the pairs all share."""
+    return (scored.groupBy("run_id", F.col("label_id").alias("true_id"), "pred_id")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def confusion_matrix(scored: DataFrame) -> DataFrame:
-    """Every (true_id, pred_id) cell of every run with scored rows, zeros included."""
-    counts = scored.groupBy("run_id", "label_id", "pred_id").agg(F.count(F.lit(1)).alias("n"))
-    cells = (_class_grid(scored)
+def _run_lists(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Class lists of the runs that have scored rows (one row per run)."""
+    return lists.join(counts.select("run_id").distinct(), "run_id", "left_semi")
+
+
+def confusion_matrix(scored: DataFrame, lists: DataFrame | None = None,
+                     counts: DataFrame | None = None) -> DataFrame:
+    """Every (true_id, pred_id) cell of every run with scored rows, zeros included.
+
+    ``lists`` are the accepted class lists (``run_id, classes, n_classes``);
+    the C x C grid is built from them, so the scored rows are read only by
+    the count aggregation.
+    """
+    counts = confusion_counts(scored) if counts is None else counts
+    if lists is None:
+        lists = scored.select("run_id", "classes", "n_classes").dropDuplicates(["run_id"])
+    cells = (_run_lists(counts, lists)
              .select("run_id", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("true_id"),
                      "n_classes")
              .select("run_id", "true_id",
                      F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("pred_id")))
-    joined = cells.join(counts.withColumnRenamed("label_id", "true_id"),
-                        ["run_id", "true_id", "pred_id"], "left")
+    joined = cells.join(counts, ["run_id", "true_id", "pred_id"], "left")
     return joined.select("run_id", F.col("true_id").cast("int"), F.col("pred_id").cast("int"),
                          F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
@@ -119,7 +132,7 @@ def normalized_confusion(confusion: DataFrame) -> DataFrame:
                             (F.col("n") / F.greatest(total, F.lit(1))).cast("double").alias("share"))
 
 
-def class_metrics(confusion: DataFrame, scored: DataFrame) -> DataFrame:
+def class_metrics(confusion: DataFrame, lists: DataFrame) -> DataFrame:
     """One-vs-rest precision, recall, F1 and support for every class.
 
     Each cell feeds its true class (support, tp) and its predicted class
@@ -137,7 +150,7 @@ def class_metrics(confusion: DataFrame, scored: DataFrame) -> DataFrame:
                  F.sum("predicted").alias("predicted")))
     precision = F.coalesce(F.try_divide(F.col("tp"), F.col("predicted")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("tp"), F.col("support")), F.lit(0.0))
-    names = _class_grid(scored).select("run_id", "classes")
+    names = lists.select("run_id", "classes")
     out = (sums.withColumn("precision", precision.cast("double"))
                .withColumn("recall", recall.cast("double"))
                .withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
@@ -149,10 +162,11 @@ def class_metrics(confusion: DataFrame, scored: DataFrame) -> DataFrame:
                       "precision", "recall", "f1", F.col("support").cast("long"))
 
 
-def most_confused_pairs(confusion: DataFrame, scored: DataFrame, top: int = 5) -> DataFrame:
-    names = _class_grid(scored).select("run_id", "classes")
+def most_confused_pairs(counts: DataFrame, lists: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` most frequent off-diagonal cells per run (zero cells never rank)."""
+    names = lists.select("run_id", "classes")
     w = Window.partitionBy("run_id").orderBy(F.desc("n"), "true_id", "pred_id")
-    ranked = (confusion.where((F.col("true_id") != F.col("pred_id")) & (F.col("n") > 0))
+    ranked = (counts.where((F.col("true_id") != F.col("pred_id")) & (F.col("n") > 0))
               .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top))
     return (ranked.join(names, "run_id")
             .select("run_id", F.col("rank").cast("int"),
@@ -218,13 +232,16 @@ def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
                  F.avg((F.col("pred_id") == F.col("label_id")).cast("double")).alias("accuracy")))
 
 
-def compare_runs_per_class(scored: DataFrame) -> DataFrame:
-    """Recall of each class across the runs that scored it, and the best run."""
-    per_run = (scored.groupBy("run_id", "label_id")
-               .agg(F.first("classes").alias("classes"),
-                    F.avg((F.col("pred_id") == F.col("label_id")).cast("double")).alias("recall"))
-               .select("run_id", "recall",
-                       F.element_at("classes", F.col("label_id") + 1).alias("class_name")))
+def compare_runs_per_class(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Recall of each class across the runs that scored it, and the best run.
+
+    Built from the confusion counts, so the scored rows are read once.
+    """
+    per_label = (counts.groupBy("run_id", "true_id")
+                 .agg((F.sum(F.when(F.col("true_id") == F.col("pred_id"), F.col("n")).otherwise(0))
+                       / F.sum("n")).alias("recall")))
+    per_run = (per_label.join(lists.select("run_id", "classes"), "run_id")
+               .select("run_id", "recall", F.element_at("classes", F.col("true_id") + 1).alias("class_name")))
     return (per_run.groupBy("class_name")
             .agg(F.count(F.lit(1)).alias("n_runs"),
                  F.avg("recall").alias("mean_recall"),

@@ -71,8 +71,11 @@ def stratified_sample(drawings: DataFrame, n: int = 4000, seed: int = 42) -> Dat
 
 def train_validation_split(drawings: DataFrame, n: int = 4000, seed: int = 42,
                            val_ratio: float = 0.20) -> DataFrame:
+    return split_candidates(candidates(drawings), n, seed, val_ratio)
+
+
+def split_candidates(cands: DataFrame, n: int = 4000, seed: int = 42, val_ratio: float = 0.20) -> DataFrame:
     """Each class's sample: the first n_val drawn rows are validation."""
-    cands = candidates(drawings)
     sample = ranked_sample(cands, n, seed)
     sizes = (candidate_counts(cands)
              .withColumn("used", F.least(F.col("rows_available"), F.lit(n)))
@@ -82,14 +85,19 @@ def train_validation_split(drawings: DataFrame, n: int = 4000, seed: int = 42,
                         .otherwise(F.lit("train"))))
 
 
-def run_split(drawings: DataFrame, labels: DataFrame, samples_per_class: int, seed: int,
+def run_candidates(drawings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Candidate keys of the classes in one run's label dictionary."""
+    return candidates(drawings).join(labels.select("class_name"), "class_name", "left_semi")
+
+
+def run_split(cands: DataFrame, labels: DataFrame, samples_per_class: int, seed: int,
               val_ratio: float) -> tuple[DataFrame, DataFrame]:
     """Split keys and per-class summary for one run's label dictionary.
 
-    ``labels`` is ``label_id, class_name`` (one run); it is small, bounded
-    by the run's class list. Returns (keys, summary).
+    ``cands`` are the run's candidate keys (``run_candidates``); ``labels``
+    is ``label_id, class_name``, small, bounded by the run's class list.
+    Returns (keys, summary).
     """
-    cands = candidates(drawings).join(labels.select("class_name"), "class_name", "left_semi")
     sample = ranked_sample(cands, samples_per_class, seed)
     sizes = (labels.join(candidate_counts(cands), "class_name", "left")
              .withColumn("rows_available", F.coalesce("rows_available", F.lit(0)).cast("long"))

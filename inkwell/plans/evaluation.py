@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import evaluation as E
-from inkwell.operators.runs import label_dictionary
+from inkwell.operators.runs import accepted_class_lists, label_dictionary
 from inkwell.sources.sinks import export_csv, save_table
 from inkwell.session import work_dir
 from inkwell.sources.tables import read_table
@@ -21,6 +21,10 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
     return E.scored_rows(read_table(spark, root, "training_runs"), read_table(spark, root, "val_logits"))
 
 
+def _lists(spark: SparkSession, root: str) -> DataFrame:
+    return accepted_class_lists(read_table(spark, root, "training_runs"))
+
+
 def class_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return E.class_probabilities(_scored(spark, root))
 
@@ -38,21 +42,20 @@ def evaluate_loss_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return E.confusion_matrix(_scored(spark, root))
+    return E.confusion_matrix(_scored(spark, root), _lists(spark, root))
 
 
 def normalized_confusion(spark: SparkSession, root: str) -> DataFrame:
-    return E.normalized_confusion(E.confusion_matrix(_scored(spark, root)))
+    return E.normalized_confusion(E.confusion_matrix(_scored(spark, root), _lists(spark, root)))
 
 
 def class_metrics(spark: SparkSession, root: str) -> DataFrame:
-    scored = _scored(spark, root)
-    return E.class_metrics(E.confusion_matrix(scored), scored)
+    lists = _lists(spark, root)
+    return E.class_metrics(E.confusion_matrix(_scored(spark, root), lists), lists)
 
 
 def most_confused_pairs(spark: SparkSession, root: str) -> DataFrame:
-    scored = _scored(spark, root)
-    return E.most_confused_pairs(E.confusion_matrix(scored), scored)
+    return E.most_confused_pairs(E.confusion_counts(_scored(spark, root)), _lists(spark, root))
 
 
 def top_k_classes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -76,7 +79,7 @@ def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_runs_per_class(spark: SparkSession, root: str) -> DataFrame:
-    return E.compare_runs_per_class(_scored(spark, root))
+    return E.compare_runs_per_class(E.confusion_counts(_scored(spark, root)), _lists(spark, root))
 
 
 def map_label_names(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +99,9 @@ def evaluate_run_report(spark: SparkSession, root: str, out_dir: str | None = No
     runs = read_table(spark, root, "training_runs")
     logits = read_table(spark, root, "val_logits")
     scored = E.scored_rows(runs, logits).checkpoint()
-    confusion = E.confusion_matrix(scored).checkpoint()
-    metrics = E.class_metrics(confusion, scored)
+    lists = accepted_class_lists(runs)
+    confusion = E.confusion_matrix(scored, lists).checkpoint()
+    metrics = E.class_metrics(confusion, lists)
     save_table(confusion, os.path.join(out_dir, "confusion_matrix"))
     save_table(metrics, os.path.join(out_dir, "class_metrics"))
     save_table(E.normalized_confusion(confusion), os.path.join(out_dir, "normalized_confusion"))

@@ -59,19 +59,30 @@ def run_labels(spark: SparkSession, opts: RunOptions) -> DataFrame:
 
 
 def split_for_run(spark: SparkSession, root: str, run_id: str | None = None):
+    """(options, split keys, split summary) of one run.
+
+    The candidate keys need the pixel column for the validity check; they
+    are computed once and checkpointed, so the counts and the ranking do not
+    each scan the bitmaps again.
+    """
     opts = resolve_run(spark, root, run_id)
-    keys, summary = S.run_split(read_table(spark, root, "drawings"), run_labels(spark, opts),
-                                opts.samples_per_class, opts.seed, opts.val_ratio)
+    labels = run_labels(spark, opts)
+    cands = S.run_candidates(read_table(spark, root, "drawings"), labels).checkpoint()
+    keys, summary = S.run_split(cands, labels, opts.samples_per_class, opts.seed, opts.val_ratio)
     return opts, keys, summary
 
 
+def _candidates(spark: SparkSession, root: str) -> DataFrame:
+    return S.candidates(read_table(spark, root, "drawings")).checkpoint()
+
+
 def stratified_sample(spark: SparkSession, root: str, n: int = 4000, seed: int = 42) -> DataFrame:
-    return S.stratified_sample(read_table(spark, root, "drawings"), n, seed)
+    return S.ranked_sample(_candidates(spark, root), n, seed)
 
 
 def train_validation_split(spark: SparkSession, root: str, n: int = 4000, seed: int = 42,
                            val_ratio: float = 0.20) -> DataFrame:
-    return (S.train_validation_split(read_table(spark, root, "drawings"), n, seed, val_ratio)
+    return (S.split_candidates(_candidates(spark, root), n, seed, val_ratio)
             .select("class_name", "drawing_id", "split"))
 
 

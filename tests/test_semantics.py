@@ -73,9 +73,10 @@ def test_nan_and_wrong_length_logits_are_excluded(spark):
 def test_confusion_cells_metrics_and_normalised_rows(spark):
     rows = [("r", 1, 0, [5.0, 0.0, 0.0]), ("r", 2, 0, [0.0, 5.0, 0.0]), ("r", 3, 1, [0.0, 5.0, 0.0])]
     scored = _scored(spark, rows, ["a", "b", "c"])
-    cm = E.confusion_matrix(scored)
+    lists = scored.select("run_id", "classes", "n_classes").dropDuplicates(["run_id"])
+    cm = E.confusion_matrix(scored, lists)
     assert cm.count() == 9 and cm.agg(F.sum("n")).first()[0] == 3
-    m = {r["label_id"]: r for r in E.class_metrics(cm, scored).collect()}
+    m = {r["label_id"]: r for r in E.class_metrics(cm, lists).collect()}
     assert [m[k]["precision"] for k in range(3)] == [1.0, 0.5, 0.0]
     assert [m[k]["recall"] for k in range(3)] == [0.5, 1.0, 0.0]
     assert [m[k]["support"] for k in range(3)] == [2, 1, 0]
