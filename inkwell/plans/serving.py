@@ -190,3 +190,18 @@ def request_ink_drift(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("n_drawings", F.lit(0)).cast("long").alias("n_drawings"),
                     (F.col("ink") / F.col("n_drawings")).alias("mean_ink_drawings"))
             .withColumn("ink_ratio", F.col("mean_ink_requests") / F.col("mean_ink_drawings")))
+
+
+def request_latency_percentiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per model and UTC day of sending: first deliveries, approximate p50,
+    p95 and p99 of the receive delay in seconds, and the exact maximum.
+
+    The quantile sketch is mergeable, so skewed days or models aggregate
+    map-side like any sum; rank error is at most n / ``accuracy``.
+    """
+    first = Q.delivery_summary(read_table(spark, root, "score_requests"))
+    q = F.percentile_approx("delay_sec", [0.5, 0.95, 0.99], accuracy)
+    return (first.groupBy("model_id", F.to_date("sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_requests"), q.alias("q"), F.max("delay_sec").alias("max_delay_sec"))
+            .select("model_id", "day", "n_requests", F.col("q")[0].alias("p50_delay_sec"),
+                    F.col("q")[1].alias("p95_delay_sec"), F.col("q")[2].alias("p99_delay_sec"), "max_delay_sec"))

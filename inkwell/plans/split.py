@@ -107,21 +107,36 @@ def build_split_dataset(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(keys_path)
 
 
-def gather_pixels(drawings: DataFrame, keys: DataFrame) -> DataFrame:
+# Largest key count broadcast to every executor (about 16 bytes per key).
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def gather_pixels(drawings: DataFrame, keys: DataFrame, key_bound: int | None = None) -> DataFrame:
     """Pixels, features, label and split of every selected drawing.
 
-    Only the selected keys meet the drawings: the join keeps one side small
-    (the run's sample) and copies are dropped after it.
+    ``key_bound`` is a proven upper bound on the number of keys (a run's
+    sample holds at most samples_per_class x classes rows). Under
+    ``MAX_BROADCAST_KEYS`` the keys are broadcast, so the bitmaps are read
+    and filtered in place and never shuffled; otherwise the join is left to
+    the planner. Copies of a drawing are dropped after the join.
     """
+    selected = keys.select("drawing_id", "label_id", "split")
+    if key_bound is not None and key_bound <= MAX_BROADCAST_KEYS:
+        selected = F.broadcast(selected)
     rows = (D.valid_drawings(drawings).select("drawing_id", "pixels")
-            .join(keys.select("drawing_id", "label_id", "split"), "drawing_id")
+            .join(selected, "drawing_id")
             .dropDuplicates(["drawing_id"]))
     return rows.select("drawing_id", "label_id", "split", "pixels", D.normalize(F.col("pixels")).alias("features"))
 
 
+def sample_bound(opts: RunOptions) -> int:
+    """Upper bound on a run's sampled rows, from its options alone."""
+    return opts.samples_per_class * len(opts.classes)
+
+
 def gather_split_pixels(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    _, keys, _ = split_for_run(spark, root, run_id)
-    return gather_pixels(read_table(spark, root, "drawings"), keys)
+    opts, keys, _ = split_for_run(spark, root, run_id)
+    return gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts))
 
 
 def epoch_minibatches(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -134,9 +149,12 @@ def nearest_centroid_classifier(spark: SparkSession, root: str, run_id: str | No
     """Fit class centroids on a run's train split and classify its
     validation drawings by the nearest one."""
     from inkwell.operators import centroids as C
-    _, keys, _ = split_for_run(spark, root, run_id)
+    opts, keys, _ = split_for_run(spark, root, run_id)
+    selected = keys.select("drawing_id", "label_id", "split")
+    if sample_bound(opts) <= MAX_BROADCAST_KEYS:
+        selected = F.broadcast(selected)
     rows = (D.valid_drawings(read_table(spark, root, "drawings")).select("drawing_id", "pixels")
-            .join(keys.select("drawing_id", "label_id", "split"), "drawing_id")
+            .join(selected, "drawing_id")
             .dropDuplicates(["drawing_id"])
             .withColumn("x", F.transform("pixels", lambda p: p.cast("double") / 255.0))
             .drop("pixels")
@@ -146,3 +164,24 @@ def nearest_centroid_classifier(spark: SparkSession, root: str, run_id: str | No
     out = C.classify(spark, val, cents)
     return out.select("drawing_id", "label_id", "predicted_label_id",
                       (F.col("predicted_label_id") == F.col("label_id")).alias("correct"))
+
+
+def split_leakage(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Validation drawings of a run whose exact bitmap also appears in its
+    train split: such copies inflate validation accuracy.
+
+    A 64-bit hash of each bitmap narrows the candidates; bitmaps are then
+    compared exactly, so distinct bitmaps sharing a hash never match.
+    """
+    opts, keys, _ = split_for_run(spark, root, run_id)
+    rows = (gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts))
+            .select("drawing_id", "label_id", "split", "pixels", F.xxhash64("pixels").alias("h"))
+            .checkpoint())
+    train = rows.where(F.col("split") == "train").select(
+        F.col("drawing_id").alias("train_id"), F.col("label_id").alias("train_label"), "h", "pixels")
+    val = rows.where(F.col("split") == "validation")
+    pairs = val.join(train, ["h", "pixels"])
+    return (pairs.groupBy("drawing_id", "label_id")
+            .agg(F.count(F.lit(1)).alias("n_train_copies"),
+                 F.array_sort(F.collect_set("train_label")).alias("train_labels"))
+            .withColumn("same_label", F.array_contains("train_labels", F.col("label_id"))))

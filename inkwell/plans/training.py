@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from inkwell.operators import nets as N
 from inkwell.operators import sampling as S
 from inkwell.operators import training as TR
-from inkwell.plans.split import gather_pixels, resolve_run, split_for_run
+from inkwell.plans.split import gather_pixels, resolve_run, sample_bound, split_for_run
 from inkwell.session import work_dir
 from inkwell.sources.tables import read_table
 
@@ -43,8 +43,8 @@ def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str) -
     """The run's split with features, written once below ``out_dir``."""
     path = os.path.join(out_dir, "data")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
-        _, keys, _ = split_for_run(spark, root, run_id)
-        gather_pixels(read_table(spark, root, "drawings"), keys).drop("pixels") \
+        opts, keys, _ = split_for_run(spark, root, run_id)
+        gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts)).drop("pixels") \
             .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

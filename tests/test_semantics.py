@@ -257,3 +257,36 @@ def test_label_out_of_range_is_an_error(spark):
     logits = spark.createDataFrame([("r", 1, 5, [0.0, 1.0])], "run_id string, drawing_id long, label_id int, logits array<float>")
     with pytest.raises(Exception):
         E.map_label_names(runs, logits).collect()
+
+
+def test_split_leakage_matches_brute_force(spark):
+    import os
+    from inkwell.plans import split as SP
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    _, keys, _ = SP.split_for_run(spark, root)
+    rows = SP.gather_pixels(spark.read.parquet(f"{root}/drawings.parquet"), keys).collect()
+    train: dict = {}
+    for r in rows:
+        if r["split"] == "train":
+            train.setdefault(tuple(r["pixels"]), []).append(r["label_id"])
+    expected = {r["drawing_id"]: (len(train[tuple(r["pixels"])]), sorted(set(train[tuple(r["pixels"])])))
+                for r in rows if r["split"] == "validation" and tuple(r["pixels"]) in train}
+    got = {r["drawing_id"]: (r["n_train_copies"], r["train_labels"]) for r in SP.split_leakage(spark, root).collect()}
+    assert got == expected
+
+
+def test_latency_percentiles_are_ranks_of_real_delays(spark):
+    import os
+    from inkwell.plans import serving as SV
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    first = {r["request_id"]: r for r in SV.dedupe_request_retries(spark, root).collect()}
+    groups: dict = {}
+    for r in first.values():
+        groups.setdefault((r["model_id"], r["sent_at"].date()), []).append(r["delay_sec"])
+    for r in SV.request_latency_percentiles(spark, root).collect():
+        delays = sorted(groups[(r["model_id"], r["day"])])
+        n = len(delays)
+        assert r["n_requests"] == n and r["max_delay_sec"] == delays[-1]
+        for q, col in ((0.5, "p50_delay_sec"), (0.95, "p95_delay_sec"), (0.99, "p99_delay_sec")):
+            ranks = [i + 1 for i, v in enumerate(delays) if v == r[col]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
