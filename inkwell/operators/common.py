@@ -12,7 +12,7 @@ def computed_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter through a projection by substituting each
     alias with its expression, which repeats an expensive expression (a JSON
-    parse, a regex over every list entry) once per reference. A generator
+    parse, a regex over every list entry) once per use. A generator
     is neither collapsed into nor filtered through, so the columns are
     computed exactly once per row.
     """

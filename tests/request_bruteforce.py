@@ -1,4 +1,4 @@
-"""Brute-force reference for request decoding, written independently of the
+"""Brute-force version of request decoding, written independently of the
 Spark jobs: plain json.loads and Python lists."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Request jobs against the brute-force reference in request_reference."""
+"""Request jobs against the brute-force version in request_bruteforce."""
 
 import json
 import math
@@ -8,7 +8,7 @@ import pytest
 from inkwell.plans import serving as SV
 from inkwell.plans import streams as ST
 from tests.conftest import data_root
-from tests.request_reference import decode_body, first_deliveries, load_models, predict
+from tests.request_bruteforce import decode_body, first_deliveries, load_models, predict
 from tests.support import assert_same_rows, spark_rows
 
 SETS = ["sf0.01", "odd"]
@@ -23,7 +23,7 @@ def _decoded(root):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_decode_matches_reference(spark, table_set):
+def test_decode_matches_brute_force(spark, table_set):
     root = f"{data_root()}/{table_set}"
     expected = [dict(request_id=r["request_id"], image_idx=i, model_id=r["model_id"], pixels=im)
                 for r in _decoded(root) if r["status"] is None for i, im in enumerate(r["images"])]
@@ -31,7 +31,7 @@ def test_decode_matches_reference(spark, table_set):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_validation_report_matches_reference(spark, table_set):
+def test_validation_report_matches_brute_force(spark, table_set):
     root = f"{data_root()}/{table_set}"
     per: dict = {}
     for r in _decoded(root):
@@ -48,7 +48,7 @@ def test_validation_report_matches_reference(spark, table_set):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_auto_scale_matches_reference(spark, table_set):
+def test_auto_scale_matches_brute_force(spark, table_set):
     root = f"{data_root()}/{table_set}"
     expected = []
     for r in _decoded(root):
@@ -60,7 +60,7 @@ def test_auto_scale_matches_reference(spark, table_set):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_coerce_wide_pixels_matches_reference(spark, table_set):
+def test_coerce_wide_pixels_matches_brute_force(spark, table_set):
     root = f"{data_root()}/{table_set}"
     expected = []
     for r in first_deliveries(root):
@@ -82,7 +82,7 @@ def test_coerce_wide_pixels_matches_reference(spark, table_set):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_predict_request_batch_matches_reference(spark, scratch, table_set):
+def test_predict_request_batch_matches_brute_force(spark, scratch, table_set):
     root = f"{data_root()}/{table_set}"
     models = load_models(root)
     expected = []

@@ -8,7 +8,7 @@ from inkwell.plans import streams as ST
 from inkwell.sources.tables import read_table
 from inkwell.streaming import requests as SR
 from tests.conftest import data_root
-from tests.request_reference import decode_body, first_deliveries, load_models, predict
+from tests.request_bruteforce import decode_body, first_deliveries, load_models, predict
 from tests.support import assert_same_rows, duckdb_rows, oracle_sql, spark_rows
 
 SETS = ["sf0.01", "odd"]
@@ -22,7 +22,7 @@ def test_traffic_windows_match_oracle(spark, scratch, table_set):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-def test_predicted_class_counts_match_reference(spark, scratch, table_set):
+def test_predicted_class_counts_match_brute_force(spark, scratch, table_set):
     import math
     from datetime import datetime
     root = f"{data_root()}/{table_set}"
