@@ -132,7 +132,7 @@ def encode_score_requests(spark: SparkSession, root: str, group_size: int = 4) -
                           body.alias("body"))
 
 
-def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame,
+def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame | M.LinearModels,
                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(predictions, rejected) for first deliveries of requests.
 
@@ -140,9 +140,10 @@ def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame
     scored with their model; requests naming no stored model are rejected
     with reason 'unknown_model'. An image holding NaN gets NaN logits, so
     label 0 and NaN probabilities. ``keep`` names request columns carried
-    into the predictions.
+    into the predictions. ``models_df`` may be the stored model table or
+    models already loaded (a stream loads them once, not per batch).
     """
-    models = M.LinearModels.load(spark, models_df)
+    models = models_df if isinstance(models_df, M.LinearModels) else M.LinearModels.load(spark, models_df)
     known = F.col("model_id").isin(list(models.class_names))
     decoded = Q.decode(requests).withColumn(
         "status", F.when(F.col("status").isNull() & ~known, F.lit("unknown_model")).otherwise(F.col("status")))

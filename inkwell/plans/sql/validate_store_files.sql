@@ -26,4 +26,13 @@ chosen AS (
   FROM plan p),
 chosen_rows AS (
   SELECT c.*, TRY_CAST(v.n_text AS BIGINT) AS n, v.size_bytes FROM chosen c LEFT JOIN verdict v USING (copy_id))
-SELECT copy_id, file_name, tier, valid, CASE WHEN valid THEN TRY_CAST(n_text AS BIGINT) END AS rows FROM verdict
+SELECT copy_id, file_name, tier, valid, CASE WHEN valid THEN TRY_CAST(n_text AS BIGINT) END AS rows,
+       CASE WHEN size_bytes IS NULL OR size_bytes <= 0 THEN 'empty file'
+            WHEN npy_header IS NULL THEN 'no readable header'
+            WHEN NOT (regexp_full_match(npy_header, '\s*\{.*\}\s*')
+                      AND regexp_matches(npy_header, '''descr''\s*:\s*''([^'']*)''')
+                      AND regexp_matches(npy_header, '''shape''\s*:\s*\(([^)]*)\)')) THEN 'unparsable header'
+            WHEN NOT regexp_full_match(descr, '[<>|=]?[biuf][0-9]+') THEN 'unsupported dtype'
+            WHEN n_text = '' THEN 'shape is not (N, 784)'
+            WHEN NOT valid THEN 'truncated file' END AS reason
+FROM verdict

@@ -113,12 +113,14 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
     Predictions go to ``out_dir/predictions`` and rejected requests (with a
     reason) to ``out_dir/quarantine``, both keyed by micro-batch.
     """
+    from inkwell.operators.models import LinearModels
     from inkwell.plans.serving import scored_images
+    loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
         spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
 
     def build(batch: DataFrame):
-        preds, rejected = scored_images(spark, batch, models)
+        preds, rejected = scored_images(spark, batch, loaded)
         return {"predictions": preds, "quarantine": rejected}
 
     _run(firsts, checkpoint, _batch_writer(out_dir, build))
@@ -167,12 +169,14 @@ def predicted_class_counts_stream(spark: SparkSession, source: str, models: Data
 
     Images holding NaN are not counted.
     """
+    from inkwell.operators.models import LinearModels
     from inkwell.plans.serving import scored_images
+    loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
         spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
 
     def build(batch: DataFrame):
-        preds, _ = scored_images(spark, batch, models, keep=("sent_at",))
+        preds, _ = scored_images(spark, batch, loaded, keep=("sent_at",))
         counted = preds.where(~F.isnan("confidence"))
         return {"counts": counted.groupBy(
             "model_id", F.window("sent_at", "1 hour")["start"].alias("window_start"), "predicted_class")

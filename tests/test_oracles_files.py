@@ -8,7 +8,7 @@ from tests.conftest import data_root
 from tests.support import assert_same_rows, duckdb_rows, oracle_sql, spark_rows
 
 JOBS = {
-    "validate_store_files": (FJ.validate_store_files, ["copy_id", "file_name", "tier", "valid", "rows"]),
+    "validate_store_files": (FJ.validate_store_files, None),
     "plan_file_staging": (FJ.plan_file_staging, None),
     "class_file_metadata": (FJ.class_file_metadata, None),
     "source_file_names": (FJ.source_file_names, None),
