@@ -99,30 +99,28 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _run_lists(counts: DataFrame, lists: DataFrame) -> DataFrame:
-    """Class lists of the runs that have scored rows (one row per run)."""
-    return lists.join(counts.select("run_id").distinct(), "run_id", "left_semi")
-
-
 def confusion_matrix(scored: DataFrame, lists: DataFrame | None = None,
                      counts: DataFrame | None = None) -> DataFrame:
     """Every (true_id, pred_id) cell of every run with scored rows, zeros included.
 
-    ``lists`` are the accepted class lists (``run_id, classes, n_classes``);
-    the C x C grid is built from them, so the scored rows are read only by
-    the count aggregation.
+    ``lists`` are the accepted class lists (``run_id, classes, n_classes``).
+    The C x C grid of every accepted run is joined with the counts, and runs
+    without a scored row are dropped by a window over their own cells, so
+    the scored rows are read once, by the count aggregation.
     """
     counts = confusion_counts(scored) if counts is None else counts
     if lists is None:
         lists = scored.select("run_id", "classes", "n_classes").dropDuplicates(["run_id"])
-    cells = (_run_lists(counts, lists)
+    cells = (lists
              .select("run_id", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("true_id"),
                      "n_classes")
              .select("run_id", "true_id",
                      F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("pred_id")))
     joined = cells.join(counts, ["run_id", "true_id", "pred_id"], "left")
-    return joined.select("run_id", F.col("true_id").cast("int"), F.col("pred_id").cast("int"),
-                         F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    scored_run = F.max(F.col("n").isNotNull().cast("int")).over(Window.partitionBy("run_id"))
+    return (joined.withColumn("_scored", scored_run).where(F.col("_scored") == 1)
+            .select("run_id", F.col("true_id").cast("int"), F.col("pred_id").cast("int"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
 def normalized_confusion(confusion: DataFrame) -> DataFrame:
