@@ -123,6 +123,17 @@ def confusion_matrix(scored: DataFrame, lists: DataFrame | None = None,
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def confusion_wide(confusion: DataFrame, n_classes: int) -> DataFrame:
+    """One row per (run, true class) with a column per predicted class.
+
+    The pivot values are given explicitly (0..n_classes-1), so Spark does not
+    scan the data to find them.
+    """
+    return (confusion.groupBy("run_id", "true_id")
+            .pivot("pred_id", list(range(n_classes))).agg(F.sum("n"))
+            .na.fill(0))
+
+
 def normalized_confusion(confusion: DataFrame) -> DataFrame:
     """Each cell over max(row total, 1); an empty true class gives zeros."""
     total = F.sum("n").over(Window.partitionBy("run_id", "true_id"))

@@ -143,3 +143,11 @@ def epoch_minibatches(train_keys: DataFrame, epochs: int, batch_size: int, seed:
     ranked = hash_rank(per_epoch, ["epoch"], "_h", "drawing_id")
     return ranked.select(F.col("epoch").cast("int"), "drawing_id",
                          F.floor((F.col("rank") - 1) / batch_size).cast("int").alias("batch_id"))
+
+
+def with_totals(summary: DataFrame) -> DataFrame:
+    """A split summary plus one totals row (label_id null, class 'total')."""
+    counts = ["rows_available", "used_total", "train_rows", "validation_rows"]
+    totals = summary.agg(*[F.sum(c).cast("long").alias(c) for c in counts]).select(
+        F.lit(None).cast("int").alias("label_id"), F.lit("total").alias("class_name"), *counts)
+    return summary.select("label_id", "class_name", *counts).unionByName(totals)

@@ -151,7 +151,7 @@ def score_rows(spark: SparkSession, rows: DataFrame, spec_name: str, n_classes:
     """Inference-mode logits (array<float>) for rows with ``features``."""
     bc = spark.sparkContext.broadcast(state_to_bytes(params_state))
     from pyspark.sql import types as T
-    schema = rows.select(*keep).schema.add("logits", T.ArrayType(T.FloatType()))
+    schema = T.StructType(list(rows.select(*keep).schema.fields) + [T.StructField("logits", T.ArrayType(T.FloatType()))])
     return rows.select(*keep, "features").mapInPandas(_scorer(spec_name, n_classes, bc), schema)
 
 
