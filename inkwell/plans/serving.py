@@ -202,7 +202,8 @@ def request_latency_percentiles(spark: SparkSession, root: str, accuracy: int =
     """
     first = Q.delivery_summary(read_table(spark, root, "score_requests"))
     q = F.percentile_approx("delay_sec", [0.5, 0.95, 0.99], accuracy)
-    return (first.groupBy("model_id", F.to_date("sent_at").alias("day"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int"))
+    return (first.groupBy("model_id", utc_day.alias("day"))
             .agg(F.count(F.lit(1)).alias("n_requests"), q.alias("q"), F.max("delay_sec").alias("max_delay_sec"))
             .select("model_id", "day", "n_requests", F.col("q")[0].alias("p50_delay_sec"),
                     F.col("q")[1].alias("p95_delay_sec"), F.col("q")[2].alias("p99_delay_sec"), "max_delay_sec"))

@@ -49,8 +49,7 @@ def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def _horizon_ms(spark: SparkSession, horizon: str) -> int:
-    return int(spark.sql(f"SELECT CAST(unix_micros(TIMESTAMP'1970-01-01 00:00:00' + INTERVAL {horizon}) AS BIGINT)")
-               .first()[0] // 1000)
+    return int(spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {horizon})").first()[0] // 1000)
 
 
 def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,

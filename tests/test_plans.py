@@ -69,3 +69,17 @@ def test_ingest_range_partitions_by_class_and_drawing(spark):
     plan = DO.clean_drawings(raw)._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(class_name" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from tests.support import assert_same_rows, spark_rows
+    root = f"{data_root()}/sf0.01"
+    jobs = [SV.request_latency_percentiles, H.training_history, SV.dedupe_request_retries]
+    utc = [spark_rows(job(spark, root)) for job in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, expected in zip(jobs, utc):
+            assert_same_rows(spark_rows(job(spark, root)), expected)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
