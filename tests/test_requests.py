@@ -115,3 +115,31 @@ def test_encode_round_trip(spark):
         assert status is None and len(images) == r["n_images"]
         assert all(float(v).is_integer() and 0 <= v <= 255 for im in images for v in im)
         assert " " not in r["body"]
+
+
+@pytest.mark.parametrize("table_set", SETS)
+def test_ink_drift_matches_brute_force(spark, table_set):
+    import duckdb
+    root = f"{data_root()}/{table_set}"
+    con = duckdb.connect()
+    drawn = {r[0]: len([v for v in r[2] if v > 0]) for r in con.execute(
+        f"""SELECT DISTINCT ON (drawing_id) drawing_id, class_name, pixels FROM read_parquet('{root}/drawings.parquet')
+            WHERE pixels IS NOT NULL AND len(pixels) = 784""").fetchall()}
+    classes = {r[0]: r[1] for r in con.execute(
+        f"""SELECT DISTINCT ON (drawing_id) drawing_id, class_name FROM read_parquet('{root}/drawings.parquet')
+            WHERE pixels IS NOT NULL AND len(pixels) = 784""").fetchall()}
+    models = {m: set(names) for m, names in con.execute(
+        f"SELECT model_id, any_value(class_names) FROM read_parquet('{root}/linear_models.parquet') GROUP BY model_id").fetchall()}
+    per_model: dict = {}
+    for r in _decoded(root):
+        if r["status"] is None:
+            inks = per_model.setdefault(r["model_id"], [])
+            inks.extend(sum(1 for v in im if v > 0) for im in r["images"])
+    expected = []
+    for m, inks in per_model.items():
+        d = [drawn[i] for i, c in classes.items() if c in models.get(m, set())]
+        mean_d = sum(d) / len(d) if d else None
+        mean_r = sum(inks) / len(inks)
+        expected.append(dict(model_id=m, n_images=len(inks), mean_ink_requests=mean_r, n_drawings=len(d),
+                             mean_ink_drawings=mean_d, ink_ratio=mean_r / mean_d if mean_d else None))
+    assert_same_rows(spark_rows(SV.request_ink_drift(spark, root)), expected)

@@ -115,3 +115,37 @@ def test_cnn_logits_are_finite_for_every_drawing(spark, scratch):
     valid = spark.read.parquet(f"{root}/drawings.parquet").where(F.size("pixels") == 784) \
         .select("drawing_id").distinct().count()
     assert len(rows) == valid and all(len(r["logits"]) == 3 and np.isfinite(r["logits"]).all() for r in rows)
+
+
+def test_cnn_learns_separable_patterns(spark, scratch):
+    from datetime import datetime
+    rng = np.random.default_rng(5)
+    rows = []
+    # Made-up drawings for the test: a horizontal bar, a vertical bar or a
+    # diagonal, at random offsets, with speckle noise.
+    for k, name in enumerate(["bar", "pole", "slash"]):
+        for i in range(160):
+            img = np.zeros((28, 28), dtype=np.int16)
+            off = rng.integers(4, 24)
+            if k == 0:
+                img[off, 3:25] = 255
+            elif k == 1:
+                img[3:25, off] = 255
+            else:
+                idx = np.arange(3, 25)
+                img[idx, np.clip(idx + off - 14, 0, 27)] = 255
+            img[rng.random((28, 28)) < 0.03] = 128
+            rows.append((k * 1000 + i, name, i, img.reshape(-1).tolist()))
+    spark.createDataFrame(rows, "drawing_id long, class_name string, row_idx long, pixels array<smallint>") \
+        .write.parquet(f"{scratch}/tables/drawings.parquet")
+    spark.createDataFrame(
+        [("run", "r", "u@example.invalid", datetime(2026, 3, 1), None, "FINISHED", "bar, pole, slash", "1000",
+          "0.25", "6", "16", "0.003", "42", "t", "cpu")],
+        "run_id string, run_name string, user_name string, started_at timestamp, ended_at timestamp, "
+        "status string, classes_csv string, samples_per_class string, val_ratio string, epochs string, "
+        "batch_size string, learning_rate string, seed string, table_prefix string, use_gpu string") \
+        .write.parquet(f"{scratch}/tables/training_runs.parquet")
+    hist = sorted(T.train_run(spark, f"{scratch}/tables", "cnn", f"{scratch}/out", shards=2).collect(),
+                  key=lambda r: r["epoch"])
+    assert hist[-1]["train_loss"] < hist[0]["train_loss"]
+    assert max(r["val_accuracy"] for r in hist) >= 0.9
