@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from inkwell.operators import requests as Q
 from inkwell.sources.tables import SCORE_REQUESTS
 
 DEFAULT_RETRY_HORIZON = "1 day"

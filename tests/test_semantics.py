@@ -290,3 +290,9 @@ def test_latency_percentiles_are_ranks_of_real_delays(spark):
         for q, col in ((0.5, "p50_delay_sec"), (0.95, "p95_delay_sec"), (0.99, "p99_delay_sec")):
             ranks = [i + 1 for i, v in enumerate(delays) if v == r[col]]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_grid_rows_concatenate_back_to_pixels(spark):
+    df = spark.createDataFrame([(list(range(784)),)], "p array<int>")
+    row = df.select(D.to_grid(F.col("p")).alias("g")).select(D.from_grid(F.col("g")).alias("back"), "g").first()
+    assert row["back"] == list(range(784)) and row["g"][1][0] == 28

@@ -24,7 +24,6 @@ def test_traffic_windows_match_oracle(spark, scratch, table_set):
 @pytest.mark.parametrize("table_set", SETS)
 def test_predicted_class_counts_match_brute_force(spark, scratch, table_set):
     import math
-    from datetime import datetime
     root = f"{data_root()}/{table_set}"
     models = load_models(root)
     counts: dict = {}
