@@ -170,18 +170,20 @@ def split_leakage(spark: SparkSession, root: str, run_id: str | None = None) ->
     """Validation drawings of a run whose exact bitmap also appears in its
     train split: such copies inflate validation accuracy.
 
-    A 64-bit hash of each bitmap narrows the candidates; bitmaps are then
-    compared exactly, so distinct bitmaps sharing a hash never match.
+    Train rows are first aggregated per exact bitmap (copies and their
+    labels), so each validation row meets one row per bitmap and a bitmap
+    repeated many times never produces pairs; the 64-bit hash only speeds
+    up the equality join.
     """
     opts, keys, _ = split_for_run(spark, root, run_id)
     rows = (gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts))
             .select("drawing_id", "label_id", "split", "pixels", F.xxhash64("pixels").alias("h"))
             .checkpoint())
-    train = rows.where(F.col("split") == "train").select(
-        F.col("drawing_id").alias("train_id"), F.col("label_id").alias("train_label"), "h", "pixels")
-    val = rows.where(F.col("split") == "validation")
-    pairs = val.join(train, ["h", "pixels"])
-    return (pairs.groupBy("drawing_id", "label_id")
-            .agg(F.count(F.lit(1)).alias("n_train_copies"),
-                 F.array_sort(F.collect_set("train_label")).alias("train_labels"))
-            .withColumn("same_label", F.array_contains("train_labels", F.col("label_id"))))
+    train = (rows.where(F.col("split") == "train")
+             .groupBy("h", "pixels")
+             .agg(F.count(F.lit(1)).alias("n_train_copies"),
+                  F.array_sort(F.collect_set("label_id")).alias("train_labels")))
+    val = rows.where(F.col("split") == "validation").select("drawing_id", "label_id", "h", "pixels")
+    return (val.join(train, ["h", "pixels"])
+            .select("drawing_id", "label_id", "n_train_copies", "train_labels",
+                    F.array_contains("train_labels", F.col("label_id")).alias("same_label")))
