@@ -262,7 +262,7 @@ def test_label_out_of_range_is_an_error(spark):
 def test_split_leakage_matches_brute_force(spark):
     import os
     from inkwell.plans import split as SP
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     _, keys, _ = SP.split_for_run(spark, root)
     rows = SP.gather_pixels(spark.read.parquet(f"{root}/drawings.parquet"), keys).collect()
     train: dict = {}
@@ -272,7 +272,7 @@ def test_split_leakage_matches_brute_force(spark):
     expected = {r["drawing_id"]: (len(train[tuple(r["pixels"])]), sorted(set(train[tuple(r["pixels"])])))
                 for r in rows if r["split"] == "validation" and tuple(r["pixels"]) in train}
     got = {r["drawing_id"]: (r["n_train_copies"], r["train_labels"]) for r in SP.split_leakage(spark, root).collect()}
-    assert got == expected
+    assert expected and got == expected
 
 
 def test_latency_percentiles_are_ranks_of_real_delays(spark):
