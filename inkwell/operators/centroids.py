@@ -39,6 +39,8 @@ def nearest_distances(x: np.ndarray, c: np.ndarray, block: int = 64) -> np.ndarr
 
 def classify(spark: SparkSession, rows: DataFrame, cents: DataFrame, features: str = "x") -> DataFrame:
     """Add ``predicted_label_id``: nearest centroid, the lowest label on ties."""
+    from inkwell.session import ensure_importable
+    ensure_importable(spark)
     size = cents.agg(F.sum(F.size("centroid"))).first()[0] or 0
     if size > MAX_CENTROID_VALUES:
         raise ValueError(f"{size} centroid values exceed the broadcast bound")

@@ -27,6 +27,8 @@ class LinearModels:
     """Broadcast weights of one or more linear models, keyed by model_id."""
 
     def __init__(self, spark: SparkSession, tensors: dict[int, tuple[list[str], np.ndarray, np.ndarray]]):
+        from inkwell.session import ensure_importable
+        ensure_importable(spark)
         self.class_names = {m: names for m, (names, _, _) in tensors.items()}
         self._bc = spark.sparkContext.broadcast(
             {m: (w.astype(np.float64), b.astype(np.float64)) for m, (_, w, b) in tensors.items()})

@@ -113,6 +113,8 @@ def average_states(results: list, base: dict) -> dict:
 def train_epoch(spark: SparkSession, train_rows: DataFrame, batches: DataFrame, spec_name: str,
                 n_classes: int, state: dict, lr: float, seed: int, epoch: int, shards: int):
     """Run one epoch; returns (new state, rows, mean loss, accuracy)."""
+    from inkwell.session import ensure_importable
+    ensure_importable(spark)
     bc = spark.sparkContext.broadcast(state_to_bytes(state))
     rows = (train_rows.select("drawing_id", "features", "label_id")
             .join(batches.select("drawing_id", "batch_id", "rank"), "drawing_id")
@@ -149,6 +151,8 @@ def _scorer(spec_name: str, n_classes: int, state_bc, block: int = 256):
 def score_rows(spark: SparkSession, rows: DataFrame, spec_name: str, n_classes: int, params_state: dict,
                keep: tuple[str, ...] = ("drawing_id", "label_id")) -> DataFrame:
     """Inference-mode logits (array<float>) for rows with ``features``."""
+    from inkwell.session import ensure_importable
+    ensure_importable(spark)
     bc = spark.sparkContext.broadcast(state_to_bytes(params_state))
     from pyspark.sql import types as T
     schema = T.StructType(list(rows.select(*keep).schema.fields) + [T.StructField("logits", T.ArrayType(T.FloatType()))])

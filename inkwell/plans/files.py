@@ -111,6 +111,8 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()
     if place_files:
         from inkwell.functions.text import percent_encode
+        from inkwell.session import ensure_importable
+        ensure_importable(spark)
         todo = (catalog.where(F.col("source") != FL.SOURCE_CACHE)
                 .withColumn("url_part", percent_encode(F.col("class_name"))))
         placed = todo.mapInPandas(_stage_partition(cache_root, store_root, base_url),

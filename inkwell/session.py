@@ -60,3 +60,39 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/_checkpoints")
     return base.rstrip("/") + "/" + name
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship the inkwell package to the executors' Python workers, once.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``, the
+    ``.npy`` data source, stateful stream steps) call this first, so they
+    work whether or not the package is installed on the cluster. The code
+    archive is written below the session's work folder.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_inkwell_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    data = buf.getvalue()
+    target = work_dir(spark, "code")
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, f"inkwell-{hashlib.sha1(data).hexdigest()[:12]}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as out:
+            out.write(data)
+    sc.addPyFile(path)
+    sc._inkwell_shipped = True

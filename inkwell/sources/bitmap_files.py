@@ -79,6 +79,8 @@ def read_bitmap_files(spark: SparkSession, files: dict[str, str] | list[tuple[st
     Class names come from the mapping, never from file names, since the
     file naming is lossy ('a b' and 'a_b' share a file name).
     """
+    from inkwell.session import ensure_importable
+    ensure_importable(spark)
     spark.dataSource.register(BitmapFileSource)
     pairs = list(files.items()) if isinstance(files, dict) else list(files)
     return (spark.read.format("bitmap_npy")
@@ -94,6 +96,9 @@ def validate_files(paths: DataFrame, path_col: str = "path", width: int = npy.IM
     file invalid with a reason.
     """
     from pyspark.sql import types as T
+
+    from inkwell.session import ensure_importable
+    ensure_importable(paths.sparkSession)
     schema = T.StructType(list(paths.schema.fields) + [
         T.StructField("valid", T.BooleanType()), T.StructField("rows", T.LongType()),
         T.StructField("reason", T.StringType())])

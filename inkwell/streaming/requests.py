@@ -54,6 +54,8 @@ def _horizon_ms(spark: SparkSession, horizon: str) -> int:
 def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,
                              retry_horizon: str = DEFAULT_RETRY_HORIZON) -> DataFrame:
     """Each request once, as its earliest delivery (ties broken by content)."""
+    from inkwell.session import ensure_importable
+    ensure_importable(spark)
     horizon = _horizon_ms(spark, retry_horizon)
     order = ["received_at", "model_id", "sent_at", "body"]
 
