@@ -296,3 +296,23 @@ def test_grid_rows_concatenate_back_to_pixels(spark):
     df = spark.createDataFrame([(list(range(784)),)], "p array<int>")
     row = df.select(D.to_grid(F.col("p")).alias("g")).select(D.from_grid(F.col("g")).alias("back"), "g").first()
     assert row["back"] == list(range(784)) and row["g"][1][0] == 28
+
+
+@pytest.mark.parametrize("bucket_chars", [1, 2, 3])
+def test_bucketed_sample_equals_brute_force_on_skewed_classes(spark, bucket_chars):
+    import hashlib
+    rows = [(i, "hot" if i % 5 < 3 else f"c{i % 5}", i, [1] * 784) for i in range(3000)]
+    rows += [(10_000 + i, "hot", i % 7, [2] * 784) for i in range(40)]
+    rows += [(7, "hot", 7, [1] * 784)]
+    df = spark.createDataFrame(rows, "drawing_id long, class_name string, row_idx long, pixels array<smallint>")
+    got = {(r["class_name"], r["drawing_id"]): r["draw_rank"]
+           for r in S.ranked_sample(S.candidates(df), 333, 9, bucket_chars).collect()}
+    per_class: dict = {}
+    for did, cls, idx, _ in {(r[0], r[1], r[2], 0) for r in rows}:
+        key = hashlib.md5(f"9:{cls}:{idx}".encode()).hexdigest()
+        per_class.setdefault(cls, []).append((key, idx, did))
+    expected = {}
+    for cls, items in per_class.items():
+        for rank, (_, _, did) in enumerate(sorted(items)[:333], start=1):
+            expected[(cls, did)] = rank
+    assert got == expected
