@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import class_entries
+from inkwell.functions.text import class_entries, percent_encode
 from inkwell.operators import files as FL
-from inkwell.session import work_dir
+from inkwell.session import ensure_importable, work_dir
 from inkwell.sources import npy
 from inkwell.sources.tables import read_table
 
@@ -110,8 +110,6 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     listing = _listing(spark, root)
     catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()
     if place_files:
-        from inkwell.functions.text import percent_encode
-        from inkwell.session import ensure_importable
         ensure_importable(spark)
         todo = (catalog.where(F.col("source") != FL.SOURCE_CACHE)
                 .withColumn("url_part", percent_encode(F.col("class_name"))))

@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from inkwell.operators.models import LinearModels
+from inkwell.plans.serving import PREDICTION_COLUMNS, scored_images
+from inkwell.session import ensure_importable
 from inkwell.sources.tables import SCORE_REQUESTS
 
 DEFAULT_RETRY_HORIZON = "1 day"
@@ -54,7 +57,6 @@ def _horizon_ms(spark: SparkSession, horizon: str) -> int:
 def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,
                              retry_horizon: str = DEFAULT_RETRY_HORIZON) -> DataFrame:
     """Each request once, as its earliest delivery (ties broken by content)."""
-    from inkwell.session import ensure_importable
     ensure_importable(spark)
     horizon = _horizon_ms(spark, retry_horizon)
     order = ["received_at", "model_id", "sent_at", "body"]
@@ -113,8 +115,6 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
     Predictions go to ``out_dir/predictions`` and rejected requests (with a
     reason) to ``out_dir/quarantine``, both keyed by micro-batch.
     """
-    from inkwell.operators.models import LinearModels
-    from inkwell.plans.serving import scored_images
     loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
         spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
@@ -128,7 +128,6 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    from inkwell.plans.serving import PREDICTION_COLUMNS
     return spark.read.parquet(os.path.join(out_dir, "predictions")).select(*PREDICTION_COLUMNS)
 
 
@@ -169,8 +168,6 @@ def predicted_class_counts_stream(spark: SparkSession, source: str, models: Data
 
     Images holding NaN are not counted.
     """
-    from inkwell.operators.models import LinearModels
-    from inkwell.plans.serving import scored_images
     loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
         spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
