@@ -83,18 +83,23 @@ def validate_pixel_shape(drawings: DataFrame, strict: bool = False) -> DataFrame
 
 
 def normalize_pixels(drawings: DataFrame) -> DataFrame:
-    return (valid_drawings(drawings).select("drawing_id", "class_name", normalize(F.col("pixels")).alias("features"))
-            .dropDuplicates(["drawing_id"]))
+    """Features in 0..1 for every valid drawing.
+
+    Repeats are dropped on the 2-byte pixels before the transform, so the
+    shuffle carries half the bytes of the float features.
+    """
+    return distinct_valid_drawings(drawings).select(
+        "drawing_id", "class_name", normalize(F.col("pixels")).alias("features"))
 
 
 def denormalize_pixels(drawings: DataFrame) -> DataFrame:
-    feats = valid_drawings(drawings).select("drawing_id", normalize(F.col("pixels")).alias("features"))
-    return feats.select("drawing_id", denormalize(F.col("features")).alias("values")).dropDuplicates(["drawing_id"])
+    """0..255 values from each valid drawing's float features (deduplicated first)."""
+    feats = distinct_valid_drawings(drawings).select("drawing_id", normalize(F.col("pixels")).alias("features"))
+    return feats.select("drawing_id", denormalize(F.col("features")).alias("values"))
 
 
 def reshape_to_grid(drawings: DataFrame) -> DataFrame:
-    return (valid_drawings(drawings).select("drawing_id", to_grid(F.col("pixels")).alias("grid"))
-            .dropDuplicates(["drawing_id"]))
+    return distinct_valid_drawings(drawings).select("drawing_id", to_grid(F.col("pixels")).alias("grid"))
 
 
 def drawing_stats(drawings: DataFrame) -> DataFrame:
