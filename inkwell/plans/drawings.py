@@ -15,8 +15,17 @@ def _drawings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "drawings")
 
 
-def validate_pixel_shape(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    return D.validate_pixel_shape(_drawings(spark, root), strict)
+def validate_pixel_shape(spark: SparkSession, root: str, strict: bool = False,
+                         quarantine_out: str | None = None) -> DataFrame:
+    """Verdict per drawing; invalid rows are written with their reason to
+    ``quarantine_out`` (default: below the work folder). ``strict`` fails
+    on the first invalid row instead."""
+    raw = _drawings(spark, root)
+    verdicts = D.validate_pixel_shape(raw, strict)
+    if not strict:
+        D.quarantine(raw).write.mode("overwrite").parquet(
+            quarantine_out or work_dir(spark, "validate_pixel_shape/quarantine"))
+    return verdicts
 
 
 def normalize_pixels(spark: SparkSession, root: str) -> DataFrame:

@@ -83,14 +83,14 @@ def dedupe_request_retries(spark: SparkSession, root: str) -> DataFrame:
 def decode_score_requests(spark: SparkSession, root: str, quarantine_out: str | None = None) -> DataFrame:
     """One row per image of each accepted request, raw values as double.
 
-    With ``quarantine_out`` the rejected requests are written there with
-    their reason.
+    Rejected requests are written with their reason to ``quarantine_out``
+    (default: below the session's work folder).
     """
     decoded = _decoded(spark, root)
-    if quarantine_out:
-        decoded.where(F.col("status").isNotNull()).select(
-            "request_id", "model_id", "received_at", F.col("status").alias("reason"), "body") \
-            .write.mode("overwrite").parquet(quarantine_out)
+    quarantine_out = quarantine_out or work_dir(spark, "decode_score_requests/quarantine")
+    decoded.where(F.col("status").isNotNull()).select(
+        "request_id", "model_id", "received_at", F.col("status").alias("reason"), "body") \
+        .write.mode("overwrite").parquet(quarantine_out)
     images = Q.explode_images(decoded.where(F.col("status").isNull()))
     return images.select("request_id", "image_idx", "model_id", "pixels")
 
