@@ -35,3 +35,18 @@ def test_partition_upsert_keeps_other_partitions(spark, scratch):
     sinks.upsert_partitions(spark.createDataFrame([("r1", 2)], "run_id string, epoch int"), path, ["run_id"])
     rows = sorted((r["run_id"], r["epoch"]) for r in spark.read.parquet(path).collect())
     assert rows == [("r1", 2), ("r2", 1)]
+
+
+def test_side_outputs_hold_the_rejected_rows(spark, scratch):
+    from inkwell.plans import drawings as DJ
+    from inkwell.plans import history as HJ
+    from inkwell.plans import serving as SV
+    root = f"{data_root()}/sf0.01"
+    SV.decode_score_requests(spark, root, quarantine_out=os.path.join(scratch, "q"))
+    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(scratch, "q")).collect()}
+    assert reasons and reasons <= {"bad_json", "bad_shape"}
+    verdicts = DJ.validate_pixel_shape(spark, root, quarantine_out=os.path.join(scratch, "v"))
+    bad = verdicts.where("not valid").count()
+    assert bad > 0 and spark.read.parquet(os.path.join(scratch, "v")).count() == bad
+    HJ.class_label_dictionary(spark, root, rejected_out=os.path.join(scratch, "r"))
+    assert spark.read.parquet(os.path.join(scratch, "r")).columns == ["run_id", "repeated_names"]
