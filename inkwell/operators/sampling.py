@@ -24,9 +24,15 @@ def order_key(seed: Column, class_name: Column, row_idx: Column) -> Column:
     return F.md5(F.concat_ws(":", seed.cast("string"), class_name, row_idx.cast("string")))
 
 
-def candidates(drawings: DataFrame) -> DataFrame:
-    """Narrow keys of valid drawings (copies not yet removed)."""
-    return drawings.where(has_image_shape(F.col("pixels"))).select("class_name", "drawing_id", "row_idx")
+def candidates(drawings: DataFrame, clean: bool = False) -> DataFrame:
+    """Narrow keys of valid drawings (copies not yet removed).
+
+    ``clean`` marks a table written by the ingest job (valid bitmaps only,
+    one row per drawing): then the pixel column is never read, and the scan
+    touches only the three key columns.
+    """
+    rows = drawings if clean else drawings.where(has_image_shape(F.col("pixels")))
+    return rows.select("class_name", "drawing_id", "row_idx")
 
 
 def candidate_counts(cands: DataFrame) -> DataFrame:
@@ -85,9 +91,9 @@ def split_candidates(cands: DataFrame, n: int = 4000, seed: int = 42, val_ratio:
                         .otherwise(F.lit("train"))))
 
 
-def run_candidates(drawings: DataFrame, labels: DataFrame) -> DataFrame:
+def run_candidates(drawings: DataFrame, labels: DataFrame, clean: bool = False) -> DataFrame:
     """Candidate keys of the classes in one run's label dictionary."""
-    return candidates(drawings).join(labels.select("class_name"), "class_name", "left_semi")
+    return candidates(drawings, clean).join(labels.select("class_name"), "class_name", "left_semi")
 
 
 def run_split(cands: DataFrame, labels: DataFrame, samples_per_class: int, seed: int,

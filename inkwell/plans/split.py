@@ -59,16 +59,22 @@ def run_labels(spark: SparkSession, opts: RunOptions) -> DataFrame:
                                  "label_id int, class_name string")
 
 
-def split_for_run(spark: SparkSession, root: str, run_id: str | None = None):
+def split_for_run(spark: SparkSession, root: str, run_id: str | None = None,
+                  clean_drawings: DataFrame | None = None):
     """(options, split keys, split summary) of one run.
 
     The candidate keys need the pixel column for the validity check; they
     are computed once and checkpointed, so the counts and the ranking do not
-    each scan the bitmaps again.
+    each scan the bitmaps again. With ``clean_drawings`` (the ingest job's
+    table) no pixel is read at all; that table has also dropped bitmaps with
+    values outside 0..255, which the raw table's candidates still include.
     """
     opts = resolve_run(spark, root, run_id)
     labels = run_labels(spark, opts)
-    cands = S.run_candidates(read_table(spark, root, "drawings"), labels).checkpoint()
+    if clean_drawings is not None:
+        cands = S.run_candidates(clean_drawings, labels, clean=True).checkpoint()
+    else:
+        cands = S.run_candidates(read_table(spark, root, "drawings"), labels).checkpoint()
     keys, summary = S.run_split(cands, labels, opts.samples_per_class, opts.seed, opts.val_ratio)
     return opts, keys, summary
 
@@ -92,14 +98,14 @@ def split_summary(spark: SparkSession, root: str, run_id: str | None = None) ->
 
 
 def build_split_dataset(spark: SparkSession, root: str, out_dir: str | None = None,
-                        run_id: str | None = None) -> DataFrame:
+                        run_id: str | None = None, clean_drawings: DataFrame | None = None) -> DataFrame:
     """Label dictionary, exact seeded sample and split for one run.
 
     The split keys, split summary and label dictionary are written below
     ``out_dir`` (default: the session's shared work folder); the keys are
     returned as read back.
     """
-    opts, keys, summary = split_for_run(spark, root, run_id)
+    opts, keys, summary = split_for_run(spark, root, run_id, clean_drawings)
     out_dir = out_dir or work_dir(spark, "build_split_dataset")
     keys_path = os.path.join(out_dir, "split_keys")
     keys.write.mode("overwrite").parquet(keys_path)

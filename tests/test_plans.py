@@ -83,3 +83,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             assert_same_rows(spark_rows(job(spark, root)), expected)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_split_from_the_clean_table_reads_no_pixels(spark, scratch):
+    from inkwell.operators import sampling as S
+    from tests.support import assert_same_rows, spark_rows
+    root = f"{data_root()}/sf0.01"
+    clean = D.ingest_drawings(spark, root, scratch)
+    from_raw = spark_rows(SP.build_split_dataset(spark, root, scratch + "/raw"))
+    from_clean = spark_rows(SP.build_split_dataset(spark, root, scratch + "/clean", clean_drawings=clean))
+    assert_same_rows(from_clean, from_raw)
+    scan = [line for line in executed_plan(S.candidates(clean, clean=True)).splitlines() if "FileScan" in line]
+    assert scan and all("pixels" not in line for line in scan)
