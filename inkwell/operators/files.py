@@ -147,3 +147,27 @@ def source_file_names(labels_with_repeats: DataFrame, base_url: str) -> DataFram
         download_url(base_url, F.col("class_name")).alias("url"))
     distinct_names = F.size(F.collect_set("class_name").over(Window.partitionBy("run_id", "file_name")))
     return names.withColumn("collides", distinct_names > 1)
+
+
+def stale_cache_copies(listing: DataFrame, cache_root: str = CACHE_ROOT, store_root: str = STORE_ROOT) -> DataFrame:
+    """Cache copies older than the store copy of the same (file, shard)
+    whose size or header differs: the plan would keep using the cached
+    file although the store holds a newer one.
+
+    One cache row meets one store row per (file, shard) key, so the join
+    emits at most one pair per copy.
+    """
+    copies = listed_copies(listing, cache_root, store_root).where(~F.col("path").endswith(".tmp"))
+    cache = copies.where(F.col("tier") == "cache").select(
+        "file_name", "shard", F.col("copy_id").alias("cache_copy_id"),
+        F.col("modified_at").alias("cache_modified_at"), F.col("size_bytes").alias("cache_size"),
+        F.col("npy_header").alias("cache_header"))
+    store = copies.where(F.col("tier") == "store").groupBy("file_name", "shard").agg(
+        F.max(F.struct("modified_at", "copy_id", "size_bytes", "npy_header")).alias("s"))
+    pairs = cache.join(store, ["file_name", "shard"])
+    differs = ((F.col("cache_size") != F.col("s.size_bytes"))
+               | ~F.col("cache_header").eqNullSafe(F.col("s.npy_header")))
+    return (pairs.where((F.col("cache_modified_at") < F.col("s.modified_at")) & differs)
+            .select("file_name", "shard", "cache_copy_id", F.col("s.copy_id").alias("store_copy_id"),
+                    "cache_modified_at", F.col("s.modified_at").alias("store_modified_at"),
+                    "cache_size", F.col("s.size_bytes").alias("store_size")))

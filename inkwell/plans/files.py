@@ -30,6 +30,10 @@ def plan_file_staging(spark: SparkSession, root: str) -> DataFrame:
     return FL.plan_file_staging(_listing(spark, root))
 
 
+def stale_cache_copies(spark: SparkSession, root: str) -> DataFrame:
+    return FL.stale_cache_copies(_listing(spark, root))
+
+
 def source_file_names(spark: SparkSession, root: str, base_url: str = FL.DEFAULT_BASE_URL) -> DataFrame:
     runs = read_table(spark, root, "training_runs")
     entries = runs.select("run_id", F.posexplode(class_entries(F.col("classes_csv"))).alias("label_id", "class_name"))

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, duckdb_rows, oracle_sql, spark_rows
 JOBS = {
     "validate_store_files": (FJ.validate_store_files, None),
     "plan_file_staging": (FJ.plan_file_staging, None),
+    "stale_cache_copies": (FJ.stale_cache_copies, None),
     "class_file_metadata": (FJ.class_file_metadata, None),
     "source_file_names": (FJ.source_file_names, None),
     "dedupe_request_retries": (SV.dedupe_request_retries, None),
