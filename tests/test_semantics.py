@@ -316,3 +316,18 @@ def test_bucketed_sample_equals_brute_force_on_skewed_classes(spark, bucket_char
         for rank, (_, _, did) in enumerate(sorted(items)[:333], start=1):
             expected[(cls, did)] = rank
     assert got == expected
+
+
+def test_diverged_batches_flag_nan_and_spikes_of_the_kept_attempt(spark):
+    runs = spark.createDataFrame([run_row("r", "a,b")], RUN_COLS)
+    t = datetime(2026, 3, 1)
+    cols = ("run_id string, epoch int, phase string, batch_idx int, batch_rows int, loss double, correct int, "
+            "learning_rate double, attempt int, logged_at timestamp")
+    # Made-up log rows: one NaN batch, one spike, and a spike in an attempt that was restarted.
+    log = spark.createDataFrame([
+        ("r", 1, "train", 0, 100, 1.0, 10, 0.001, 1, t), ("r", 1, "train", 1, 100, 1.2, 10, 0.001, 1, t),
+        ("r", 1, "train", 2, 100, float("nan"), 10, 0.001, 1, t), ("r", 1, "train", 3, 100, 9.0, 10, 0.001, 1, t),
+        ("r", 2, "train", 0, 100, 50.0, 10, 0.001, 1, t), ("r", 2, "train", 0, 100, 1.0, 10, 0.001, 2, t),
+        ("r", 2, "train", 1, 100, 1.1, 10, 0.001, 2, t)], cols)
+    got = sorted((r["epoch"], r["batch_idx"]) for r in H.diverged_batches(runs, log).collect())
+    assert got == [(1, 2), (1, 3)]
