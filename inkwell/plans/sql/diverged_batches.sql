@@ -28,8 +28,12 @@ top AS (SELECT run_id, epoch, max(attempt) AS a FROM log GROUP BY run_id, epoch)
 kept AS (SELECT l.* FROM log l JOIN top t ON l.run_id = t.run_id AND l.epoch = t.epoch AND l.attempt = t.a),
 vk AS (SELECT k.* FROM kept k JOIN opts o ON k.run_id = o.run_id AND o.valid),
 m AS (SELECT run_id, epoch, phase,
-             sum(loss * batch_rows) FILTER (WHERE NOT isnan(loss)) / sum(batch_rows) FILTER (WHERE NOT isnan(loss)) AS mean_loss
-      FROM vk GROUP BY run_id, epoch, phase)
-SELECT vk.run_id, vk.epoch, vk.phase, vk.attempt, vk.batch_idx, vk.batch_rows, vk.loss, m.mean_loss
-FROM vk JOIN m USING (run_id, epoch, phase)
-WHERE isnan(vk.loss) OR vk.loss > 3.0 * m.mean_loss
+             sum(loss * batch_rows) FILTER (WHERE NOT isnan(loss)) AS s,
+             sum(batch_rows) FILTER (WHERE NOT isnan(loss)) AS n
+      FROM vk GROUP BY run_id, epoch, phase),
+j AS (SELECT vk.*, CASE WHEN m.n - CASE WHEN isnan(vk.loss) THEN 0 ELSE vk.batch_rows END > 0
+                        THEN (m.s - CASE WHEN isnan(vk.loss) THEN 0 ELSE vk.loss * vk.batch_rows END)
+                             / (m.n - CASE WHEN isnan(vk.loss) THEN 0 ELSE vk.batch_rows END) END AS mean_loss
+      FROM vk JOIN m USING (run_id, epoch, phase))
+SELECT run_id, epoch, phase, attempt, batch_idx, batch_rows, loss, mean_loss
+FROM j WHERE isnan(loss) OR coalesce(loss > 3.0 * mean_loss, false)
