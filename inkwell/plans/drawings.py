@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import drawings as D
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import DRAWINGS, read_table
 
 
@@ -24,7 +24,7 @@ def validate_pixel_shape(spark: SparkSession, root: str, strict: bool = False,
     verdicts = D.validate_pixel_shape(raw, strict)
     if not strict:
         D.quarantine(raw).write.mode("overwrite").parquet(
-            quarantine_out or work_dir(spark, "validate_pixel_shape/quarantine"))
+            quarantine_out or job_dir(spark, "validate_pixel_shape", root) + "/quarantine")
     return verdicts
 
 
@@ -80,7 +80,7 @@ def ingest_drawings(spark: SparkSession, root: str, out_dir: str | None = None)
     ``out_dir/quarantine`` (invalid rows with a reason); returns the clean
     table as read back with the declared schema.
     """
-    out_dir = out_dir or work_dir(spark, "ingest_drawings")
+    out_dir = out_dir or job_dir(spark, "ingest_drawings", root)
     return ingest(spark, _drawings(spark, root), out_dir)
 
 

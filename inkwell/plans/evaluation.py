@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkwell.operators import evaluation as E
 from inkwell.operators.runs import accepted_class_lists, label_dictionary
 from inkwell.sources.sinks import export_csv, save_table
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
 
@@ -95,7 +95,7 @@ def evaluate_run_report(spark: SparkSession, root: str, out_dir: str | None = No
     ``class_metrics``, ``normalized_confusion``, ``prediction_preview``
     (Parquet) and ``class_metrics_csv`` (CSV with header).
     """
-    out_dir = out_dir or work_dir(spark, "evaluate_run_report")
+    out_dir = out_dir or job_dir(spark, "evaluate_run_report", root)
     runs = read_table(spark, root, "training_runs")
     logits = read_table(spark, root, "val_logits")
     scored = E.scored_rows(runs, logits).checkpoint()

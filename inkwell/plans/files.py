@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import class_entries, percent_encode
 from inkwell.operators import files as FL
-from inkwell.session import ensure_importable, work_dir
+from inkwell.session import ensure_importable, job_dir
 from inkwell.sources import npy
 from inkwell.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     out on executors, each under a per-attempt temporary name, and a
     downloaded file that fails validation is an error.
     """
-    out_dir = out_dir or work_dir(spark, "catalog_bitmap_files")
+    out_dir = out_dir or job_dir(spark, "catalog_bitmap_files", root)
     _, classes = run_class_list(spark, root, run_id)
     listing = _listing(spark, root)
     catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inkwell.operators import drawings as D
 from inkwell.operators import models as M
 from inkwell.operators import requests as Q
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
 PREDICTION_COLUMNS = ["request_id", "image_idx", "model_id", "predicted_label_id", "predicted_class",
@@ -63,7 +63,7 @@ def export_model_package(spark: SparkSession, root: str, out_dir: str | None = N
                          model_id: int | None = None) -> DataFrame:
     """Write a model package and return its tensors as read back."""
     model_id = default_model_id(spark, root) if model_id is None else model_id
-    out_dir = out_dir or work_dir(spark, "export_model_package")
+    out_dir = out_dir or job_dir(spark, "export_model_package", root)
     path = M.export_package(spark, read_table(spark, root, "linear_models"), model_id,
                             os.path.join(out_dir, f"model_{model_id}"))
     return M.read_package(spark, path).select("model_id", "tensor", "shape", "values")
@@ -87,7 +87,7 @@ def decode_score_requests(spark: SparkSession, root: str, quarantine_out: str |
     (default: below the session's work folder).
     """
     decoded = _decoded(spark, root)
-    quarantine_out = quarantine_out or work_dir(spark, "decode_score_requests/quarantine")
+    quarantine_out = quarantine_out or job_dir(spark, "decode_score_requests", root) + "/quarantine"
     decoded.where(F.col("status").isNotNull()).select(
         "request_id", "model_id", "received_at", F.col("status").alias("reason"), "body") \
         .write.mode("overwrite").parquet(quarantine_out)
@@ -166,7 +166,7 @@ def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame
 
 def predict_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Whole serving job on stored requests; writes predictions and quarantine."""
-    out_dir = out_dir or work_dir(spark, "predict_request_batch")
+    out_dir = out_dir or job_dir(spark, "predict_request_batch", root)
     firsts = Q.first_deliveries(read_table(spark, root, "score_requests"))
     preds, rejected = scored_images(spark, firsts, read_table(spark, root, "linear_models"))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))

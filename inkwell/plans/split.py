@@ -16,7 +16,7 @@ from inkwell.operators import centroids as C
 from inkwell.operators import drawings as D
 from inkwell.operators import runs as R
 from inkwell.operators import sampling as S
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
 
@@ -106,7 +106,7 @@ def build_split_dataset(spark: SparkSession, root: str, out_dir: str | None = No
     returned as read back.
     """
     opts, keys, summary = split_for_run(spark, root, run_id, clean_drawings)
-    out_dir = out_dir or work_dir(spark, "build_split_dataset")
+    out_dir = out_dir or job_dir(spark, "build_split_dataset", root)
     keys_path = os.path.join(out_dir, "split_keys")
     keys.write.mode("overwrite").parquet(keys_path)
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "split_summary"))

@@ -2,7 +2,8 @@
 
 Each call reads ``score_requests`` as a stream with a checkpoint in the
 session's shared folder and returns the job's final output. Calling again
-with the same checkpoint resumes: committed batches are not read again.
+over the same input (or with the same ``out_dir``) resumes: committed
+batches are not read again.
 """
 
 from __future__ import annotations
@@ -11,28 +12,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import read_table, table_path
 from inkwell.streaming import requests as SR
 
 
-def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    base = out_dir or work_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, root: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or job_dir(spark, name, root)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
 def predict_request_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out, ck = _dirs(spark, "predict_request_stream", out_dir)
+    out, ck = _dirs(spark, "predict_request_stream", root, out_dir)
     return SR.predict_request_stream(spark, table_path(root, "score_requests"),
                                      read_table(spark, root, "linear_models"), out, ck)
 
 
 def request_traffic_windows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out, ck = _dirs(spark, "request_traffic_windows", out_dir)
+    out, ck = _dirs(spark, "request_traffic_windows", root, out_dir)
     return SR.request_traffic_windows(spark, table_path(root, "score_requests"), out, ck)
 
 
 def predicted_class_counts_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    out, ck = _dirs(spark, "predicted_class_counts_stream", out_dir)
+    out, ck = _dirs(spark, "predicted_class_counts_stream", root, out_dir)
     return SR.predicted_class_counts_stream(spark, table_path(root, "score_requests"),
                                             read_table(spark, root, "linear_models"), out, ck)

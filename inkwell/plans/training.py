@@ -27,7 +27,7 @@ from inkwell.operators import nets as N
 from inkwell.operators import sampling as S
 from inkwell.operators import training as TR
 from inkwell.plans.split import gather_pixels, resolve_run, sample_bound, split_for_run
-from inkwell.session import work_dir
+from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
 HISTORY_SCHEMA = ("run_id string, epoch int, train_loss double, train_accuracy double, val_loss double, "
@@ -86,7 +86,7 @@ def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | Non
     again with the same ``out_dir`` resumes after the last saved epoch.
     """
     opts = resolve_run(spark, root, run_id)
-    out_dir = out_dir or work_dir(spark, f"train_{spec_name}/{opts.run_id}")
+    out_dir = out_dir or job_dir(spark, f"train_{spec_name}/{opts.run_id}", root)
     n_classes = len(opts.classes)
     spec = N.make_spec(spec_name, n_classes)
     data = run_data(spark, root, opts.run_id, out_dir)

@@ -46,6 +46,39 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return path
 
 
+def code_version() -> str:
+    """Short hash of the package's source files."""
+    import hashlib
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        digest = hashlib.sha1()
+        package = os.path.dirname(os.path.abspath(__file__))
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    with open(os.path.join(folder, name), "rb") as fh:
+                        digest.update(name.encode())
+                        digest.update(fh.read())
+        _CODE_VERSION = digest.hexdigest()[:12]
+    return _CODE_VERSION
+
+
+_CODE_VERSION = None
+
+
+def job_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Default output folder of job ``name`` over the tables in ``root``.
+
+    Keyed by the input folder and the code version: rerunning the same job
+    on the same input finds (and resumes from) its earlier output, while a
+    different input or a changed job never reads another's state.
+    """
+    import hashlib
+    key = hashlib.sha1(f"{os.path.abspath(root) if '://' not in root else root}|{code_version()}"
+                       .encode()).hexdigest()[:16]
+    return work_dir(spark, f"{name}/{key}")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """Output folder ``name`` below the session's shared folder.
 
@@ -68,7 +101,8 @@ def ensure_importable(spark: SparkSession) -> None:
     Jobs that run Python on executors (pandas UDFs, ``mapInPandas``, the
     ``.npy`` data source, stateful stream steps) call this first, so they
     work whether or not the package is installed on the cluster. The code
-    archive is written below the session's work folder.
+    archive is written below the session's work folder through the Hadoop
+    file system API, so the folder may be on any shared store.
     """
     import hashlib
     import io
@@ -86,13 +120,15 @@ def ensure_importable(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     data = buf.getvalue()
-    target = work_dir(spark, "code")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(target, exist_ok=True)
-    path = os.path.join(target, f"inkwell-{hashlib.sha1(data).hexdigest()[:12]}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as out:
-            out.write(data)
+    path = work_dir(spark, "code") + f"/inkwell-{hashlib.sha1(data).hexdigest()[:12]}.zip"
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        out = fs.create(target, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(path)
     sc._inkwell_shipped = True

@@ -50,3 +50,10 @@ def test_side_outputs_hold_the_rejected_rows(spark, scratch):
     assert bad > 0 and spark.read.parquet(os.path.join(scratch, "v")).count() == bad
     HJ.class_label_dictionary(spark, root, rejected_out=os.path.join(scratch, "r"))
     assert spark.read.parquet(os.path.join(scratch, "r")).columns == ["run_id", "repeated_names"]
+
+
+def test_default_job_folders_are_keyed_by_input(spark):
+    from inkwell.session import job_dir
+    a = job_dir(spark, "publish_training_history", f"{data_root()}/sf0.01")
+    b = job_dir(spark, "publish_training_history", f"{data_root()}/sf0.1")
+    assert a != b and a == job_dir(spark, "publish_training_history", f"{data_root()}/sf0.01")
