@@ -83,10 +83,21 @@ def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,
 
 
 def _batch_writer(out_dir: str, build):
-    """foreachBatch body writing ``build(batch)``'s frames per batch id."""
+    """foreachBatch body writing ``build(batch)``'s frames per batch id.
+
+    The batch is persisted while it is written, so the several outputs and
+    the emptiness check do not each re-run the stream's stateful step.
+    Batches without rows (those that only expire state) write nothing.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, frame in build(batch).items():
-            frame.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            for name, frame in build(batch).items():
+                frame.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
     return write
 
 
