@@ -165,12 +165,19 @@ def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame
 
 
 def predict_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Whole serving job on stored requests; writes predictions and quarantine."""
+    """Whole serving job on stored requests; writes predictions and quarantine.
+
+    The first deliveries are persisted while both outputs are written, so
+    the retry deduplication shuffle runs once.
+    """
     out_dir = out_dir or job_dir(spark, "predict_request_batch", root)
-    firsts = Q.first_deliveries(read_table(spark, root, "score_requests"))
-    preds, rejected = scored_images(spark, firsts, read_table(spark, root, "linear_models"))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    firsts = Q.first_deliveries(read_table(spark, root, "score_requests")).persist()
+    try:
+        preds, rejected = scored_images(spark, firsts, read_table(spark, root, "linear_models"))
+        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        preds.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    finally:
+        firsts.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "predictions")).select(*PREDICTION_COLUMNS)
 
 
