@@ -13,23 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import scores as S
-from inkwell.operators.runs import accepted_class_lists
+from inkwell.operators.runs import accepted_class_lists, label_dictionary
 
 
 def _checked_logits(runs: DataFrame, val_logits: DataFrame) -> DataFrame:
-    """Deduplicated validation rows of accepted runs with an ``ok`` flag."""
+    """Deduplicated validation rows of accepted runs with an ``ok`` flag.
+
+    Only each run's class count joins the rows; class names are looked up
+    later, on narrowed results, so no row carries its run's name list.
+    """
     pairs = val_logits.dropDuplicates(["run_id", "drawing_id"])
-    lists = accepted_class_lists(runs)
+    lists = accepted_class_lists(runs).select("run_id", "n_classes")
     joined = pairs.join(lists, "run_id")
     ok = (F.size("logits") == F.col("n_classes")) & ~S.has_nan(F.col("logits"))
     return joined.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
 
 def scored_rows(runs: DataFrame, val_logits: DataFrame) -> DataFrame:
-    """``run_id, drawing_id, label_id, classes, n_classes, z (double logits),
-    pred_id, _sm_max, _sm_sum``: one row per kept (run, drawing)."""
+    """``run_id, drawing_id, label_id, n_classes, z (double logits), pred_id,
+    _sm_max, _sm_sum``: one row per kept (run, drawing)."""
     rows = (_checked_logits(runs, val_logits).where("ok")
-            .select("run_id", "drawing_id", "label_id", "classes", "n_classes",
+            .select("run_id", "drawing_id", "label_id", "n_classes",
                     S.as_double(F.col("logits")).alias("z")))
     rows = rows.withColumn("pred_id", S.argmax(F.col("z")))
     return S.with_softmax_parts(rows, "z")
@@ -52,12 +56,21 @@ def class_probabilities(scored: DataFrame) -> DataFrame:
     return scored.select("run_id", "drawing_id", S.softmax_from_parts("z").alias("probabilities"))
 
 
-def predicted_class_confidence(scored: DataFrame) -> DataFrame:
-    return scored.select(
-        "run_id", "drawing_id",
-        F.col("pred_id").alias("predicted_label_id"),
-        F.element_at("classes", F.col("pred_id") + 1).alias("predicted_class"),
-        S.confidence_from_parts().alias("confidence"))
+def with_name(df: DataFrame, names: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Add ``name_col``: the class name of label ``id_col`` in the row's run.
+
+    ``names`` is the label dictionary (``run_id, label_id, class_name``),
+    one row per class of each run, so it stays small next to the rows.
+    """
+    lookup = names.select("run_id", F.col("label_id").alias(id_col), F.col("class_name").alias(name_col))
+    return df.join(lookup, ["run_id", id_col], "left")
+
+
+def predicted_class_confidence(scored: DataFrame, names: DataFrame) -> DataFrame:
+    rows = scored.select("run_id", "drawing_id", F.col("pred_id").alias("predicted_label_id"),
+                         S.confidence_from_parts().alias("confidence"))
+    return with_name(rows, names, "predicted_label_id", "predicted_class").select(
+        "run_id", "drawing_id", "predicted_label_id", "predicted_class", "confidence")
 
 
 def row_cross_entropy(scored: DataFrame) -> DataFrame:
@@ -110,7 +123,7 @@ def confusion_matrix(scored: DataFrame, lists: DataFrame | None = None,
     """
     counts = confusion_counts(scored) if counts is None else counts
     if lists is None:
-        lists = scored.select("run_id", "classes", "n_classes").dropDuplicates(["run_id"])
+        lists = scored.select("run_id", "n_classes").dropDuplicates(["run_id"])
     cells = (lists
              .select("run_id", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)).alias("true_id"),
                      "n_classes")
@@ -184,15 +197,14 @@ def most_confused_pairs(counts: DataFrame, lists: DataFrame, top: int = 5) -> Da
                     "n"))
 
 
-def top_k_classes(scored: DataFrame, k: int = 5) -> DataFrame:
+def top_k_classes(scored: DataFrame, names: DataFrame, k: int = 5) -> DataFrame:
     """The min(k, C) likeliest classes of every scored row, ranked from 1."""
-    probs = scored.select("run_id", "drawing_id", "classes", S.softmax_from_parts("z").alias("p"))
-    top = probs.select("run_id", "drawing_id", "classes",
-                       F.posexplode(S.top_k_struct(F.col("p"), k)).alias("pos", "e"))
-    return top.select("run_id", "drawing_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                      F.col("e.label_id").alias("label_id"),
-                      F.element_at("classes", F.col("e.label_id") + 1).alias("class_name"),
-                      (-F.col("e.neg_p")).alias("probability"))
+    probs = scored.select("run_id", "drawing_id", S.softmax_from_parts("z").alias("p"))
+    top = probs.select("run_id", "drawing_id", F.posexplode(S.top_k_struct(F.col("p"), k)).alias("pos", "e"))
+    ranked = top.select("run_id", "drawing_id", (F.col("pos") + 1).cast("int").alias("rank"),
+                        F.col("e.label_id").alias("label_id"), (-F.col("e.neg_p")).alias("probability"))
+    return with_name(ranked, names, "label_id", "class_name").select(
+        "run_id", "drawing_id", "rank", "label_id", "class_name", "probability")
 
 
 def topk_accuracy(scored: DataFrame, k: int = 5) -> DataFrame:
@@ -205,30 +217,29 @@ def topk_accuracy(scored: DataFrame, k: int = 5) -> DataFrame:
                   .alias("top5_accuracy")))
 
 
-def prediction_preview(scored: DataFrame, n: int = 20) -> DataFrame:
+def prediction_preview(scored: DataFrame, names: DataFrame, n: int = 20) -> DataFrame:
     """The first n scored rows of each run by label then drawing.
 
     The window's row limit is applied per partition before the shuffle, so
-    only n rows per run and partition move.
+    only n rows per run and partition move; names are joined afterwards.
     """
     w = Window.partitionBy("run_id").orderBy("label_id", "drawing_id")
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(
-        "run_id", F.col("rank").cast("int"), "drawing_id",
-        F.element_at("classes", F.col("label_id") + 1).alias("true_class"),
-        F.element_at("classes", F.col("pred_id") + 1).alias("predicted_class"),
-        (F.col("pred_id") == F.col("label_id")).alias("correct"))
+    ranked = (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+              .select("run_id", "rank", "drawing_id", "label_id", "pred_id"))
+    named = with_name(with_name(ranked, names, "label_id", "true_class"), names, "pred_id", "predicted_class")
+    return named.select("run_id", F.col("rank").cast("int"), "drawing_id", "true_class", "predicted_class",
+                        (F.col("pred_id") == F.col("label_id")).alias("correct"))
 
 
-def misclassified_examples(scored: DataFrame, per_class: int = 3) -> DataFrame:
+def misclassified_examples(scored: DataFrame, names: DataFrame, per_class: int = 3) -> DataFrame:
     wrong = (scored.where(F.col("pred_id") != F.col("label_id"))
              .withColumn("confidence", S.confidence_from_parts()))
     w = Window.partitionBy("run_id", "label_id").orderBy(F.desc("confidence"), "drawing_id")
-    ranked = wrong.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_class)
-    return ranked.select(
-        "run_id", F.element_at("classes", F.col("label_id") + 1).alias("true_class"),
-        F.col("rank").cast("int"), "drawing_id",
-        F.element_at("classes", F.col("pred_id") + 1).alias("predicted_class"), "confidence")
+    ranked = (wrong.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_class)
+              .select("run_id", "label_id", "rank", "drawing_id", "pred_id", "confidence"))
+    named = with_name(with_name(ranked, names, "label_id", "true_class"), names, "pred_id", "predicted_class")
+    return named.select("run_id", "true_class", F.col("rank").cast("int"), "drawing_id", "predicted_class",
+                        "confidence")
 
 
 def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -264,13 +275,14 @@ def compare_runs_per_class(counts: DataFrame, lists: DataFrame) -> DataFrame:
 def map_label_names(runs: DataFrame, val_logits: DataFrame) -> DataFrame:
     """Decode each validation row's label id into its run's class name.
 
-    A label id outside the run's list raises an error instead of a null.
+    Rows of accepted runs are joined with the label dictionary; a label id
+    outside the run's list finds no name and raises an error instead of
+    giving a null.
     """
-    pairs = val_logits.select("run_id", "drawing_id", "label_id").dropDuplicates(["run_id", "drawing_id"])
-    lists = accepted_class_lists(runs)
-    joined = pairs.join(lists, "run_id")
-    in_range = (F.col("label_id") >= 0) & (F.col("label_id") < F.col("n_classes"))
-    name = F.when(in_range, F.element_at("classes", F.col("label_id") + 1)).otherwise(
+    pairs = (val_logits.select("run_id", "drawing_id", "label_id").dropDuplicates(["run_id", "drawing_id"])
+             .join(accepted_class_lists(runs).select("run_id"), "run_id", "left_semi"))
+    named = with_name(pairs, label_dictionary(runs), "label_id", "class_name")
+    checked = F.when(F.col("class_name").isNotNull(), F.col("class_name")).otherwise(
         F.raise_error(F.concat(F.lit("label_id out of range for run "), F.col("run_id"),
-                               F.lit(": "), F.col("label_id").cast("string"))))
-    return joined.select("run_id", "drawing_id", "label_id", name.alias("class_name"))
+                               F.lit(": "), F.coalesce(F.col("label_id").cast("string"), F.lit("null")))))
+    return named.select("run_id", "drawing_id", "label_id", checked.alias("class_name"))

@@ -25,12 +25,16 @@ def _lists(spark: SparkSession, root: str) -> DataFrame:
     return accepted_class_lists(read_table(spark, root, "training_runs"))
 
 
+def _names(spark: SparkSession, root: str) -> DataFrame:
+    return label_dictionary(read_table(spark, root, "training_runs"))
+
+
 def class_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return E.class_probabilities(_scored(spark, root))
 
 
 def predicted_class_confidence(spark: SparkSession, root: str) -> DataFrame:
-    return E.predicted_class_confidence(_scored(spark, root))
+    return E.predicted_class_confidence(_scored(spark, root), _names(spark, root))
 
 
 def row_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,7 @@ def most_confused_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k_classes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return E.top_k_classes(_scored(spark, root), k)
+    return E.top_k_classes(_scored(spark, root), _names(spark, root), k)
 
 
 def topk_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +71,11 @@ def topk_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return E.prediction_preview(_scored(spark, root), n)
+    return E.prediction_preview(_scored(spark, root), _names(spark, root), n)
 
 
 def misclassified_examples(spark: SparkSession, root: str) -> DataFrame:
-    return E.misclassified_examples(_scored(spark, root))
+    return E.misclassified_examples(_scored(spark, root), _names(spark, root))
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +109,8 @@ def evaluate_run_report(spark: SparkSession, root: str, out_dir: str | None = No
     save_table(confusion, os.path.join(out_dir, "confusion_matrix"))
     save_table(metrics, os.path.join(out_dir, "class_metrics"))
     save_table(E.normalized_confusion(confusion), os.path.join(out_dir, "normalized_confusion"))
-    save_table(E.prediction_preview(scored, 20), os.path.join(out_dir, "prediction_preview"))
-    save_table(label_dictionary(runs), os.path.join(out_dir, "label_dictionary"))
+    names = label_dictionary(runs)
+    save_table(E.prediction_preview(scored, names, 20), os.path.join(out_dir, "prediction_preview"))
+    save_table(names, os.path.join(out_dir, "label_dictionary"))
     export_csv(metrics, os.path.join(out_dir, "class_metrics_csv"))
     return E.run_summary(scored, E.excluded_counts(runs, logits))

@@ -47,17 +47,17 @@ def test_validation_size_rounds_half_even_with_floor_one(spark, used, ratio, exp
 def _scored(spark, rows, classes):
     runs = spark.createDataFrame([run_row("r", ",".join(classes))], RUN_COLS)
     logits = spark.createDataFrame(rows, "run_id string, drawing_id long, label_id int, logits array<float>")
-    return E.scored_rows(runs, logits)
+    return E.scored_rows(runs, logits), R.accepted_class_lists(runs), R.label_dictionary(runs)
 
 
 def test_softmax_argmax_and_loss_on_ties(spark):
-    scored = _scored(spark, [("r", 1, 0, [1.0, 3.0, 3.0])], ["a", "b", "c"])
+    scored, _, names = _scored(spark, [("r", 1, 0, [1.0, 3.0, 3.0])], ["a", "b", "c"])
     p = E.class_probabilities(scored).first()["probabilities"]
     assert [round(x, 6) for x in p] == [0.063379, 0.468311, 0.468311]
-    pred = E.predicted_class_confidence(scored).first()
+    pred = E.predicted_class_confidence(scored, names).first()
     assert pred["predicted_label_id"] == 1 and pred["predicted_class"] == "b"
     assert round(E.row_cross_entropy(scored).first()["loss"], 6) == 2.758624
-    top = E.top_k_classes(scored, 5).orderBy("rank").collect()
+    top = E.top_k_classes(scored, names, 5).orderBy("rank").collect()
     assert [r["label_id"] for r in top] == [1, 2, 0]
 
 
@@ -72,8 +72,7 @@ def test_nan_and_wrong_length_logits_are_excluded(spark):
 
 def test_confusion_cells_metrics_and_normalised_rows(spark):
     rows = [("r", 1, 0, [5.0, 0.0, 0.0]), ("r", 2, 0, [0.0, 5.0, 0.0]), ("r", 3, 1, [0.0, 5.0, 0.0])]
-    scored = _scored(spark, rows, ["a", "b", "c"])
-    lists = scored.select("run_id", "classes", "n_classes").dropDuplicates(["run_id"])
+    scored, lists, _ = _scored(spark, rows, ["a", "b", "c"])
     cm = E.confusion_matrix(scored, lists)
     assert cm.count() == 9 and cm.agg(F.sum("n")).first()[0] == 3
     m = {r["label_id"]: r for r in E.class_metrics(cm, lists).collect()}
