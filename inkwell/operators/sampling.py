@@ -157,3 +157,18 @@ def with_totals(summary: DataFrame) -> DataFrame:
     totals = summary.agg(*[F.sum(c).cast("long").alias(c) for c in counts]).select(
         F.lit(None).cast("int").alias("label_id"), F.lit("total").alias("class_name"), *counts)
     return summary.select("label_id", "class_name", *counts).unionByName(totals)
+
+
+def class_coverage(cands: DataFrame, run_labels: DataFrame) -> DataFrame:
+    """Per run and class: distinct candidates against the run's sample size.
+
+    ``run_labels`` holds ``run_id, label_id, class_name, samples_per_class``
+    for the runs to check. Candidate counts are one partial aggregation per
+    class, then joined with the (small) run dictionaries.
+    """
+    counts = candidate_counts(cands)
+    return (run_labels.join(counts, "class_name", "left")
+            .select("run_id", F.col("label_id").cast("int"), "class_name",
+                    F.coalesce("rows_available", F.lit(0)).cast("long").alias("candidates"),
+                    F.col("samples_per_class").cast("long").alias("samples_per_class"))
+            .withColumn("can_fill", F.col("candidates") >= F.col("samples_per_class")))

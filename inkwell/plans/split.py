@@ -83,6 +83,15 @@ def _candidates(spark: SparkSession, root: str) -> DataFrame:
     return S.candidates(read_table(spark, root, "drawings")).checkpoint()
 
 
+def class_coverage_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """For every valid run and class of its list: candidate drawings against
+    samples_per_class, and whether the class can fill its sample."""
+    valid = R.valid_runs(read_table(spark, root, "training_runs"))
+    labels = valid.select("run_id", "samples_per_class",
+                          F.posexplode("classes").alias("label_id", "class_name"))
+    return S.class_coverage(_candidates(spark, root), labels)
+
+
 def stratified_sample(spark: SparkSession, root: str, n: int = 4000, seed: int = 42) -> DataFrame:
     return S.ranked_sample(_candidates(spark, root), n, seed)
 

@@ -21,6 +21,7 @@ JOBS = {
     "stratified_sample": SP.stratified_sample,
     "train_validation_split": SP.train_validation_split,
     "split_summary": SP.split_summary,
+    "class_coverage_per_run": SP.class_coverage_per_run,
     "gather_split_pixels": SP.gather_split_pixels,
 }
 SETS = ["sf0.01", "odd"]
