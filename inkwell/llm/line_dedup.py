@@ -35,21 +35,36 @@ def half_keys(words: Column) -> Column:
         ("first", F.slice(words, 1, h)), ("last", F.slice(words, n - h + 1, h))))))
 
 
-def deletion_keys(words: Column) -> Column:
+def pair_hash(a: Column, b: Column) -> Column:
+    """Hash of two neighbouring words, of 40 bits so that sums over a line stay in range."""
+    return F.shiftright(F.xxhash64(a, b), 24)
+
+
+def add_pair_hashes(lines: DataFrame) -> DataFrame:
+    """Add ``padded`` (the words between two empty ones) and ``pairs``, the hashes of neighbours in it."""
+    lines = lines.withColumn("padded", F.concat(F.array(F.lit("")), "words", F.array(F.lit(""))))
+    return lines.withColumn("pairs", F.zip_with(
+        F.slice("padded", 1, F.size("padded") - 1), F.slice("padded", 2, F.size("padded") - 1), pair_hash))
+
+
+def deletion_keys(total: Column) -> Column:
     """``struct(key, role)`` of every variant of a line with one word deleted, and of the line itself.
 
-    Lines that differ in the word at one place share a ``same`` key. A line shares its ``short`` key
-    with the ``long`` keys of lines that have one word more.
+    A line's key is the sum of its pair hashes, ``total``. Deleting a word replaces two pairs by one, so
+    each variant takes the same short time however long the line. Lines that differ in the word at one
+    place share a ``same`` key. A line shares its ``short`` key with the ``long`` keys of lines that have
+    one word more.
     """
-    n = F.size(words)
+    def without(i: Column) -> Column:
+        padded, pairs = F.col("padded"), F.col("pairs")
+        return total - pairs[i - 1] - pairs[i] + pair_hash(padded[i - 1], padded[i + 1])
 
     def variants(i: Column) -> Column:
-        rest = F.concat(F.slice(words, 1, i - 1), F.slice(words, i + 1, n))
-        return F.array(F.struct(F.xxhash64(F.lit("place"), i, rest).alias("key"), F.lit("same").alias("role")),
-                       F.struct(F.xxhash64(F.lit("line"), rest).alias("key"), F.lit("long").alias("role")))
+        return F.array(F.struct(F.xxhash64(i, without(i)).alias("key"), F.lit("same").alias("role")),
+                       F.struct(without(i).alias("key"), F.lit("long").alias("role")))
 
-    whole = F.struct(F.xxhash64(F.lit("line"), words).alias("key"), F.lit("short").alias("role"))
-    return F.array_distinct(F.concat(F.flatten(F.transform(F.sequence(F.lit(1), n), variants)), F.array(whole)))
+    whole = F.struct(total.alias("key"), F.lit("short").alias("role"))
+    return F.concat(F.flatten(F.transform(F.sequence(F.lit(1), F.size("pairs") - 1), variants)), F.array(whole))
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -72,11 +87,12 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     partners = halves.join(shared, "half").select("first").distinct()
     wanted = partners.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.line").alias("at")).checkpoint()
     texts = docs.join(small_or_shuffled(wanted, 64), "id").select("id", "at", F.split("text", "\n").alias("lines"))
-    lines = texts.select("id", "lines", F.explode("at").alias("line")).select(
-        F.struct("id", "line").alias("place"), words_of(F.element_at("lines", F.col("line") + 1)).alias("words")
-    ).dropDuplicates(["place"]).checkpoint()
+    lines = texts.select("id", "lines", F.explode("at").alias("line"))
+    lines = lines.select(F.struct("id", "line").alias("place"), words_of(F.element_at("lines", F.col("line") + 1)).alias("words"))
+    lines = add_pair_hashes(lines.dropDuplicates(["place"])).drop("words").checkpoint()
 
-    keys = lines.select("place", F.inline(deletion_keys(F.col("words"))))
+    total = F.aggregate("pairs", F.lit(0).cast("bigint"), lambda a, h: a + h)
+    keys = lines.withColumn("total", total).select("place", F.inline(deletion_keys(F.col("total"))))
     groups = keys.groupBy("key").agg(
         F.count("*").alias("n"), *(F.min(F.when(F.col("role") == r, F.col("place"))).alias(r)
                                    for r in ("same", "short", "long"))).where("n > 1").drop("n")
@@ -84,9 +100,9 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.col("long"))
     links = keys.join(groups, "key").select("place", earliest.alias("partner")).where("partner < place")
     links = links.groupBy("place").agg(F.min("partner").alias("partner"))
-    partner = lines.select(F.col("place").alias("partner"), F.col("words").alias("partner_words"))
+    partner = lines.select(F.col("place").alias("partner"), F.col("padded").alias("partner_padded"))
     verified = links.join(lines, "place").join(partner, "partner")
-    return verified.where(within_one_word(F.col("words"), F.col("partner_words"))).select("place")
+    return verified.where(within_one_word(F.col("padded"), F.col("partner_padded"))).select("place")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
