@@ -16,22 +16,22 @@ TOLERANCE = 1e-3
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of sizes that fits ``capacity``, by dynamic programming."""
     value = np.zeros(capacity + 1)
-    chosen = np.full(capacity + 1, -1)
+    chosen = np.zeros(capacity + 1, np.int64)
+    offer = np.full(capacity + 1, -np.inf)
+    offer[sizes] = prices
+    offer[1] = max(offer[1], 0)  # a unit of room may stay empty
+    falling = value[::-1]
     for room in range(1, capacity + 1):
-        value[room] = value[room - 1]
-        fitting = np.searchsorted(sizes, room, "right")
-        if fitting:
-            offers = value[room - sizes[:fitting]] + prices[:fitting]
-            k = int(offers.argmax())
-            if offers[k] > value[room]:
-                value[room], chosen[room] = offers[k], k
+        offers = falling[capacity + 1 - room:] + offer[1:room + 1]
+        best = offers.argmax()
+        value[room], chosen[room] = offers[best], best + 1
     pattern, room = np.zeros(len(sizes), np.int64), capacity
+    where = {int(size): k for k, size in enumerate(sizes) if prices[k] > 0}
     while room > 0:
-        if chosen[room] < 0:
-            room -= 1
-        else:
-            pattern[chosen[room]] += 1
-            room -= sizes[chosen[room]]
+        size = int(chosen[room])
+        if size in where:
+            pattern[where[size]] += 1
+        room -= size
     return float(value[capacity]), pattern
 
 

@@ -21,7 +21,7 @@ MIN_WORDS_NEAR = 10
 
 
 def words_of(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    return F.split(F.trim(line, F.lit(" \t\r\f\v")), r"\s+")
 
 
 def half_keys(words: Column) -> Column:
@@ -119,9 +119,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     words = F.col("words")
     lines = source.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("id", "line", words_of(F.col("content")).alias("words")).where(F.size("words") >= min_words)
-    halves = F.when(F.size(words) >= min_words_near, half_keys(words))
-    lines = lines.select(F.struct("id", "line").alias("place"), F.xxhash64(words).alias("key"),
-                         F.xxhash64(F.lit("second"), words).alias("check"), halves.alias("halves")).checkpoint()
+    lines = lines.select("id", "line", F.size(words).alias("n"), F.xxhash64(words).alias("key"), half_keys(words).alias("halves"))
+    # The hash of the halves' hashes guards against lines that share the first hash by chance.
+    lines = lines.select(F.struct("id", "line").alias("place"), "key", F.xxhash64("halves").alias("check"),
+                         F.when(F.col("n") >= min_words_near, F.col("halves")).alias("halves")).checkpoint()
     distinct = lines.groupBy("key", "check").agg(
         F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
     near = near_lines(source, distinct.where("halves is not null").select("first", "halves"))

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # Runs that a worker remembers besides the whole tokens, about 250 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 1_000_000
 
 # Texts whose new runs are merged together.
 TOGETHER = 500
@@ -98,7 +98,9 @@ class TokenCodes:
         cut: dict[bytes, list[str]] = {}
         for run in runs:
             text = run.decode()
-            if text.isascii() and text.isprintable() or PLAIN.fullmatch(text):
+            if run.isalpha():
+                cut[run] = [text]
+            elif text.isascii() and text.isprintable() or PLAIN.fullmatch(text):
                 cut[run] = PARTS.findall(text.lower())
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
