@@ -67,8 +67,14 @@ def shortest_decimal(x: Column, max_digits: int = 20) -> Column:
 
     ``coalesce`` stops at the first precision that round-trips.
     """
+    scientific = x.cast("string")
     candidates = []
     for p in range(1, max_digits + 1):
         text = F.format_string(f"%.{p}f", x)
         candidates.append(F.when(text.try_cast("double") == x, text))
-    return F.coalesce(*candidates)
+    # Longer ones come from the scientific notation: its digits, moved behind the point.
+    digits = F.regexp_replace(F.split_part(scientific, F.lit("E"), F.lit(1)), r"\.0$|[.-]", "")
+    zeros = -F.split_part(scientific, F.lit("E"), F.lit(2)).try_cast("int") - 1
+    tiny = F.when(scientific.contains("E-"), F.concat(F.when(x < 0, "-").otherwise(""), F.lit("0."),
+                                                      F.repeat(F.lit("0"), zeros), digits))
+    return F.coalesce(*candidates, tiny)

@@ -272,6 +272,40 @@ def compare_runs_per_class(counts: DataFrame, lists: DataFrame) -> DataFrame:
                     F.col("best.run_id").alias("best_run_id")))
 
 
+def confusion_across_runs(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per pair of classes that some scored run trained both: runs, true rows and mistaken rows.
+
+    ``counts`` has one row for each non-zero cell of a run's confusion matrix, so the pairs come from
+    class lists and cells, never from scored rows.
+    """
+    runs = lists.join(counts.select("run_id").distinct(), "run_id", "left_semi")
+    true = runs.select("run_id", "classes", F.posexplode("classes").alias("true_id", "true_class"))
+    pairs = true.select("run_id", "true_id", "true_class", F.posexplode("classes").alias("pred_id", "predicted_class"))
+    totals = counts.groupBy("run_id", "true_id").agg(F.sum("n").alias("n_true"))
+    cells = counts.select("run_id", "true_id", "pred_id", "n")
+    summed = (pairs.where("true_id != pred_id")
+              .join(totals, ["run_id", "true_id"], "left").join(cells, ["run_id", "true_id", "pred_id"], "left")
+              .groupBy("true_class", "predicted_class")
+              .agg(F.count("*").alias("n_runs"), F.sum(F.coalesce("n_true", F.lit(0))).alias("n_true"),
+                   F.sum(F.coalesce("n", F.lit(0))).alias("n_confused")))
+    return summed.where("n_true > 0").withColumn("share", F.col("n_confused") / F.col("n_true"))
+
+
+def hard_drawings(scored: DataFrame, names: DataFrame, drawings: DataFrame) -> DataFrame:
+    """Per scored drawing: runs, wrong runs, mean probability of the true class, usual wrong class."""
+    true_probability = F.exp(-F.col("loss"))
+    rows = with_row_loss(scored).select("run_id", "drawing_id", "label_id", "pred_id", true_probability.alias("p"))
+    wrong = rows.where("pred_id != label_id").withColumn("label_id", F.col("pred_id").cast("int"))
+    usual = (wrong.join(names, ["run_id", "label_id"]).groupBy("drawing_id", "class_name").agg(F.count("*").alias("n"))
+             .groupBy("drawing_id").agg(F.min(F.struct(-F.col("n"), "class_name"))["class_name"].alias("wrong_class")))
+    per = rows.groupBy("drawing_id").agg(
+        F.count("*").alias("n_runs"), F.count_if(F.col("pred_id") != F.col("label_id")).alias("n_wrong"),
+        F.avg("p").alias("mean_true_probability"))
+    classes = drawings.select("drawing_id", "class_name").distinct()
+    return per.join(usual, "drawing_id", "left").join(classes, "drawing_id", "left").select(
+        "drawing_id", "class_name", "n_runs", "n_wrong", "mean_true_probability", "wrong_class")
+
+
 def map_label_names(runs: DataFrame, val_logits: DataFrame) -> DataFrame:
     """Decode each validation row's label id into its run's class name.
 

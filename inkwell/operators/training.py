@@ -3,10 +3,10 @@
 One epoch is one Spark job. The train rows get the epoch's seeded batch
 ids, batches are dealt to shards (``batch_id mod shards``), and each shard
 runs its batches in order with mini-batch AdamW inside ``mapInPandas``,
-starting from the broadcast weights. The shard results (weights, moments,
-statistics; model-sized, one row per shard) are averaged by row count on
-the driver (local training with model averaging). With one shard this is
-plain sequential mini-batch training.
+starting from the broadcast weights. The shards' weights and moments are
+averaged by row count, tensor by tensor on the executors (local training
+with model averaging), so the driver receives one model however many shards
+there are. With one shard this is plain sequential mini-batch training.
 
 Rows stream through a task one mini-batch at a time, so a shard never holds
 more than one batch of images in memory.
@@ -24,7 +24,8 @@ from inkwell.functions import scores as S
 from inkwell.operators import nets as N
 from inkwell.session import ensure_importable
 
-SHARD_SCHEMA = "shard int, rows long, loss_sum double, correct long, steps int, state binary"
+# One row for each shard and tensor; the shard's statistics come with each of them.
+SHARD_SCHEMA = "tensor string, shard int, rows long, loss_sum double, correct long, steps int, state binary"
 
 
 def initial_state(spec, seed: int) -> dict:
@@ -94,22 +95,20 @@ def _shard_trainer(spec_name: str, n_classes: int, state_bc, lr: float, seed: in
         if key is not None:
             step(acc, key[1], xs, ys)
             result[key[0]] = acc
-        rows = [(int(s), a["rows"], a["loss"], a["correct"], a["steps"], state_to_bytes(a["state"]))
-                for s, a in result.items()]
-        yield pd.DataFrame(rows, columns=["shard", "rows", "loss_sum", "correct", "steps", "state"])
+        for s, a in result.items():
+            yield pd.DataFrame([(f"{part}/{name}", int(s), a["rows"], a["loss"], a["correct"], a["steps"], N.pack({"a": array}))
+                                for part in ("params", "m", "v") for name, array in a["state"][part].items()],
+                               columns=["tensor", "shard", "rows", "loss_sum", "correct", "steps", "state"])
     return train
 
 
-def average_states(results: list, base: dict) -> dict:
-    """Row-weighted average of shard states; the step count advances by the
-    longest shard's step count."""
-    total = sum(r["rows"] for r in results)
-    states = [(r["rows"] / total, state_from_bytes(r["state"])) for r in results]
-    out = {"params": {}, "m": {}, "v": {}, "t": base["t"] + max(r["steps"] for r in results)}
-    for part in ("params", "m", "v"):
-        for k in base[part]:
-            out[part][k] = sum(w * s[part][k].astype(np.float64) for w, s in states).astype(np.float32)
-    return out
+def average_tensor(shards: pd.DataFrame) -> pd.DataFrame:
+    """One tensor's row-weighted average over all shards, with their summed statistics."""
+    shards = shards.sort_values("shard")
+    total = shards["rows"].sum()
+    mean = sum(N.unpack(blob)["a"].astype(np.float64) * (rows / total) for blob, rows in zip(shards["state"], shards["rows"]))
+    return pd.DataFrame([(shards["tensor"].iloc[0], 0, total, shards["loss_sum"].sum(), shards["correct"].sum(),
+                          shards["steps"].max(), N.pack({"a": np.asarray(mean, np.float32)}))], columns=shards.columns)
 
 
 def train_epoch(spark: SparkSession, train_rows: DataFrame, batches: DataFrame, spec_name: str,
@@ -123,14 +122,17 @@ def train_epoch(spark: SparkSession, train_rows: DataFrame, batches: DataFrame,
             .repartition(shards, "shard")
             .sortWithinPartitions("shard", "batch_id", "rank")
             .select("shard", "batch_id", "features", "label_id"))
-    results = rows.mapInPandas(_shard_trainer(spec_name, n_classes, bc, lr, seed, epoch), SHARD_SCHEMA).collect()
+    trained = rows.mapInPandas(_shard_trainer(spec_name, n_classes, bc, lr, seed, epoch), SHARD_SCHEMA)
+    results = trained.groupBy("tensor").applyInPandas(average_tensor, SHARD_SCHEMA).collect()
     bc.unpersist()
     if not results:
         return state, 0, float("nan"), float("nan")
-    new_state = average_states(results, state)
-    n = sum(r["rows"] for r in results)
-    return (new_state, n, sum(r["loss_sum"] for r in results) / n,
-            sum(r["correct"] for r in results) / n)
+    new_state = {"params": {}, "m": {}, "v": {}, "t": state["t"] + results[0]["steps"]}
+    for r in results:
+        part, name = r["tensor"].split("/", 1)
+        new_state[part][name] = N.unpack(r["state"])["a"]
+    n = results[0]["rows"]
+    return new_state, n, results[0]["loss_sum"] / n, results[0]["correct"] / n
 
 
 def _scorer(spec_name: str, n_classes: int, state_bc, block: int = 256):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import evaluation as E
 from inkwell.operators.runs import accepted_class_lists, label_dictionary
-from inkwell.sources.sinks import export_csv, save_table
+from inkwell.sources.sinks import export_csv
 from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
@@ -86,6 +86,16 @@ def compare_runs_per_class(spark: SparkSession, root: str) -> DataFrame:
     return E.compare_runs_per_class(E.confusion_counts(_scored(spark, root)), _lists(spark, root))
 
 
+def confusion_across_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How often one class is taken for another over all runs that trained both."""
+    return E.confusion_across_runs(E.confusion_counts(_scored(spark, root)), _lists(spark, root))
+
+
+def hard_drawings_across_runs(spark: SparkSession, root: str) -> DataFrame:
+    """For each validation drawing, how many of the runs that scored it got it wrong."""
+    return E.hard_drawings(_scored(spark, root), _names(spark, root), read_table(spark, root, "drawings"))
+
+
 def map_label_names(spark: SparkSession, root: str) -> DataFrame:
     return E.map_label_names(read_table(spark, root, "training_runs"), read_table(spark, root, "val_logits"))
 
@@ -106,11 +116,11 @@ def evaluate_run_report(spark: SparkSession, root: str, out_dir: str | None = No
     lists = accepted_class_lists(runs)
     confusion = E.confusion_matrix(scored, lists).checkpoint()
     metrics = E.class_metrics(confusion, lists)
-    save_table(confusion, os.path.join(out_dir, "confusion_matrix"))
-    save_table(metrics, os.path.join(out_dir, "class_metrics"))
-    save_table(E.normalized_confusion(confusion), os.path.join(out_dir, "normalized_confusion"))
+    confusion.write.mode("overwrite").parquet(os.path.join(out_dir, "confusion_matrix"))
+    metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "class_metrics"))
+    E.normalized_confusion(confusion).write.mode("overwrite").parquet(os.path.join(out_dir, "normalized_confusion"))
     names = label_dictionary(runs)
-    save_table(E.prediction_preview(scored, names, 20), os.path.join(out_dir, "prediction_preview"))
-    save_table(names, os.path.join(out_dir, "label_dictionary"))
+    E.prediction_preview(scored, names, 20).write.mode("overwrite").parquet(os.path.join(out_dir, "prediction_preview"))
+    names.write.mode("overwrite").parquet(os.path.join(out_dir, "label_dictionary"))
     export_csv(metrics, os.path.join(out_dir, "class_metrics_csv"))
     return E.run_summary(scored, E.excluded_counts(runs, logits))

@@ -109,7 +109,7 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     out on executors, each under a per-attempt temporary name, and a
     downloaded file that fails validation is an error.
     """
-    out_dir = out_dir or job_dir(spark, "catalog_bitmap_files", root)
+    out_dir = out_dir or job_dir(spark, "catalog_bitmap_files", root, run_id)
     _, classes = run_class_list(spark, root, run_id)
     listing = _listing(spark, root)
     catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()

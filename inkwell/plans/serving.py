@@ -63,7 +63,7 @@ def export_model_package(spark: SparkSession, root: str, out_dir: str | None = N
                          model_id: int | None = None) -> DataFrame:
     """Write a model package and return its tensors as read back."""
     model_id = default_model_id(spark, root) if model_id is None else model_id
-    out_dir = out_dir or job_dir(spark, "export_model_package", root)
+    out_dir = out_dir or job_dir(spark, "export_model_package", root, model_id)
     path = M.export_package(spark, read_table(spark, root, "linear_models"), model_id,
                             os.path.join(out_dir, f"model_{model_id}"))
     return M.read_package(spark, path).select("model_id", "tensor", "shape", "values")

@@ -115,7 +115,7 @@ def build_split_dataset(spark: SparkSession, root: str, out_dir: str | None = No
     returned as read back.
     """
     opts, keys, summary = split_for_run(spark, root, run_id, clean_drawings)
-    out_dir = out_dir or job_dir(spark, "build_split_dataset", root)
+    out_dir = out_dir or job_dir(spark, "build_split_dataset", root, run_id)
     keys_path = os.path.join(out_dir, "split_keys")
     keys.write.mode("overwrite").parquet(keys_path)
     summary.write.mode("overwrite").parquet(os.path.join(out_dir, "split_summary"))

@@ -30,6 +30,9 @@ from inkwell.plans.split import gather_pixels, resolve_run, sample_bound, split_
 from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
 
+# Parts of the train split that are trained side by side.
+SHARDS = 4
+
 HISTORY_SCHEMA = ("run_id string, epoch int, train_loss double, train_accuracy double, val_loss double, "
                   "val_accuracy double, learning_rate double, elapsed_sec double, is_checkpoint boolean")
 
@@ -76,17 +79,19 @@ def _save_state(spark: SparkSession, out_dir: str, epoch: int, state: dict, hist
 
 
 def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | None = None,
-              run_id: str | None = None, shards: int | None = None,
+              run_id: str | None = None, shards: int = SHARDS,
               stop_after_epoch: int | None = None) -> DataFrame:
     """Train (or resume) a run's classifier; returns its epoch history.
 
     The learning rate follows a cosine decay per epoch; the history logs the
     rate after the scheduler step (the next epoch's rate, 0 at the end).
+    Batches are dealt to ``shards``, which train side by side and are averaged
+    after each epoch; the result depends on their number, never on the cluster.
     ``stop_after_epoch`` ends the job early, as a stopped run would; calling
     again with the same ``out_dir`` resumes after the last saved epoch.
     """
     opts = resolve_run(spark, root, run_id)
-    out_dir = out_dir or job_dir(spark, f"train_{spec_name}/{opts.run_id}", root)
+    out_dir = out_dir or job_dir(spark, f"train_{spec_name}/{opts.run_id}", root, shards)
     n_classes = len(opts.classes)
     spec = N.make_spec(spec_name, n_classes)
     data = run_data(spark, root, opts.run_id, out_dir)
@@ -94,7 +99,7 @@ def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | Non
     val = data.where(F.col("split") == "validation")
     n_train = train.count()
     n_batches = max(1, math.ceil(n_train / opts.batch_size))
-    shards = shards or max(1, min(spark.sparkContext.defaultParallelism, n_batches))
+    shards = max(1, min(shards, n_batches))
 
     saved = _latest_state(spark, out_dir)
     if saved is None:

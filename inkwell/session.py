@@ -19,12 +19,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "inkwell", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with inkwell's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -66,16 +67,27 @@ def code_version() -> str:
 _CODE_VERSION = None
 
 
-def job_dir(spark: SparkSession, name: str, root: str) -> str:
+def input_state(spark: SparkSession, root: str) -> list[str]:
+    """Name, size and time of change of every table in ``root``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(folder))
+
+
+def job_dir(spark: SparkSession, name: str, root: str, *options) -> str:
     """Default output folder of job ``name`` over the tables in ``root``.
 
-    Keyed by the input folder and the code version: rerunning the same job
-    on the same input finds (and resumes from) its earlier output, while a
-    different input or a changed job never reads another's state.
+    Keyed by the input folder and its tables' state, the job's ``options`` and
+    the code version: rerunning the same job on the same input finds (and
+    resumes from) its earlier output, while refreshed tables, other options
+    or a changed job never read or replace another's.
     """
     import hashlib
-    key = hashlib.sha1(f"{os.path.abspath(root) if '://' not in root else root}|{code_version()}"
-                       .encode()).hexdigest()[:16]
+    parts = [os.path.abspath(root) if "://" not in root else root, code_version(), *input_state(spark, root),
+             *map(repr, options)]
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     return work_dir(spark, f"{name}/{key}")
 
 

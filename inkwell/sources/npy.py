@@ -30,7 +30,7 @@ IMAGE_WIDTH = 784
 
 _DESCR = r"'descr'\s*:\s*'([^']*)'"
 _SHAPE = r"'shape'\s*:\s*\(([^)]*)\)"
-_DTYPE = r"^[<>|=]?[biuf][0-9]+$"
+_DTYPE = r"^[<>|=]?[a-zA-NP-Z][0-9]*$"
 
 
 def header_fields(header: Column) -> dict[str, Column]:
@@ -46,7 +46,7 @@ def header_fields(header: Column) -> dict[str, Column]:
 def header_verdict(header: Column, size_bytes: Column, width: int = IMAGE_WIDTH) -> Column:
     """struct<valid boolean, rows bigint, reason string> for one file copy.
 
-    Valid: the header parses, names a numeric dtype, has shape (N, width),
+    Valid: the header parses, names a dtype other than objects, has shape (N, width),
     the file is non-empty and holds at least 128 + N * width * item size
     bytes. Memory order and dtype are otherwise not checked.
     """
@@ -55,13 +55,14 @@ def header_verdict(header: Column, size_bytes: Column, width: int = IMAGE_WIDTH)
     two_d = (F.size(dims) == 2) & dims[0].rlike(r"^[0-9]+$") & (dims[1] == str(width))
     n = F.when(two_d, dims[0].try_cast("long"))
     item = F.regexp_extract(f["descr"], r"([0-9]+)$", 1).try_cast("long")
-    need = F.lit(HEADER_BYTES) + n * width * item
+    # Null where the row count is too large for any file.
+    need = F.try_add(F.lit(HEADER_BYTES), F.try_multiply(F.try_multiply(n, F.lit(width)), F.coalesce(item, F.lit(1))))
     reason = (F.when(size_bytes.isNull() | (size_bytes <= 0), F.lit("empty file"))
                .when(header.isNull(), F.lit("no readable header"))
                .when(~f["parses"], F.lit("unparsable header"))
                .when(~f["descr"].rlike(_DTYPE), F.lit("unsupported dtype"))
                .when(~F.coalesce(two_d, F.lit(False)), F.lit("shape is not (N, %d)" % width))
-               .when(size_bytes < need, F.lit("truncated file")))
+               .when(F.coalesce(size_bytes < need, F.lit(True)), F.lit("truncated file")))
     valid = reason.isNull()
     return F.struct(valid.alias("valid"), F.when(valid, n).alias("rows"), reason.alias("reason"))
 

@@ -2,10 +2,9 @@
 
 Each request counts once, from its earliest delivery. A stateful step keyed
 by ``request_id`` (``applyInPandasWithState``) emits the earliest delivery
-of the micro-batch in which the id first appears and remembers the id
-until the event-time watermark on ``received_at`` passes its last delivery
-by ``retry_horizon``; the state therefore holds only recent ids, however
-long the stream runs.
+of the micro-batch in which the id first appears and remembers the id from
+then on. The ids live in the RocksDB state store, on disk, so their number
+is not bound by memory.
 
 Counts are written per micro-batch as partial sums and added up when read,
 so no aggregation state is kept and hours that receive deliveries late are
@@ -29,7 +28,8 @@ from inkwell.plans.serving import PREDICTION_COLUMNS, scored_images
 from inkwell.session import ensure_importable
 from inkwell.sources.tables import SCORE_REQUESTS
 
-DEFAULT_RETRY_HORIZON = "1 day"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -50,36 +50,23 @@ def read_request_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
-def _horizon_ms(spark: SparkSession, horizon: str) -> int:
-    return int(spark.sql(f"SELECT unix_micros(timestamp_micros(0) + INTERVAL {horizon})").first()[0] // 1000)
+def earliest_delivery_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Each request once, as its earliest delivery in the micro-batch that first holds it.
 
-
-def earliest_delivery_stream(spark: SparkSession, stream: DataFrame,
-                             retry_horizon: str = DEFAULT_RETRY_HORIZON) -> DataFrame:
-    """Each request once, as its earliest delivery (ties broken by content)."""
+    Ties are broken by content. The state is one flag for each request id ever seen, with no time
+    limit, so a delivery counts neither twice nor not at all however late it comes.
+    """
     ensure_importable(spark)
-    horizon = _horizon_ms(spark, retry_horizon)
     order = ["received_at", "model_id", "sent_at", "body"]
 
     def keep_first(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(frames), ignore_index=True)
-        last_ms = int(pd.Timestamp(rows["received_at"].max()).value // 1_000_000)
-        if state.exists:
-            seen_until = state.get[0]
-            state.update((max(seen_until, last_ms),))
-            state.setTimeoutTimestamp(max(seen_until, last_ms) + horizon)
-            return
-        state.update((last_ms,))
-        state.setTimeoutTimestamp(last_ms + horizon)
-        yield rows.sort_values(order, kind="mergesort").head(1)
-
-    return (stream.withWatermark("received_at", retry_horizon)
-            .groupBy("request_id")
-            .applyInPandasWithState(keep_first, stream.schema, "last_ms long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+        if not state.exists:
+            state.update((True,))
+            yield rows.sort_values(order, kind="mergesort").head(1)
+
+    return stream.groupBy("request_id").applyInPandasWithState(
+        keep_first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def _batch_writer(out_dir: str, build):
@@ -87,7 +74,7 @@ def _batch_writer(out_dir: str, build):
 
     The batch is persisted while it is written, so the several outputs and
     the emptiness check do not each re-run the stream's stateful step.
-    Batches without rows (those that only expire state) write nothing.
+    Batches without rows write nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -102,12 +89,18 @@ def _batch_writer(out_dir: str, build):
 
 
 def _run(query_df: DataFrame, checkpoint: str, writer, timeout_s: int | None = None) -> None:
-    q = (query_df.writeStream.outputMode("append")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(writer)
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination(timeout_s)
+    conf = query_df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (query_df.writeStream.outputMode("append")
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(writer)
+             .trigger(availableNow=True)
+             .start())
+        q.awaitTermination(timeout_s)
+    finally:
+        conf.set(STATE_STORE, before)
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -119,7 +112,7 @@ def _summed(spark: SparkSession, path: str, keys: list[str], counts: list[str])
 
 
 def predict_request_stream(spark: SparkSession, source: str, models: DataFrame, out_dir: str,
-                           checkpoint: str, retry_horizon: str = DEFAULT_RETRY_HORIZON,
+                           checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive; returns all predictions written so far.
 
@@ -128,7 +121,7 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
     """
     loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
-        spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
+        spark, read_request_stream(spark, source, max_files_per_trigger))
 
     def build(batch: DataFrame):
         preds, rejected = scored_images(spark, batch, loaded)
@@ -143,20 +136,19 @@ def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def request_traffic_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                            late_after: str = "10 minutes", retry_horizon: str = DEFAULT_RETRY_HORIZON,
+                            late_after: str = "10 minutes",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly distinct requests, deliveries and late deliveries per model.
 
     A request counts once per (model, hour of send time): those three keys
-    are deduplicated within the watermark, and the deduplicated rows and
-    the raw deliveries feed one set of per-batch partial counts.
+    are deduplicated for good, and the deduplicated rows and the raw
+    deliveries feed one set of per-batch partial counts.
     """
     raw = (read_request_stream(spark, source, max_files_per_trigger)
            .select("request_id", "model_id", "sent_at", "received_at")
            .withColumn("window_start", F.window("sent_at", "1 hour")["start"]))
     late = (F.col("received_at") > F.col("sent_at") + F.expr(f"INTERVAL {late_after}")).cast("long")
-    firsts = (raw.withWatermark("received_at", retry_horizon)
-              .dropDuplicatesWithinWatermark(["request_id", "model_id", "window_start"])
+    firsts = (raw.dropDuplicates(["request_id", "model_id", "window_start"])
               .select("model_id", "window_start", F.lit(1).cast("long").alias("n_requests"),
                       F.lit(0).cast("long").alias("n_deliveries"), F.lit(0).cast("long").alias("n_late")))
     deliveries = raw.select("model_id", "window_start", F.lit(0).cast("long").alias("n_requests"),
@@ -173,7 +165,7 @@ def request_traffic_windows(spark: SparkSession, source: str, out_dir: str, chec
 
 
 def predicted_class_counts_stream(spark: SparkSession, source: str, models: DataFrame, out_dir: str,
-                                  checkpoint: str, retry_horizon: str = DEFAULT_RETRY_HORIZON,
+                                  checkpoint: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of predicted classes per model by send time.
 
@@ -181,7 +173,7 @@ def predicted_class_counts_stream(spark: SparkSession, source: str, models: Data
     """
     loaded = LinearModels.load(spark, models)
     firsts = earliest_delivery_stream(
-        spark, read_request_stream(spark, source, max_files_per_trigger), retry_horizon)
+        spark, read_request_stream(spark, source, max_files_per_trigger))
 
     def build(batch: DataFrame):
         preds, _ = scored_images(spark, batch, loaded, keep=("sent_at",))

@@ -143,3 +143,18 @@ def test_ink_drift_matches_brute_force(spark, table_set):
         expected.append(dict(model_id=m, n_images=len(inks), mean_ink_requests=mean_r, n_drawings=len(d),
                              mean_ink_drawings=mean_d, ink_ratio=mean_r / mean_d if mean_d else None))
     assert_same_rows(spark_rows(SV.request_ink_drift(spark, root)), expected)
+
+
+def test_only_numbers_and_whole_bodies_pass(spark):
+    from inkwell.operators.requests import decode
+
+    # Made up for the test: bodies that differ from a valid one in a single place.
+    def body(first, after=""):
+        return '{"dataframe_records":[{"pixels":[' + ",".join([first] + ["0"] * 783) + "]}]}" + after
+
+    cases = [(body("1"), None), (body("NaN"), None), (body("-1.5e2"), None), (body("1", " "), None), (body('"1"'), "bad_shape"),
+             (body('"1d"'), "bad_shape"), (body('"NaN"'), "bad_shape"), (body("true"), "bad_shape"), (body("1", " x"), "bad_json"),
+             (body("1", "}"), "bad_json"), (body("1", "," + body("1")), "bad_json")]
+    df = spark.createDataFrame([(k, b) for k, (b, _) in enumerate(cases)], "request_id bigint, body string")
+    found = {r["request_id"]: r["status"] for r in decode(df).collect()}
+    assert [found[k] for k in range(len(cases))] == [status for _, status in cases]

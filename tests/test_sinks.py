@@ -7,17 +7,12 @@ from inkwell.sources import sinks
 from tests.conftest import data_root
 
 
-def test_managed_table_round_trip_and_best_effort(spark, scratch):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
-    name = sinks.save_managed_table(spark, df, "history", "my_prefix", schema="inkwell_test",
-                                    location=os.path.join(scratch, "t"))
-    assert name == "`spark_catalog`.`inkwell_test`.`my_prefix_history`"
-    back = sinks.load_table(spark, name, view="saved_history")
-    assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b")]
-    assert spark.sql("SELECT count(*) FROM saved_history").first()[0] == 2
-    assert sinks.save_managed_table(spark, df, "x", "p", catalog="no_such_catalog", best_effort=True) is None
-    fallback = sinks.load_table(spark, "spark_catalog.inkwell_test.missing", fallback=df)
-    assert fallback.count() == 2
+def test_catalogue_table_is_replaced(spark, scratch):
+    name = "spark_catalog.inkwell_test.my_table"
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")]):
+        df = spark.createDataFrame(rows, "id int, v string")
+        sinks.write_catalogue_table(df, name, os.path.join(scratch, "t"))
+        assert [tuple(r) for r in spark.table("spark_catalog.inkwell_test.`my_table`").orderBy("id").collect()] == rows
 
 
 def test_report_exports_csv_with_header(spark, scratch):
@@ -29,12 +24,34 @@ def test_report_exports_csv_with_header(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "prediction_preview")).count() > 0
 
 
-def test_partition_upsert_keeps_other_partitions(spark, scratch):
-    path = os.path.join(scratch, "h")
-    sinks.upsert_partitions(spark.createDataFrame([("r1", 1), ("r2", 1)], "run_id string, epoch int"), path, ["run_id"])
-    sinks.upsert_partitions(spark.createDataFrame([("r1", 2)], "run_id string, epoch int"), path, ["run_id"])
-    rows = sorted((r["run_id"], r["epoch"]) for r in spark.read.parquet(path).collect())
-    assert rows == [("r1", 2), ("r2", 1)]
+def test_replacing_runs_keeps_the_others(spark, scratch):
+    path, schema = os.path.join(scratch, "h"), "run_id string, epoch int"
+    sinks.replace_runs(spark.createDataFrame([(f"0{k}", 1) for k in range(100)], schema), path)
+    new = spark.createDataFrame([("07", 2)], schema)
+    for _ in range(2):
+        sinks.replace_runs(new, path)
+        rows = {(r["run_id"], r["epoch"]) for r in sinks.read_runs(spark, path, new.schema).collect()}
+        assert rows == {(f"0{k}", 2 if k == 7 else 1) for k in range(100)}
+
+
+def test_an_older_attempt_never_replaces_a_newer_one(spark, scratch):
+    from inkwell.plans import history as HJ
+    columns = "run_id string, epoch int, train_loss double, train_accuracy double, val_loss double, " \
+              "val_accuracy double, learning_rate double, elapsed_sec double, attempt int"
+    for attempt, expected in ((2, 2.0), (1, 2.0), (3, 3.0)):
+        row = ("0012", 1, float(attempt), 0.5, 1.0, 0.5, 0.1, 1.0, attempt)
+        merged = HJ.merge_history(spark, spark.createDataFrame([row], columns), os.path.join(scratch, "m"))
+        assert [(r.run_id, r.train_loss) for r in merged.collect()] == [("0012", expected)]
+
+
+def test_history_tables_hold_the_history(spark, scratch):
+    from inkwell.plans import history as HJ
+    root = f"{data_root()}/sf0.01"
+    saved = HJ.save_history_tables(spark, root, scratch)
+    expected = HJ.training_history(spark, root)
+    assert sorted(map(str, saved.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+    by_option = HJ.compare_run_options(spark, root).groupBy("n_classes", "option").sum("n_runs").collect()
+    assert len({(r[0], r[2]) for r in by_option}) == len({r[0] for r in by_option}) > 0
 
 
 def test_side_outputs_hold_the_rejected_rows(spark, scratch):

@@ -60,3 +60,19 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     whole = spark_rows(ST.predict_request_stream(spark, root, os.path.join(scratch, "whole")))
     assert_same_rows(resumed, whole, rel=0, abs_tol=0)
     assert_same_rows(traffic, duckdb_rows(root, oracle_sql("request_traffic_windows")))
+
+
+def test_files_in_any_order_give_the_batch_result(spark, scratch):
+    root = f"{data_root()}/odd"
+    source = os.path.join(scratch, "source")
+    requests = read_table(spark, root, "score_requests").coalesce(1).collect()
+    schema = read_table(spark, root, "score_requests").schema
+    for k in range(6):  # as stored, which is not the order of arrival
+        part = requests[k * len(requests) // 6:(k + 1) * len(requests) // 6]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(source, f"part={k}"))
+    traffic = SR.request_traffic_windows(spark, source, f"{scratch}/t", f"{scratch}/tc", max_files_per_trigger=1)
+    assert_same_rows(spark_rows(traffic), duckdb_rows(root, oracle_sql("request_traffic_windows")))
+    firsts = SR.earliest_delivery_stream(spark, SR.read_request_stream(spark, source, 1))
+    SR._run(firsts.select("request_id"), f"{scratch}/fc", SR._batch_writer(f"{scratch}/f", lambda batch: {"ids": batch}))
+    ids = [r[0] for r in spark.read.parquet(f"{scratch}/f/ids").select("request_id").collect()]
+    assert sorted(ids) == sorted({r["request_id"] for r in requests})

@@ -1,6 +1,7 @@
 """Kernels against finite differences and by-hand updates; training end to end."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,15 +58,12 @@ def test_adamw_step_by_hand():
     assert np.allclose(p["w"], expected, atol=1e-6)
 
 
-def test_shard_states_average_by_rows():
-    a = {"params": {"w": np.array([1.0], np.float32)}, "m": {"w": np.zeros(1, np.float32)},
-         "v": {"w": np.zeros(1, np.float32)}, "t": 0}
-    b = {"params": {"w": np.array([4.0], np.float32)}, "m": {"w": np.ones(1, np.float32)},
-         "v": {"w": np.ones(1, np.float32)}, "t": 0}
-    results = [{"rows": 1, "steps": 2, "state": TR.state_to_bytes(a)},
-               {"rows": 2, "steps": 3, "state": TR.state_to_bytes(b)}]
-    avg = TR.average_states(results, a)
-    assert avg["params"]["w"][0] == pytest.approx(3.0) and avg["t"] == 3
+def test_shard_tensors_average_by_rows():
+    rows = [("params/w", 0, 1, 1.0, 1, 2, N.pack({"a": np.array([1.0], np.float32)})),
+            ("params/w", 1, 2, 3.0, 1, 3, N.pack({"a": np.array([4.0], np.float32)}))]
+    mean = TR.average_tensor(pd.DataFrame(rows, columns=["tensor", "shard", "rows", "loss_sum", "correct", "steps", "state"]))
+    assert N.unpack(mean["state"][0])["a"][0] == pytest.approx(3.0)
+    assert (mean["rows"][0], mean["loss_sum"][0], mean["steps"][0]) == (3, 4.0, 3)
 
 
 def test_nearest_centroid_matches_numpy(spark):
