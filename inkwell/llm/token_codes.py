@@ -13,11 +13,11 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Runs that a worker remembers besides the whole tokens, about 250 bytes each.
-REMEMBERED = 1_000_000
+# Runs that a worker learns before it forgets those it has not met again, about 250 bytes each.
+REMEMBERED = 350_000
 
-# Texts whose new runs are merged together.
-TOGETHER = 500
+# Bytes of texts whose new runs are merged together.
+TOGETHER = 2 << 20
 
 # Runs of ASCII and Latin-1 letters, whose parts are found here rather than by the tokenizer.
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -76,6 +76,7 @@ class TokenCodes:
 
         self.runs = dict(whole)
         self.whole = whole
+        self.older: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -110,16 +111,28 @@ class TokenCodes:
         known = self.parts.__getitem__
         self.runs.update((run, b"".join(map(known, parts))) for run, parts in cut.items())
 
+    @staticmethod
+    def _groups(texts: list[bytes]):
+        start = size = 0
+        for k, text in enumerate(texts):
+            size += len(text)
+            if size >= TOGETHER:
+                yield texts[start:k + 1]
+                start, size = k + 1, 0
+        yield texts[start:]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text; special strings inside a text give their own id."""
         out: list[bytes] = []
-        for start in range(0, len(texts), TOGETHER):
+        for group in self._groups(texts):
             if len(self.runs) > REMEMBERED + len(self.whole):
-                self.runs, self.parts = dict(self.whole), {}
-            cut = [self.at_special.split(t) if any(s in t for s in self.special) else [t]
-                   for t in texts[start:start + TOGETHER]]
+                self.older, self.runs, self.parts = self.runs, dict(self.whole), {}
+            cut = [self.at_special.split(t) if any(s in t for s in self.special) else [t] for t in group]
             runs = [[part.lower().split() for part in parts[::2]] for parts in cut]
-            self._learn(list(set(r for text in runs for part in text for r in part).difference(self.runs)))
+            new = set().union(*(part for text in runs for part in text)).difference(self.runs)
+            again = new & self.older.keys()
+            self.runs.update((run, self.older[run]) for run in again)
+            self._learn(list(new - again))
             known = self.runs.__getitem__
             for parts, text in zip(cut, runs):
                 ids = [b"".join(map(known, part)) for part in text]
