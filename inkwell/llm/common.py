@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: Bytes of texts that a worker holds as Python objects at a time.
+PART_BYTES = 8 << 20
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of about ``PART_BYTES`` each."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def add_text_columns(df: DataFrame, text_col: str, make: Callable[[], Callable], schema: str,
                      extra: tuple[str, ...] = (), keep: list[str] | None = None) -> DataFrame:
     """``df`` with columns computed in Python from ``text_col``, one Arrow batch at a time.
@@ -39,7 +50,7 @@ def add_text_columns(df: DataFrame, text_col: str, make: Callable[[], Callable],
 
     def run(batches):
         compute = make()
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             column = batch.column(read.index(text_col))
             binary = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
             texts = [t or b"" for t in column.cast(binary).to_pylist()]

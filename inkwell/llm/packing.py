@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.common import add_text_columns, quoted, table
 from inkwell.llm.cutting_stock import plan_sequences
-from inkwell.llm.token_codes import default_tokenizer, share_tokenizer, worker_codes
+from inkwell.llm.token_codes import default_tokenizer, share_tokenizer
 
 # Lengths are planned in units of so many tokens: 256 kinds of pieces for 2048 tokens.
 UNIT = 8
@@ -36,7 +36,7 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     end = end_id.to_bytes(4, "little")
 
     def make():
-        codes = worker_codes(shared)
+        codes = shared.value.codes
 
         def compute(texts):
             totals, pieces = [], []

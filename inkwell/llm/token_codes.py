@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from inkwell.session import ensure_importable
+
 # Runs that a worker learns before it forgets those it has not met again, about 250 bytes each.
 REMEMBERED = 350_000
 
@@ -45,23 +48,27 @@ def whole_tokens(definition: str) -> dict[bytes, bytes]:
             if e.ids == [i] and not re.search(r"[A-Z\s]", text)}
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The tokenizer's definition and whole tokens, a few MB, for the workers."""
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
-    return spark.sparkContext.broadcast((definition, whole_tokens(definition)))
+class SharedTokenizer:
+    """A tokenizer's definition and whole tokens, a few MB, as broadcast to the workers.
 
+    Each worker's :class:`TokenCodes` hang on the broadcast value. So its tasks share them, and they
+    are freed once the worker turns to tasks that do not use this broadcast.
+    """
 
-def worker_codes(shared: Broadcast) -> TokenCodes:
-    """The shared tokenizer's :class:`TokenCodes`, one for each worker process, kept between tasks."""
-    definition, whole = shared.value
-    if definition not in WORKER_CODES:
-        WORKER_CODES.clear()
-        WORKER_CODES[definition] = TokenCodes(definition, whole)
-    return WORKER_CODES[definition]
+    def __init__(self, definition: str):
+        self.definition = definition
+        self.whole = whole_tokens(definition)
 
+    @cached_property
+    def codes(self) -> TokenCodes:
+        return TokenCodes(self.definition, self.whole)
 
-WORKER_CODES: dict[str, TokenCodes] = {}
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """Broadcast the :class:`SharedTokenizer` of the definition at ``path``."""
+    ensure_importable(spark)
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(SharedTokenizer(file.read()))
 
 
 class TokenCodes:

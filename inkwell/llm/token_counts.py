@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.common import add_text_columns, table
-from inkwell.llm.token_codes import default_tokenizer, share_tokenizer, worker_codes
+from inkwell.llm.token_codes import default_tokenizer, share_tokenizer
 
 
 def count_tokens(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None, limit: int = 2048,
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     shared = share_tokenizer(docs.sparkSession, tokenizer or default_tokenizer())
 
     def make():
-        codes = worker_codes(shared)
+        codes = shared.value.codes
         return lambda texts: ([len(t) for t in texts], [len(ids) // 4 for ids in codes.encode(texts)])
 
     counted = add_text_columns(docs, text_col, make, "n_bytes bigint, n_tokens bigint", keep=keep)
