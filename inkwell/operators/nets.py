@@ -148,6 +148,7 @@ def pool_backward(dout, idx, shape):
 class CnnSpec:
     name = "cnn"
     CHANNELS = (1, 32, 64, 128)
+    STAGES = (1, 2, 3)
 
     def __init__(self, n_classes: int):
         self.n_classes = n_classes
@@ -155,34 +156,34 @@ class CnnSpec:
     def init(self, seed: int) -> dict[str, np.ndarray]:
         rng = np.random.default_rng(seed)
         p: dict[str, np.ndarray] = {}
-        for s in range(3):
-            cin, cout = self.CHANNELS[s], self.CHANNELS[s + 1]
+        for s in self.STAGES:
+            cin, cout = self.CHANNELS[s - 1], self.CHANNELS[s]
             p[f"conv{s}.weight"] = _uniform(rng, (cout, cin, 3, 3), cin * 9)
             p[f"conv{s}.bias"] = _uniform(rng, (cout,), cin * 9)
-            p[f"bn{s}.weight"] = np.ones(cout, np.float32)
-            p[f"bn{s}.bias"] = np.zeros(cout, np.float32)
-            p[f"bn{s}.running_mean"] = np.zeros(cout, np.float32)
-            p[f"bn{s}.running_var"] = np.ones(cout, np.float32)
-        p["head.weight"] = _uniform(rng, (self.n_classes, 128), 128)
-        p["head.bias"] = _uniform(rng, (self.n_classes,), 128)
+            p[f"norm{s}.weight"] = np.ones(cout, np.float32)
+            p[f"norm{s}.bias"] = np.zeros(cout, np.float32)
+            p[f"norm{s}.mean"] = np.zeros(cout, np.float32)
+            p[f"norm{s}.var"] = np.ones(cout, np.float32)
+        p["linear.weight"] = _uniform(rng, (self.n_classes, 128), 128)
+        p["linear.bias"] = _uniform(rng, (self.n_classes,), 128)
         return p
 
     def buffers(self) -> tuple[str, ...]:
         """Running statistics: averaged across shards, never optimised."""
-        return tuple(f"bn{s}.running_{k}" for s in range(3) for k in ("mean", "var"))
+        return tuple(f"norm{s}.{k}" for s in self.STAGES for k in ("mean", "var"))
 
     def forward(self, params, x, train=False, rng=None):
-        h = x.reshape(-1, 1, SIDE, SIDE).astype(params["conv0.weight"].dtype)
+        h = x.reshape(-1, 1, SIDE, SIDE).astype(params["conv1.weight"].dtype)
         caches = []
-        for s in range(3):
+        for s in self.STAGES:
             shape = h.shape
             h, cols = conv_forward(h, params[f"conv{s}.weight"], params[f"conv{s}.bias"])
-            h, bn = bn_forward(h, params[f"bn{s}.weight"], params[f"bn{s}.bias"],
-                               params[f"bn{s}.running_mean"], params[f"bn{s}.running_var"], train)
+            h, bn = bn_forward(h, params[f"norm{s}.weight"], params[f"norm{s}.bias"],
+                               params[f"norm{s}.mean"], params[f"norm{s}.var"], train)
             if train:
                 cnt = h.shape[0] * h.shape[2] * h.shape[3]
                 _, _, mu, v = bn
-                rm, rv = params[f"bn{s}.running_mean"], params[f"bn{s}.running_var"]
+                rm, rv = params[f"norm{s}.mean"], params[f"norm{s}.var"]
                 rm *= 1 - BN_MOMENTUM
                 rm += BN_MOMENTUM * mu.astype(np.float32)
                 rv *= 1 - BN_MOMENTUM
@@ -190,7 +191,7 @@ class CnnSpec:
             relu = h > 0
             h = h * relu
             pool = None
-            if s < 2:
+            if s < 3:
                 pre = h.shape
                 h, pool = pool_forward(h)
                 pool = (pool, pre)
@@ -200,28 +201,33 @@ class CnnSpec:
         if train:
             mask = (rng.random(feat.shape) >= DROPOUT).astype(feat.dtype) / (1 - DROPOUT)
             feat = feat * mask
-        z = feat @ params["head.weight"].T + params["head.bias"]
+        z = feat @ params["linear.weight"].T + params["linear.bias"]
         return z, (caches, h.shape, feat, mask)
 
     def backward(self, params, cache, dz):
         caches, last_shape, feat, mask = cache
-        g = {"head.weight": dz.T @ feat, "head.bias": dz.sum(axis=0)}
-        dfeat = dz @ params["head.weight"]
+        g = {"linear.weight": dz.T @ feat, "linear.bias": dz.sum(axis=0)}
+        dfeat = dz @ params["linear.weight"]
         if mask is not None:
             dfeat = dfeat * mask
         n, c, hh, ww = last_shape
         dh = np.broadcast_to(dfeat[:, :, None, None] / (hh * ww), last_shape).astype(dfeat.dtype)
-        for s in (2, 1, 0):
-            shape, cols, bn, relu, pool = caches[s]
+        for s in reversed(self.STAGES):
+            shape, cols, bn, relu, pool = caches[s - 1]
             if pool is not None:
                 idx, pre = pool
                 dh = pool_backward(dh, idx, pre)
             dh = dh * relu
-            dh, g[f"bn{s}.weight"], g[f"bn{s}.bias"] = bn_backward(dh, bn, params[f"bn{s}.weight"])
+            dh, g[f"norm{s}.weight"], g[f"norm{s}.bias"] = bn_backward(dh, bn, params[f"norm{s}.weight"])
             dh, g[f"conv{s}.weight"], g[f"conv{s}.bias"] = conv_backward(dh, cols, shape, params[f"conv{s}.weight"])
         return g
 
 
+def infer(spec, params, x: np.ndarray, block: int = 256) -> np.ndarray:
+    """Logits (float32) of images, a block at a time to bound memory."""
+    return np.concatenate([spec.forward(params, x[i:i + block])[0] for i in range(0, len(x), block)]).astype(np.float32)
+
+
 SPECS = {"linear": LinearSpec, "cnn": CnnSpec}
 
 

@@ -30,12 +30,13 @@ def _depth(dtype: T.DataType) -> int:
 
 
 def coerce_pixels(df: DataFrame, keys: tuple[str, ...] = (), size: int = SIZE) -> DataFrame:
-    """Add ``pixels`` as array<float>, whatever the input layout."""
+    """Add ``pixels`` as floats, whatever the input layout."""
     if "pixels" in df.columns:
-        return df.withColumn("pixels", F.col("pixels"))
+        depth = _depth(df.schema["pixels"].dataType)
+        return df.withColumn("pixels", F.col("pixels").cast("array<" * depth + "float" + ">" * depth))
     candidates = [c for c in df.columns if c not in keys]
     wide = [c for c in candidates if _WIDE.match(c)]
-    if len(wide) == size and len(wide) == len(candidates):
+    if len(wide) == size:
         ordered = sorted(wide, key=lambda c: (int(_WIDE.match(c).group(1)), c))
     else:
         ordered = candidates

@@ -42,28 +42,28 @@ def candidate_counts(cands: DataFrame) -> DataFrame:
 
 
 def ranked_sample(cands: DataFrame, n: Column | int, seed: Column | int,
-                  bucket_chars: int = 3) -> DataFrame:
+                  bucket_chars: int = 3, by: tuple[str, ...] = ("class_name",)) -> DataFrame:
     """First ``n`` distinct candidates per class in seeded order.
 
-    ``n`` and ``seed`` may be columns of ``cands`` (per-class values) or
-    constants. Returns ``class_name, drawing_id, row_idx, draw_rank``.
+    ``n`` and ``seed`` may be columns of ``cands`` (one value for each group of
+    ``by``) or constants. Returns ``by``, ``drawing_id, row_idx, draw_rank``.
     """
     n_col = n if isinstance(n, Column) else F.lit(n)
     seed_col = seed if isinstance(seed, Column) else F.lit(seed)
     keyed = (cands.withColumn("_n", n_col)
              .withColumn("_k", order_key(seed_col, F.col("class_name"), F.col("row_idx")))
              .withColumn("_b", F.substring("_k", 1, bucket_chars)))
-    counts = (keyed.select("class_name", "_b", "_n", "drawing_id").distinct()
-              .groupBy("class_name", "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n")))
-    before = Window.partitionBy("class_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (keyed.select(*by, "_b", "_n", "drawing_id").distinct()
+              .groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n")))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-               .where(F.col("_off") < F.col("_n")).select("class_name", "_b", "_off"))
-    kept = keyed.join(offsets, ["class_name", "_b"])
-    local = F.dense_rank().over(Window.partitionBy("class_name", "_b").orderBy("_k", "row_idx", "drawing_id"))
+               .where(F.col("_off") < F.col("_n")).select(*by, "_b", "_off"))
+    kept = keyed.join(offsets, [*by, "_b"])
+    local = F.dense_rank().over(Window.partitionBy(*by, "_b").orderBy("_k", "row_idx", "drawing_id"))
     ranked = (kept.withColumn("draw_rank", (F.col("_off") + local).cast("int"))
               .where(F.col("draw_rank") <= F.col("_n")))
-    return (ranked.dropDuplicates(["class_name", "_b", "drawing_id"])
-            .select("class_name", "drawing_id", "row_idx", "draw_rank"))
+    return (ranked.dropDuplicates([*by, "_b", "drawing_id"])
+            .select(*by, "drawing_id", "row_idx", "draw_rank"))
 
 
 def validation_size(used: Column, val_ratio: Column) -> Column:
@@ -120,6 +120,25 @@ def run_split(cands: DataFrame, labels: DataFrame, samples_per_class: int, seed:
     return keys, summary
 
 
+def splits_of_runs(cands: DataFrame, runs: DataFrame) -> DataFrame:
+    """Split keys of many runs at once: ``run_id, drawing_id, label_id, split``.
+
+    ``runs`` are typed options of valid runs. Runs with the same seed draw a
+    class in the same order, so each (class, seed) is ranked once, as far as
+    the largest sample needs, and every run takes its share of that order.
+    """
+    entries = runs.select("run_id", "seed", "samples_per_class", "val_ratio",
+                          F.posexplode("classes").alias("label_id", "class_name"))
+    orders = entries.groupBy("class_name", "seed").agg(F.max("samples_per_class").alias("largest"))
+    sample = ranked_sample(cands.join(orders, "class_name"), F.col("largest"), F.col("seed"), by=("class_name", "seed"))
+    used = F.least(F.col("rows_available"), F.col("samples_per_class"))
+    sizes = (entries.join(candidate_counts(cands), "class_name")
+             .withColumn("n_val", validation_size(used, F.col("val_ratio"))).drop("rows_available", "val_ratio"))
+    return (sample.join(sizes, ["class_name", "seed"]).where(F.col("draw_rank") <= F.col("samples_per_class"))
+            .select("run_id", "drawing_id", F.col("label_id").cast("int"),
+                    F.when(F.col("draw_rank") <= F.col("n_val"), F.lit("validation")).otherwise(F.lit("train")).alias("split")))
+
+
 def hash_rank(df: DataFrame, group_cols: list[str], hash_col: str, tie_col: str,
               bucket_bits: int = 8) -> DataFrame:
     """Exact 1-based rank by (hash, tie) within ``group_cols``, skew-free.
@@ -127,12 +146,16 @@ def hash_rank(df: DataFrame, group_cols: list[str], hash_col: str, tie_col: str,
     The hash's top bits are order-preserving buckets: counts per bucket give
     each bucket's offset, and rows are ranked inside their bucket only.
     """
-    b = F.shiftright(F.col(hash_col), 64 - bucket_bits)
-    keyed = df.withColumn("_hb", b)
+    return bucketed_rank(df, group_cols, F.shiftright(F.col(hash_col), 64 - bucket_bits), [hash_col, tie_col])
+
+
+def bucketed_rank(df: DataFrame, group_cols: list[str], bucket: Column, order_cols: list[str]) -> DataFrame:
+    """Exact 1-based rank by ``order_cols`` within ``group_cols``, for a bucket that never falls in that order."""
+    keyed = df.withColumn("_hb", bucket)
     counts = keyed.groupBy(*group_cols, "_hb").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*group_cols).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    local = F.row_number().over(Window.partitionBy(*group_cols, "_hb").orderBy(hash_col, tie_col))
+    local = F.row_number().over(Window.partitionBy(*group_cols, "_hb").orderBy(*order_cols))
     return (keyed.join(offsets, [*group_cols, "_hb"])
             .withColumn("rank", F.col("_off") + local).drop("_hb", "_off"))
 

@@ -135,7 +135,7 @@ def train_epoch(spark: SparkSession, train_rows: DataFrame, batches: DataFrame,
     return new_state, n, results[0]["loss_sum"] / n, results[0]["correct"] / n
 
 
-def _scorer(spec_name: str, n_classes: int, state_bc, block: int = 256):
+def _scorer(spec_name: str, n_classes: int, state_bc):
     def score(batches):
         spec = N.make_spec(spec_name, n_classes)
         params = state_from_bytes(state_bc.value)["params"]
@@ -143,10 +143,8 @@ def _scorer(spec_name: str, n_classes: int, state_bc, block: int = 256):
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            z = np.concatenate([spec.forward(params, x[i:i + block], train=False)[0]
-                                for i in range(0, len(x), block)])
             out = pdf.drop(columns=["features"]).copy()
-            out["logits"] = list(z.astype(np.float32))
+            out["logits"] = list(N.infer(spec, params, x))
             yield out
     return score
 

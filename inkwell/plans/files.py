@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import class_entries, percent_encode
+from inkwell.functions.text import class_entries, file_name_for_class, has_repeats, percent_encode
 from inkwell.operators import files as FL
 from inkwell.session import ensure_importable, job_dir
 from inkwell.sources import npy
@@ -43,11 +43,12 @@ def source_file_names(spark: SparkSession, root: str, base_url: str = FL.DEFAULT
 
 def run_class_list(spark: SparkSession, root: str, run_id: str | None = None) -> tuple[str, list[str]]:
     """(run_id, class names) of one run; default: the first run by id whose
-    class list repeats no name. Raises on repeated names or file-name
+    class list repeats neither a name nor a file name. Raises on repeated names or file-name
     collisions, which would make two classes share one file."""
-    runs = read_table(spark, root, "training_runs").select("run_id", class_entries(F.col("classes_csv")).alias("c"))
+    runs = (read_table(spark, root, "training_runs").select("run_id", class_entries(F.col("classes_csv")).alias("c"))
+            .withColumn("files", F.transform("c", file_name_for_class)))
     if run_id is None:
-        rows = (runs.where(F.size(F.array_distinct("c")) == F.size("c")).where(F.size("c") > 0)
+        rows = (runs.where((F.size("c") > 0) & ~has_repeats(F.col("c")) & ~has_repeats(F.col("files")))
                 .orderBy("run_id").limit(1).collect())
     else:
         rows = runs.where(F.col("run_id") == run_id).collect()
@@ -57,8 +58,7 @@ def run_class_list(spark: SparkSession, root: str, run_id: str | None = None) ->
     if len(set(classes)) != len(classes):
         raise ValueError(f"run {rid} repeats a class name")
     files: dict[str, str] = {}
-    for c in classes:
-        f = c.replace("/", "_").replace(" ", "_") + ".npy"
+    for c, f in zip(classes, rows[0]["files"]):
         if f in files:
             raise ValueError(f"classes {files[f]!r} and {c!r} share file {f}")
         files[f] = c
@@ -103,11 +103,11 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
     """Whole ingest catalogue for one run's classes.
 
     Rejects repeated names and shared file names, decides per class and
-    shard where the file comes from, and replaces ``out_dir/class_metadata``
-    and ``out_dir/listing`` (the catalogue after store copies are placed in
-    the cache). With ``place_files`` the copies and downloads are carried
-    out on executors, each under a per-attempt temporary name, and a
-    downloaded file that fails validation is an error.
+    shard where the file comes from, and replaces ``out_dir/class_metadata``.
+    With ``place_files`` the copies and downloads are carried out on
+    executors, each under a per-attempt temporary name; a downloaded file
+    that fails validation is an error, and ``out_dir/listing`` lists the
+    copies that then exist.
     """
     out_dir = out_dir or job_dir(spark, "catalog_bitmap_files", root, run_id)
     _, classes = run_class_list(spark, root, run_id)
@@ -120,9 +120,9 @@ def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = N
         placed = todo.mapInPandas(_stage_partition(cache_root, store_root, base_url),
                                   "label_id int, cache_path string")
         placed.write.mode("overwrite").parquet(os.path.join(out_dir, "placed_files"))
-    plan = FL.staging_plan(listing, cache_root, store_root)
-    FL.listing_after_staging(listing, plan, cache_root).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "listing"))
+        plan = FL.staging_plan(listing, cache_root, store_root).join(catalog.select("file_name"), "file_name", "left_semi")
+        FL.listing_after_staging(listing, plan, cache_root).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "listing"))
     result = catalog.select(*CATALOG_COLUMNS)
     result.write.mode("overwrite").parquet(os.path.join(out_dir, "class_metadata"))
     return spark.read.parquet(os.path.join(out_dir, "class_metadata"))

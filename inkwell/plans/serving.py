@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import drawings as D
 from inkwell.operators import models as M
+from inkwell.operators import pixels as P
 from inkwell.operators import requests as Q
 from inkwell.session import job_dir
 from inkwell.sources.tables import read_table
@@ -43,7 +44,8 @@ def predict_drawings(spark: SparkSession, root: str, model_id: int | None = None
     model_id = default_model_id(spark, root) if model_id is None else model_id
     models = M.LinearModels.load(spark, read_table(spark, root, "linear_models"), [model_id])
     names = models.names_frame(spark).where(F.col("model_id") == model_id)
-    rows = (D.valid_drawings(read_table(spark, root, "drawings"))
+    drawings = read_table(spark, root, "drawings").where(F.col("class_name").isin(models.class_names[model_id]))
+    rows = (D.valid_drawings(drawings)
             .join(names.select("class_name", F.col("label_id").alias("true_label_id")), "class_name")
             .dropDuplicates(["drawing_id"]))
     udf = models.logits_udf()
@@ -55,6 +57,25 @@ def predict_drawings(spark: SparkSession, root: str, model_id: int | None = None
                          F.element_at(classes, F.col("pred_id") + 1).alias("predicted_class"), "confidence")
 
 
+def predict_images(spark: SparkSession, images: DataFrame, models: DataFrame, model_id: int | None = None,
+                   key: str = "drawing_id") -> DataFrame:
+    """Predictions of a linear model for a table of images in any column layout (see ``coerce_pixels``).
+
+    All values are divided by 255 if the table's largest exceeds 1.
+    """
+    if model_id is None:
+        model_id = models.agg(F.min("model_id")).first()[0]
+    linear = M.LinearModels.load(spark, models, [model_id])
+    rows = P.coerce_pixels(images, (key,)).select(key, F.col("pixels").cast("array<double>").alias("pixels"))
+    largest = rows.agg(F.max(Q.request_max(F.array("pixels")))).first()[0]
+    scale = 255.0 if largest is not None and largest > 1 else 1.0
+    values = F.transform("pixels", lambda v: v / scale)
+    scored = M.with_predictions(rows.select(key, linear.logits_udf()(F.lit(model_id).cast("long"), values).alias("logits")))
+    classes = F.array(*[F.lit(c) for c in linear.class_names[model_id]])
+    return scored.select(key, F.col("pred_id").alias("predicted_label_id"),
+                         F.element_at(classes, F.col("pred_id") + 1).alias("predicted_class"), "confidence")
+
+
 def class_mapping_json(spark: SparkSession, root: str) -> DataFrame:
     return M.class_mapping_json(read_table(spark, root, "linear_models"))
 
@@ -133,14 +154,14 @@ def encode_score_requests(spark: SparkSession, root: str, group_size: int = 4) -
 
 
 def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame | M.LinearModels,
-                  keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                  keep: tuple[str, ...] = (), with_pixels: bool = False) -> tuple[DataFrame, DataFrame]:
     """(predictions, rejected) for first deliveries of requests.
 
     Accepted requests are scaled per request, exploded into images and
     scored with their model; requests naming no stored model are rejected
     with reason 'unknown_model'. An image holding NaN gets NaN logits, so
     label 0 and NaN probabilities. ``keep`` names request columns carried
-    into the predictions. ``models_df`` may be the stored model table or
+    into the predictions, ``with_pixels`` adds the scaled images. ``models_df`` may be the stored model table or
     models already loaded (a stream loads them once, not per batch).
     """
     models = models_df if isinstance(models_df, M.LinearModels) else M.LinearModels.load(spark, models_df)
@@ -160,7 +181,8 @@ def scored_images(spark: SparkSession, requests: DataFrame, models_df: DataFrame
     names = models.names_frame(spark)
     preds = (scored.join(names, (scored.model_id == names.model_id) & (scored.pred_id == names.label_id), "left")
              .select("request_id", "image_idx", scored.model_id, F.col("pred_id").alias("predicted_label_id"),
-                     F.col("class_name").alias("predicted_class"), "confidence", "probabilities", *keep))
+                     F.col("class_name").alias("predicted_class"), "confidence", "probabilities", *keep,
+                     *(["pixels"] if with_pixels else [])))
     return preds, rejected
 
 

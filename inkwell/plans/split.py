@@ -59,6 +59,11 @@ def run_labels(spark: SparkSession, opts: RunOptions) -> DataFrame:
                                  "label_id int, class_name string")
 
 
+def run_drawings(spark: SparkSession, root: str, opts: RunOptions) -> DataFrame:
+    """Drawings of the run's classes; Parquet skips row groups that hold none."""
+    return read_table(spark, root, "drawings").where(F.col("class_name").isin(opts.classes))
+
+
 def split_for_run(spark: SparkSession, root: str, run_id: str | None = None,
                   clean_drawings: DataFrame | None = None):
     """(options, split keys, split summary) of one run.
@@ -74,7 +79,7 @@ def split_for_run(spark: SparkSession, root: str, run_id: str | None = None,
     if clean_drawings is not None:
         cands = S.run_candidates(clean_drawings, labels, clean=True).checkpoint()
     else:
-        cands = S.run_candidates(read_table(spark, root, "drawings"), labels).checkpoint()
+        cands = S.run_candidates(run_drawings(spark, root, opts), labels).checkpoint()
     keys, summary = S.run_split(cands, labels, opts.samples_per_class, opts.seed, opts.val_ratio)
     return opts, keys, summary
 
@@ -152,7 +157,7 @@ def sample_bound(opts: RunOptions) -> int:
 
 def gather_split_pixels(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     opts, keys, _ = split_for_run(spark, root, run_id)
-    return gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts))
+    return gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts))
 
 
 def epoch_minibatches(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -168,7 +173,7 @@ def nearest_centroid_classifier(spark: SparkSession, root: str, run_id: str | No
     selected = keys.select("drawing_id", "label_id", "split")
     if sample_bound(opts) <= MAX_BROADCAST_KEYS:
         selected = F.broadcast(selected)
-    rows = (D.valid_drawings(read_table(spark, root, "drawings")).select("drawing_id", "pixels")
+    rows = (D.valid_drawings(run_drawings(spark, root, opts)).select("drawing_id", "pixels")
             .join(selected, "drawing_id")
             .dropDuplicates(["drawing_id"])
             .withColumn("x", F.transform("pixels", lambda p: p.cast("double") / 255.0))
@@ -191,7 +196,7 @@ def split_leakage(spark: SparkSession, root: str, run_id: str | None = None) ->
     up the equality join.
     """
     opts, keys, _ = split_for_run(spark, root, run_id)
-    rows = (gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts))
+    rows = (gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts))
             .select("drawing_id", "label_id", "split", "pixels", F.xxhash64("pixels").alias("h"))
             .checkpoint())
     train = (rows.where(F.col("split") == "train")

@@ -22,13 +22,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.operators import drawings as D
 from inkwell.operators import nets as N
 from inkwell.operators import sampling as S
 from inkwell.operators import training as TR
-from inkwell.plans.split import gather_pixels, resolve_run, sample_bound, split_for_run
+from inkwell.plans.split import gather_pixels, resolve_run, run_drawings, sample_bound, split_for_run
 from inkwell.session import job_dir
-from inkwell.sources.tables import read_table
 
 # Parts of the train split that are trained side by side.
 SHARDS = 4
@@ -48,7 +46,7 @@ def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str) -
     path = os.path.join(out_dir, "data")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
         opts, keys, _ = split_for_run(spark, root, run_id)
-        gather_pixels(read_table(spark, root, "drawings"), keys, sample_bound(opts)).drop("pixels") \
+        gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts)).drop("pixels") \
             .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -162,15 +160,3 @@ def resume_training(spark: SparkSession, root: str, out_dir: str, spec_name: str
 def checkpoint_model(spark: SparkSession, out_dir: str) -> DataFrame:
     """The best weights a training job saved (tensor rows)."""
     return spark.read.parquet(os.path.join(out_dir, "checkpoint"))
-
-
-def cnn_logits(spark: SparkSession, drawings: DataFrame, weights: DataFrame, block: int = 256) -> DataFrame:
-    """Inference-mode logits of the convolutional network for every valid
-    drawing, given stored weights (``tensor, shape, values`` rows)."""
-    rows = weights.select("tensor", "shape", "values").collect()
-    params = TR.params_from_rows(rows)
-    n_classes = params["head.bias"].shape[0]
-    feats = (D.distinct_valid_drawings(drawings)
-             .select("drawing_id", D.normalize(F.col("pixels")).alias("features")))
-    return TR.score_rows(spark, feats, "cnn", n_classes, {"params": params, "m": {}, "v": {}, "t": 0},
-                         keep=("drawing_id",))

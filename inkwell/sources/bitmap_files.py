@@ -1,12 +1,12 @@
 """Per-class ``.npy`` bitmap files as a Spark data source.
 
 ``spark.read.format("bitmap_npy")`` scans class files as
-``class_name, row_idx, pixels`` rows. Planning reads only each file's
-header (its row count) and cuts every file into row ranges, one input
-partition each; executors then read just their rows from disk, honouring
+``class_name, row_idx, pixels`` rows. Executors first check each file's
+header, then every file is cut into row ranges, one input partition each; executors then read just their rows from disk, honouring
 the header's dtype and memory order, and hand them to Spark as Arrow
 batches. No file is ever loaded whole, and a large class spreads over as
-many tasks as it has ranges.
+many tasks as it has ranges. Writing goes the same way: many tasks fill the
+ranges of one file.
 
 Real files are also validated by an executor-side operator, so a listing
 of any size is checked in parallel.
@@ -20,9 +20,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from inkwell.functions.text import file_name_for_class
+from inkwell.operators.drawings import shape_reason
+from inkwell.operators.sampling import bucketed_rank, candidate_counts
 from inkwell.session import ensure_importable
 from inkwell.sources import npy
 
@@ -44,10 +48,9 @@ class BitmapFileReader(DataSourceReader):
 
     def partitions(self):
         parts = []
-        for class_name, path in self.files:
-            _, _, shape, _ = npy.read_header(path)
-            for start in range(0, shape[0], self.rows_per_partition):
-                parts.append(RowRange(class_name, path, start, min(shape[0], start + self.rows_per_partition)))
+        for class_name, path, rows in self.files:
+            for start in range(0, rows, self.rows_per_partition):
+                parts.append(RowRange(class_name, path, start, min(rows, start + self.rows_per_partition)))
         return parts
 
     def read(self, partition: RowRange):
@@ -79,13 +82,18 @@ def read_bitmap_files(spark: SparkSession, files: dict[str, str] | list[tuple[st
     """Scan class files (class name -> path) as drawing rows.
 
     Class names come from the mapping, never from file names, since the
-    file naming is lossy ('a b' and 'a_b' share a file name).
+    file naming is lossy ('a b' and 'a_b' share a file name). A file that is
+    missing, cut off or not of shape (N, 784) is an error that names it.
     """
     ensure_importable(spark)
     spark.dataSource.register(BitmapFileSource)
     pairs = list(files.items()) if isinstance(files, dict) else list(files)
+    checked = validate_files(spark.createDataFrame(pairs, "class_name string, path string")).collect()
+    bad = [f"{r['path']}: {r['reason']}" for r in checked if not r["valid"]]
+    if bad:
+        raise ValueError("unusable bitmap files: " + "; ".join(sorted(bad)))
     return (spark.read.format("bitmap_npy")
-            .option("files", json.dumps(pairs))
+            .option("files", json.dumps([(r["class_name"], r["path"], r["rows"]) for r in checked]))
             .option("rows_per_partition", rows_per_partition)
             .load())
 
@@ -111,3 +119,40 @@ def validate_files(paths: DataFrame, path_col: str = "path", width: int = npy.IM
             out["reason"] = [v[2] for v in verdicts]
             yield out
     return paths.mapInPandas(check, schema)
+
+
+# Stored positions ranked together when a class is written; larger classes have more such buckets.
+BUCKET_POSITIONS = 4096
+
+
+def write_class_files(drawings: DataFrame, folder: str, dtype: str = "|u1", column_major: bool = False) -> dict[str, str]:
+    """Write each class's images, in stored order, to one ``.npy`` file and return their paths by class.
+
+    ``folder`` must be visible to all executors. Each class has a folder of its own, as file names
+    of different classes may be equal. Drawings without a proper image and copies are left out.
+    """
+    spark = drawings.sparkSession
+    ensure_importable(spark)
+    usable = drawings.where(shape_reason(F.col("pixels")).isNull())
+    path = F.concat_ws("/", F.lit(folder.rstrip("/")), F.md5("class_name"), file_name_for_class(F.col("class_name")))
+    files = candidate_counts(usable).withColumn("path", path)
+
+    def create(batches):
+        for pdf in batches:
+            for name, rows in zip(pdf["path"], pdf["rows_available"]):
+                npy.create_file(name, rows, dtype, column_major)
+            yield pdf[["class_name", "path"]]
+    made = files.mapInPandas(create, "class_name string, path string").checkpoint()
+
+    ranked = bucketed_rank(usable.dropDuplicates(["drawing_id"]), ["class_name"],
+                           F.floor(F.col("row_idx") / BUCKET_POSITIONS), ["row_idx", "drawing_id"])
+
+    def fill(batches):
+        for pdf in batches:
+            pdf = pdf.sort_values(["path", "rank"])
+            run = (pdf["path"] != pdf["path"].shift()) | (pdf["rank"] != pdf["rank"].shift() + 1)
+            for _, block in pdf.groupby(run.cumsum()):
+                npy.write_rows(block["path"].iloc[0], int(block["rank"].iloc[0]) - 1, np.stack(block["pixels"].to_numpy()))
+            yield pd.DataFrame({"rows": [len(pdf)]})
+    ranked.join(made, "class_name").select("path", "rank", "pixels").mapInPandas(fill, "rows long").agg(F.sum("rows")).collect()
+    return {r["class_name"]: r["path"] for r in made.collect()}

@@ -12,10 +12,8 @@ Two layers:
 
 from __future__ import annotations
 
-import ast
 import os
 import shutil
-import struct
 import urllib.request
 
 import numpy as np
@@ -69,27 +67,18 @@ def header_verdict(header: Column, size_bytes: Column, width: int = IMAGE_WIDTH)
 
 # ---------------------------------------------------------------- real files
 
-def read_header(path: str) -> tuple[str, bool, tuple, int]:
-    """(descr, fortran_order, shape, data offset) of a ``.npy`` file.
+def read_header(path: str) -> tuple[np.dtype, bool, tuple, int]:
+    """(dtype, fortran_order, shape, data offset) of a ``.npy`` file.
 
     Object dtypes are refused: loading them would unpickle arbitrary data.
     """
     with open(path, "rb") as fh:
-        magic = fh.read(6)
-        if magic != b"\x93NUMPY":
-            raise ValueError("not a .npy file")
-        major = fh.read(2)[0]
-        if major == 1:
-            (hlen,) = struct.unpack("<H", fh.read(2))
-            offset = 10 + hlen
-        else:
-            (hlen,) = struct.unpack("<I", fh.read(4))
-            offset = 12 + hlen
-        meta = ast.literal_eval(fh.read(hlen).decode("latin1"))
-    descr = meta["descr"]
-    if not isinstance(descr, str) or np.dtype(descr).hasobject:
-        raise ValueError("unsupported dtype")
-    return descr, bool(meta["fortran_order"]), tuple(meta["shape"]), offset
+        version = np.lib.format.read_magic(fh)
+        read = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+        shape, fortran, dtype = read(fh)
+        if dtype.hasobject:
+            raise ValueError("unsupported dtype")
+        return dtype, fortran, shape, fh.tell()
 
 
 def file_verdict(path: str, width: int = IMAGE_WIDTH) -> tuple[bool, int | None, str | None]:
@@ -100,10 +89,10 @@ def file_verdict(path: str, width: int = IMAGE_WIDTH) -> tuple[bool, int | None,
         size = os.path.getsize(path)
         if size == 0:
             return False, None, "empty file"
-        descr, _, shape, offset = read_header(path)
+        dtype, _, shape, offset = read_header(path)
         if len(shape) != 2 or shape[1] != width:
             return False, None, "shape is not (N, %d)" % width
-        if size < offset + shape[0] * width * np.dtype(descr).itemsize:
+        if size < offset + shape[0] * width * dtype.itemsize:
             return False, None, "truncated file"
         return True, int(shape[0]), None
     except Exception as exc:
@@ -141,10 +130,30 @@ def read_rows(path: str, start: int, stop: int) -> np.ndarray:
     Honours the header's dtype and memory order; only the rows asked for are
     read from disk.
     """
-    descr, fortran, shape, offset = read_header(path)
-    mm = np.memmap(path, dtype=np.dtype(descr), mode="r", offset=offset, shape=shape,
+    dtype, fortran, shape, offset = read_header(path)
+    mm = np.memmap(path, dtype=dtype, mode="r", offset=offset, shape=shape,
                    order="F" if fortran else "C")
     block = np.asarray(mm[start:stop])
     if block.dtype.kind == "f":
         block = np.rint(block)
     return block.astype(np.int16)
+
+
+def create_file(path: str, rows: int, dtype: str, column_major: bool, width: int = IMAGE_WIDTH) -> None:
+    """A file of ``rows`` empty images, to be filled by :func:`write_rows`."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    np.lib.format.open_memmap(path, "w+", np.dtype(dtype), (rows, width), column_major).flush()
+
+
+def write_rows(path: str, start: int, block: np.ndarray) -> None:
+    """Put images at row ``start`` of a file; other rows' bytes are not touched, so tasks can share a file."""
+    dtype, fortran, shape, offset = read_header(path)
+    block = block.astype(dtype)
+    with open(path, "r+b") as fh:
+        if not fortran:
+            fh.seek(offset + start * shape[1] * dtype.itemsize)
+            fh.write(block.tobytes())
+            return
+        for column in range(shape[1]):
+            fh.seek(offset + (column * shape[0] + start) * dtype.itemsize)
+            fh.write(block[:, column].tobytes())

@@ -81,6 +81,16 @@ LINEAR_MODELS = T.StructType([
     T.StructField("values", T.ArrayType(T.FloatType())),
 ])
 
+NETWORK_CHECKPOINTS = T.StructType([
+    T.StructField("checkpoint_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("class_names", T.ArrayType(T.StringType())),
+    T.StructField("tensor", T.StringType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "drawings": DRAWINGS,
     "bitmap_listing": BITMAP_LISTING,
@@ -89,6 +99,7 @@ SCHEMAS = {
     "val_logits": VAL_LOGITS,
     "score_requests": SCORE_REQUESTS,
     "linear_models": LINEAR_MODELS,
+    "network_checkpoints": NETWORK_CHECKPOINTS,
 }
 
 

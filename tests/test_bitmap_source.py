@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from inkwell.sources.bitmap_files import read_bitmap_files, validate_files
+from inkwell.sources.bitmap_files import read_bitmap_files, validate_files, write_class_files
 from tests.conftest import data_root
 
 
@@ -41,3 +42,23 @@ def test_validate_real_files_in_parallel(spark, scratch):
     df = spark.createDataFrame([(good,), (bad,), (os.path.join(scratch, "none.npy"),)], "path string")
     got = {os.path.basename(r["path"]): (r["valid"], r["rows"]) for r in validate_files(df).collect()}
     assert got == {"good.npy": (True, 4), "bad.npy": (False, None), "none.npy": (False, None)}
+
+
+@pytest.mark.parametrize("dtype, column_major", [("|u1", False), ("|u1", True), ("<f4", False), ("<f4", True)])
+def test_written_class_files_give_back_the_drawings(spark, scratch, dtype, column_major):
+    drawings = spark.read.parquet(f"{data_root()}/odd/drawings.parquet")
+    files = write_class_files(drawings, scratch, dtype, column_major)
+    got = {(r["class_name"], r["row_idx"]): r["pixels"] for r in read_bitmap_files(spark, files, 50).collect()}
+    stored: dict = {}
+    for r in drawings.collect():
+        if r["pixels"] is not None and len(r["pixels"]) == 784 and all(p is not None and 0 <= p <= 255 for p in r["pixels"]):
+            stored.setdefault(r["class_name"], {})[(r["row_idx"], r["drawing_id"])] = r["pixels"]
+    assert got == {(name, i): images[key] for name, images in stored.items() for i, key in enumerate(sorted(images))}
+
+
+def test_unusable_class_file_is_named(spark, scratch):
+    path = os.path.join(scratch, "cut.npy")
+    np.save(path, np.zeros((4, 784), dtype=np.uint8))
+    os.truncate(path, 1000)
+    with pytest.raises(ValueError, match="cut.npy: truncated file"):
+        read_bitmap_files(spark, {"cut": path})
