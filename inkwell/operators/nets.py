@@ -66,6 +66,9 @@ class LinearSpec:
         z = x @ params["weight"].T + params["bias"]
         return z, (x,)
 
+    def logits(self, params, x):
+        return self.forward(params, x)[0]
+
     def backward(self, params, cache, dz):
         (x,) = cache
         return {"weight": dz.T @ x, "bias": dz.sum(axis=0)}
@@ -204,6 +207,22 @@ class CnnSpec:
         z = feat @ params["linear.weight"].T + params["linear.bias"]
         return z, (caches, h.shape, feat, mask)
 
+    def logits(self, params, x):
+        """The trained network's scores: normalisation is part of the kernels, and channels lie innermost."""
+        h = x.reshape(-1, SIDE, SIDE, 1)
+        for s in self.STAGES:
+            scale = params[f"norm{s}.weight"] / np.sqrt(params[f"norm{s}.var"] + BN_EPS)
+            weight = (params[f"conv{s}.weight"] * scale[:, None, None, None]).transpose(2, 3, 1, 0).reshape(-1, len(scale))
+            bias = (params[f"conv{s}.bias"] - params[f"norm{s}.mean"]) * scale + params[f"norm{s}.bias"]
+            n, side = h.shape[:2]
+            padded = np.pad(h, ((0, 0), (1, 1), (1, 1), (0, 0)))
+            near = np.concatenate([padded[:, i:i + side, j:j + side] for i in range(3) for j in range(3)], axis=3)
+            h = (near.reshape(n * side * side, -1) @ weight.astype(np.float32)).reshape(n, side, side, -1)
+            if s < 3:
+                h = np.maximum(np.maximum(h[:, ::2, ::2], h[:, 1::2, ::2]), np.maximum(h[:, ::2, 1::2], h[:, 1::2, 1::2]))
+            h = np.maximum(h + bias.astype(np.float32), 0)
+        return h.mean(axis=(1, 2)) @ params["linear.weight"].T + params["linear.bias"]
+
     def backward(self, params, cache, dz):
         caches, last_shape, feat, mask = cache
         g = {"linear.weight": dz.T @ feat, "linear.bias": dz.sum(axis=0)}
@@ -223,9 +242,9 @@ class CnnSpec:
         return g
 
 
-def infer(spec, params, x: np.ndarray, block: int = 256) -> np.ndarray:
+def infer(spec, params, x: np.ndarray, block: int = 64) -> np.ndarray:
     """Logits (float32) of images, a block at a time to bound memory."""
-    return np.concatenate([spec.forward(params, x[i:i + block])[0] for i in range(0, len(x), block)]).astype(np.float32)
+    return np.concatenate([spec.logits(params, x[i:i + block]) for i in range(0, len(x), block)]).astype(np.float32)
 
 
 SPECS = {"linear": LinearSpec, "cnn": CnnSpec}

@@ -24,7 +24,9 @@ from inkwell.sources.tables import read_table
 def cnn_logits(spark: SparkSession, root: str, checkpoint_id: int | None = None) -> DataFrame:
     """Logits of one stored network, by default that with the smallest id, for every valid drawing."""
     _, params = NW.load_network(read_table(spark, root, "network_checkpoints"), checkpoint_id)
-    rows = D.distinct_valid_drawings(read_table(spark, root, "drawings"))
+    # Scoring costs far more than the bitmaps' bytes suggest, so partitions must not be merged by size.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = D.distinct_valid_drawings(read_table(spark, root, "drawings").repartition(parts, "drawing_id"))
     return NW.score_images(spark, rows.select("drawing_id", D.normalize(F.col("pixels")).alias("features")), params, ["drawing_id"])
 
 
