@@ -7,8 +7,6 @@ pieces of like length, so no piece passes through the driver.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +20,15 @@ UNIT = 8
 # Pieces that are ranked in one task.
 RANKED_TOGETHER = 20_000
 
-PIECE = "start:bigint,length:bigint,ids_crc32:bigint"
+PIECE = "start:bigint,length:bigint,ids:binary"
 
 
 def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
-                  length: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+                  length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pieces of every document's token ids, each document ended by ``end_id``.
 
-    Gives ``id_col``, ``doc_tokens``, ``start``, ``length``, the ``ids_crc32`` of the ids as little-endian
-    32-bit numbers and, ``with_ids``, these bytes as ``ids``.
+    Gives ``id_col``, ``doc_tokens``, ``start``, ``length`` and ``ids``, the token ids as little-endian
+    32-bit numbers.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer or default_tokenizer())
     end = end_id.to_bytes(4, "little")
@@ -44,13 +42,11 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 ids += end
                 cuts = [ids[at:at + 4 * length] for at in range(0, len(ids), 4 * length)]
                 totals.append(len(ids) // 4)
-                pieces.append([{"start": k * length, "length": len(c) // 4, "ids_crc32": zlib.crc32(c)}
-                               | ({"ids": c} if with_ids else {}) for k, c in enumerate(cuts)])
+                pieces.append([{"start": k * length, "length": len(c) // 4, "ids": c} for k, c in enumerate(cuts)])
             return totals, pieces
         return compute
 
-    piece = PIECE + ",ids:binary" * with_ids
-    cut = add_text_columns(docs, text_col, make, f"doc_tokens bigint, pieces array<struct<{piece}>>", keep=[id_col])
+    cut = add_text_columns(docs, text_col, make, f"doc_tokens bigint, pieces array<struct<{PIECE}>>", keep=[id_col])
     return cut.select(quoted(id_col), "doc_tokens", F.inline("pieces"))
 
 
@@ -90,18 +86,22 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", length: int = 2048) -
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
-                   length: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
-    """One row for each piece of a document: its tokens, and its place in a sequence.
+                   length: int = 2048, end_id: int = 1) -> DataFrame:
+    """One row for each piece of a document: its token ids, and its place in a sequence.
 
     See :func:`cut_documents` and :func:`pack_pieces` for the columns. Null and empty texts consist of
     the end token. Rows with equal ids are packed one by one. An empty table gives an empty result,
     and further columns are ignored.
     """
-    pieces = cut_documents(docs, id_col, text_col, tokenizer, length, end_id, with_ids).checkpoint()
-    return pack_pieces(pieces, id_col, length)
+    pieces = cut_documents(docs, id_col, text_col, tokenizer, length, end_id)
+    pieces = pieces.withColumn("piece_key", F.monotonically_increasing_id()).checkpoint()
+    # Places are found without the ids, which are shuffled once, to meet them.
+    narrow = pieces.select("piece_key", quoted(id_col), "start", "length").checkpoint()
+    places = pack_pieces(narrow, id_col, length).select("piece_key", "sequence_id", "offset")
+    return pieces.join(places, "piece_key").drop("piece_key")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's token ids."""
     packed = pack_documents(table(spark, root, "documents"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
