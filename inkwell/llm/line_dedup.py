@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.common import quoted, small_or_shuffled, table
 
-# Lines of fewer words are headings, list marks or markup, and stay.
-MIN_WORDS = 5
-
 # From this length on, one edited word leaves at least nine tenths of a line.
 MIN_WORDS_NEAR = 10
 
@@ -106,23 +103,23 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = MIN_WORDS, min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
+                        min_words_near: int = MIN_WORDS_NEAR) -> DataFrame:
     """Keep each line's earliest occurrence over all documents and drop its later ones.
 
     Lines are equal if their words are, and near if one word differs, which counts from
-    ``min_words_near`` words on. Earlier means a smaller id, then a smaller line number. Lines of fewer
-    than ``min_words`` words stay. Replaces the text by its remaining lines and adds ``n_removed_lines``.
+    ``min_words_near`` words on. Earlier means a smaller id, then a smaller line number. Blank lines
+    stay. Replaces the text by its remaining lines and adds ``n_removed_lines``.
     Null texts stay null, empty ones empty; rows with equal ids count as one document; rows without an
     id are left alone; an empty table gives an empty result. An input column ``n_removed_lines`` is replaced.
     """
     source = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text")).where("id is not null")
     words = F.col("words")
     lines = source.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("id", "line", words_of(F.col("content")).alias("words")).where(F.size("words") >= min_words)
-    lines = lines.select("id", "line", F.size(words).alias("n"), F.xxhash64(words).alias("key"), half_keys(words).alias("halves"))
-    # The hash of the halves' hashes guards against lines that share the first hash by chance.
-    lines = lines.select(F.struct("id", "line").alias("place"), "key", F.xxhash64("halves").alias("check"),
-                         F.when(F.col("n") >= min_words_near, F.col("halves")).alias("halves")).checkpoint()
+    lines = lines.select("id", "line", words_of(F.col("content")).alias("words")).where(words != F.array(F.lit("")))
+    # A hash with another seed guards against lines that share the first hash by chance.
+    lines = lines.select(F.struct("id", "line").alias("place"), F.xxhash64(words).alias("key"),
+                         F.xxhash64(F.lit("check"), words).alias("check"),
+                         F.when(F.size(words) >= min_words_near, half_keys(words)).alias("halves")).checkpoint()
     distinct = lines.groupBy("key", "check").agg(
         F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
     near = near_lines(source, distinct.where("halves is not null").select("first", "halves"))
