@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -69,9 +69,11 @@ def add_text_columns(df: DataFrame, text_col: str, make: Callable[[], Callable],
 BROADCAST_BYTES = 32 << 20
 
 
-def small_or_shuffled(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df``, marked for a broadcast join if its counted rows fit ``BROADCAST_BYTES``.
+def small_or_shuffled(df: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """``df``, marked for a broadcast join if its rows fit ``BROADCAST_BYTES``.
 
-    A larger table is left to a shuffled join. Pass a checkpointed table, as it is counted here.
+    ``row_bytes`` is a row's size, an expression where rows hold arrays. A larger table is left to a
+    shuffled join. Pass a checkpointed table, as it is measured here.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0]
+    return F.broadcast(df) if (size or 0) <= BROADCAST_BYTES else df
