@@ -13,7 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.common import add_text_columns, quoted, small_or_shuffled, table
@@ -177,12 +177,49 @@ def runs_by_counting(stretches: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("runs"))
 
 
+def packed_texts(docs: DataFrame, columns: dict[str, Column], text_col: str) -> DataFrame:
+    """``columns`` of all rows, and their texts as they are shuffled: ``packed``, with ``size`` in bytes (null: -1).
+
+    ``text_a`` and ``text_b`` are two 64-bit hashes that name the text.
+    """
+    text = F.col(quoted(text_col))
+    named = docs.select(*(c.alias(name) for name, c in columns.items()), text.alias("text"), F.coalesce(F.octet_length(text), F.lit(-1)).alias("size"),
+                        *(F.xxhash64(*salt, F.coalesce(text, F.lit(""))).alias(name) for name, salt in (("text_a", []), ("text_b", [F.lit(1)]))))
+
+    def make():
+        return lambda texts: [[pa.compress(t, "zstd", asbytes=True) for t in texts]]
+
+    return add_text_columns(named, "text", make, "packed binary", keep=[*columns, "size", "text_a", "text_b"])
+
+
+def unpacked(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, "zstd", asbytes=True) if size > 0 else b""
+
+
+def wanted_pieces(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``key, whole, anchor, piece`` of each stretch listed in ``wanted``, read from its text."""
+    def make():
+        def compute(packed, sizes, starts, behinds):
+            cut = []
+            for text, begins, ends in zip(map(unpacked, packed, sizes), starts, behinds):
+                cut.append([text[a:b + length - 1] for a, b in zip(begins, ends)])
+            return [cut]
+        return compute
+
+    rows = texts.join(wanted, ["text_a", "text_b", "id"]).select(
+        "packed", "size", "wanted", F.col("wanted.start").alias("starts"), F.col("wanted.behind").alias("behinds"))
+    cut = add_text_columns(rows, "packed", make, "pieces array<binary>", ("size", "starts", "behinds"), keep=["wanted"])
+    each = F.inline(F.arrays_zip("wanted", F.col("pieces").alias("piece")))
+    return cut.select(each).select("wanted.key", "wanted.whole", (F.col("wanted.anchor") - F.col("wanted.start")).alias("anchor"), "piece")
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
-    """``text_a, text_b, begins, ends``: for each text, the ranges of bytes that lie in repeated strings.
+    """``text_a, text_b, spans``: for each text, the ranges of bytes that lie in repeated strings.
 
-    A text is named by two 64-bit hashes, as copies of a text have the same ranges. Ranges may overlap.
+    Texts are named as in :func:`packed_texts`; copies of a text have the same ranges. Ranges may overlap.
     """
-    docs = docs.select(F.xxhash64(quoted(id_col)).alias("id"), *named_text(text_col))
+    docs = docs.where(F.octet_length(quoted(text_col)) >= length)
+    text, row_id = F.col(quoted(text_col)), F.xxhash64(quoted(id_col))
 
     def make():
         anchors = Anchors(length)
@@ -192,7 +229,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             return [len(t) for t in texts], *([f[k] for f in found] for k in range(4))
         return compute
 
-    marked = add_text_columns(docs.where(F.octet_length("text") >= length), "text", make,
+    named = docs.select(row_id.alias("id"), text.alias("text"), F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b"))
+    marked = add_text_columns(named, "text", make,
                               "size int, starts array<int>, anchors array<int>, keys array<bigint>, wholes array<bigint>",
                               keep=["id", "text_a", "text_b"])
     texts = marked.groupBy("text_a", "text_b").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.first(
@@ -203,40 +241,29 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("own.keys").alias("key"), F.col("own.wholes").alias("whole"))))
 
     keys = cells.groupBy("key").agg(F.sum("copies").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-    cells = cells.join(small_or_shuffled(keys.where("n > 1").select("key", "differ").checkpoint(), 16), "key")
+    cells = cells.join(small_or_shuffled(keys.where("n > 1").select("key", "differ").checkpoint(), 16), "key").checkpoint()
 
     # Each different stretch of a repeated anchor is read from one text.
     differing = cells.where("differ").groupBy("key", "whole").agg(F.sum("copies").alias("n"), F.min(
         F.struct("text_a", "text_b", "id", "start", "behind", "anchor")).alias("at")).checkpoint()
     wanted = differing.select("key", "whole", "at.*").groupBy("text_a", "text_b", "id").agg(
-        F.collect_list(F.struct("key", "whole", "start", "behind", "anchor")).alias("wanted")).checkpoint()
-    wanted = small_or_shuffled(wanted, 48 + 48 * F.size("wanted"))
-    pieces = docs.join(wanted, ["text_a", "text_b", "id"]).select("text", F.explode("wanted").alias("w")).select(
-        "w.key", "w.whole", (F.col("w.anchor") - F.col("w.start")).alias("anchor"),
-        F.expr(f"substring(cast(text as binary), w.start + 1, w.behind - w.start + {length - 1})").alias("piece"))
+        F.collect_list(F.struct("key", "whole", "start", "behind", "anchor")).alias("wanted"))
+    pieces = wanted_pieces(packed_texts(docs, {"id": row_id}, text_col), wanted, length)
     crowded = differing.groupBy("key").count().where(F.col("count") > MOST_STRETCHES).select("key").checkpoint()
     if crowded.isEmpty():
         found = runs_by_sorting(pieces, length)
     else:
-        crowded = small_or_shuffled(crowded, 8)
         found = runs_by_sorting(pieces.join(crowded, "key", "left_anti"), length).union(
             runs_by_counting(pieces.join(crowded, "key", "left_semi"), length))
 
-    known = differing.select("key", "whole", "n").join(found, ["key", "whole"], "left").where(
-        "n > 1 or runs is not null").checkpoint()
-    known = small_or_shuffled(known, 40 + 24 * F.greatest(F.size("runs"), F.lit(0)))
+    known = differing.select("key", "whole", "n").join(found, ["key", "whole"], "left").where("n > 1 or runs is not null")
     all_windows = F.array(F.struct(F.lit(0).alias("first"), (F.col("behind") - F.col("start") - 1).alias("last")))
-    repeated = cells.join(known, ["key", "whole"], "left").where("not differ or n is not null").select(
-        "text_a", "text_b", "start", F.when(F.col("differ") & (F.col("n") == 1), F.col("runs")).otherwise(all_windows).alias("runs"))
-    spans = repeated.select("text_a", "text_b", "start", F.inline("runs")).select(
-        "text_a", "text_b", (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
-    return spans.groupBy("text_a", "text_b").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-
-
-def named_text(text_col: str) -> list:
-    """``text``, never null, and the two hashes that name it."""
-    text = F.coalesce(F.col(quoted(text_col)), F.lit(""))
-    return [text.alias("text"), F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")]
+    partly = cells.where("differ").join(known, ["key", "whole"]).withColumn("runs", F.when(F.col("n") == 1, F.col("runs")).otherwise(all_windows))
+    columns = ["text_a", "text_b", "start", "runs"]
+    repeated = partly.select(columns).union(cells.where("not differ").withColumn("runs", all_windows).select(columns))
+    span = F.struct((F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end"))
+    return repeated.select("text_a", "text_b", "start", F.inline("runs")).groupBy("text_a", "text_b").agg(
+        F.collect_list(span).alias("spans"))
 
 
 def without(text: bytes, begins: list[int], ends: list[int]) -> tuple[int, bytes]:
@@ -254,29 +281,32 @@ def without(text: bytes, begins: list[int], ends: list[int]) -> tuple[int, bytes
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes``, the text without repeated strings.
 
-    A byte goes if it lies in a string of ``length`` UTF-8 bytes that also starts anywhere else, in the same
-    text or another. All copies go, the first too. A cut may fall inside a character, so what is left
-    is returned as bytes. Null texts count as empty and texts below ``length`` bytes stay whole; repeated
-    rows are copies like any other. An empty table gives an empty result. Computed columns replace
-    input columns of the same name; all others are kept.
+    A byte goes if it lies in a string of ``length`` UTF-8 bytes (16 at least) that also starts anywhere else,
+    in the same text or another. All copies go, the first too. A cut may fall inside a character, so what
+    is left is returned as bytes. Null texts count as empty and texts below ``length`` bytes stay whole;
+    repeated rows are copies like any other. An empty table gives an empty result. Computed columns
+    replace input columns of the same name; all others are kept.
     """
-    added = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary"
-    names = [c for c in docs.columns if c.lower() not in ("n_bytes", "n_removed", "n_spans", "kept_bytes")]
-    spans = repeated_spans(docs, id_col, text_col, length).checkpoint()
-    spans = small_or_shuffled(spans, 48 + 8 * F.size("begins"))
-    inner = [f"input_{k}" for k in range(len(names))]
-    rows = docs.select(*(F.col(quoted(c)).alias(i) for c, i in zip(names, inner)), *named_text(text_col))
-    rows = rows.join(spans, ["text_a", "text_b"], "left")
+    if length < 2 * BLOCK:
+        raise ValueError(f"length must be {2 * BLOCK} at least, not {length}")
+    added = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
+    names = [c for c in docs.columns if c.lower() not in added]
+    others = [c for c in names if c != text_col]
+    inner = {f"input_{k}": F.col(quoted(c)) for k, c in enumerate(others)}
+    rows = packed_texts(docs, inner, text_col).join(repeated_spans(docs, id_col, text_col, length), ["text_a", "text_b"], "left")
+    rows = rows.select(*inner, "packed", "size", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends"))
 
     def make():
-        def compute(texts, begins, ends):
+        def compute(packed, sizes, begins, ends):
+            texts = [unpacked(t, size) for t, size in zip(packed, sizes)]
             cut = [without(t, b or [], e or []) for t, b, e in zip(texts, begins, ends)]
-            return ([len(t) for t in texts], [len(t) - len(kept) for t, (_, kept) in zip(texts, cut)],
-                    [n for n, _ in cut], [kept for _, kept in cut])
+            return ([t.decode() if size >= 0 else None for t, size in zip(texts, sizes)], [len(t) for t in texts],
+                    [len(t) - len(kept) for t, (_, kept) in zip(texts, cut)], [n for n, _ in cut], [kept for _, kept in cut])
         return compute
 
-    return add_text_columns(rows, "text", make, added, ("begins", "ends"), keep=inner).toDF(
-        *names, "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    done = add_text_columns(rows, "packed", make, "text string, n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary",
+                            ("size", "begins", "ends"), keep=list(inner))
+    return done.toDF(*others, text_col, *added).select(*map(quoted, [*names, *added]))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
