@@ -256,7 +256,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found = runs_by_sorting(pieces.join(crowded, "key", "left_anti"), length).union(
             runs_by_counting(pieces.join(crowded, "key", "left_semi"), length))
 
-    known = differing.select("key", "whole", "n").join(found, ["key", "whole"], "left").where("n > 1 or runs is not null")
+    # Stored, so that a stretch of very many texts can be split between tasks in the join below.
+    known = differing.select("key", "whole", "n").join(found, ["key", "whole"], "left").where("n > 1 or runs is not null").checkpoint()
     all_windows = F.array(F.struct(F.lit(0).alias("first"), (F.col("behind") - F.col("start") - 1).alias("last")))
     partly = cells.where("differ").join(known, ["key", "whole"]).withColumn("runs", F.when(F.col("n") == 1, F.col("runs")).otherwise(all_windows))
     columns = ["text_a", "text_b", "start", "runs"]
