@@ -14,8 +14,8 @@ from inkwell.llm.common import quoted, table
 # Kind, pattern, the group that is measured, and its least length.
 KNOWN = [
     ("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 
 # Strings that may be keys: long runs of key characters.
@@ -25,8 +25,9 @@ WINDOW = 20
 # Least entropy in bits per character of some window, by the characters that a candidate uses.
 CLASSES = [("random_hex", r"^[0-9a-fA-F]+$", 3.0), ("random_text", r"^[A-Za-z0-9+/_=-]+$", 3.7)]
 
-# Long strings that are no keys: words, numbers, rulers and paths made of words.
-ALLOWED = [r"^[A-Za-z_/=-]+$", r"^[0-9+/_=-]+$", r"^[A-Za-z]+([/_-]+[A-Za-z]+)*[/_-]?[0-9]{0,4}$"]
+# Long strings that are no keys: words, numbers, rulers and paths made of words. No pattern repeats a group, as
+# the matcher would need stack space for every repetition.
+ALLOWED = [r"^[A-Za-z_/=-]+$", r"^[0-9+/_=-]+$", r"^[A-Za-z][A-Za-z/_-]*[0-9]{0,4}$"]
 
 
 def located(text: Column, pattern: str, kind: str, group: int = 0, least: int = 1) -> Column:
