@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import class_entries, file_name_for_class, has_repeats, percent_encode
+from inkwell.functions.text import class_entries, file_name_for_class, has_repeats
 from inkwell.operators import files as FL
-from inkwell.session import ensure_importable, job_dir
+from inkwell.operators.runs import valid_runs
+from inkwell.operators.sampling import run_split
+from inkwell.plans.split import RunOptions, resolve_run, run_labels
+from inkwell.session import job_dir
 from inkwell.sources import npy
+from inkwell.sources.bitmap_files import read_stored_files
+from inkwell.sources.shared_files import file_heads, place_files
 from inkwell.sources.tables import read_table
 
 CATALOG_COLUMNS = ["label_id", "class_name", "shard", "file_name", "source", "rows_available",
@@ -74,55 +79,111 @@ def class_file_metadata(spark: SparkSession, root: str, run_id: str | None = Non
     return FL.class_file_metadata(_labels(spark, classes), _listing(spark, root))
 
 
-def _stage_partition(cache_root: str, store_root: str, base_url: str):
-    """Executor-side file placement for catalogue rows (one file per row)."""
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                shard = row.shard if isinstance(row.shard, str) else ""
-                cache_path = os.path.join(cache_root, shard, row.file_name)
-                if row.source == FL.SOURCE_STORE:
-                    npy.place_file(row.source_path, cache_path)
-                elif row.source == FL.SOURCE_DOWNLOAD:
-                    url = f"{base_url.rstrip('/')}/{row.url_part}.npy"
-                    npy.place_file(url, cache_path, fetch=True)
-                    ok, _, reason = npy.file_verdict(cache_path)
-                    if not ok:
-                        raise ValueError(f"fetched file for {row.class_name!r} is invalid: {reason}")
-                    npy.place_file(cache_path, os.path.join(store_root, shard, row.file_name))
-                out.append((row.label_id, cache_path))
-            yield pd.DataFrame(out, columns=["label_id", "cache_path"])
-    return run
+def _fault(size: int, head: bytes) -> str | None:
+    return npy.verdict(size, head)[2]
+
+
+def origin_path(origin: str, class_name: str, file_name: str) -> str:
+    """Web addresses hold the class name, percent-encoded; folders hold the class's file name."""
+    web = origin.startswith(("http://", "https://"))
+    return f"{origin.rstrip('/')}/{quote(class_name, safe='') + '.npy' if web else file_name}"
+
+
+def place_class_files(spark: SparkSession, files: list[Row], cache_root: str, store_root: str, origin: str) -> None:
+    """Bring class files into the cache: copies of the store's, and new ones from ``origin``, also put in the store.
+
+    ``files`` have ``class_name, shard, file_name, source, source_path``. A file that turns out
+    to be invalid is an error.
+    """
+    def below(f: Row) -> str:
+        return f"{f['shard']}/{f['file_name']}" if f["shard"] else f["file_name"]
+
+    place_files(spark, {below(f): f["source_path"] for f in files if f["source"] == FL.SOURCE_STORE}, cache_root, _fault)
+    fetched = {below(f): origin_path(origin, f["class_name"], f["file_name"]) for f in files if f["source"] == FL.SOURCE_DOWNLOAD}
+    place_files(spark, fetched, cache_root, _fault)
+    place_files(spark, {name: f"{cache_root.rstrip('/')}/{name}" for name in fetched}, store_root, _fault)
 
 
 def catalog_bitmap_files(spark: SparkSession, root: str, out_dir: str | None = None,
                          run_id: str | None = None, base_url: str = FL.DEFAULT_BASE_URL,
-                         place_files: bool = False, cache_root: str = FL.CACHE_ROOT,
-                         store_root: str = FL.STORE_ROOT) -> DataFrame:
+                         place: bool = True, cache_root: str = FL.CACHE_ROOT,
+                         store_root: str = FL.STORE_ROOT, listing: DataFrame | None = None) -> DataFrame:
     """Whole ingest catalogue for one run's classes.
 
     Rejects repeated names and shared file names, decides per class and
-    shard where the file comes from, and replaces ``out_dir/class_metadata``.
-    With ``place_files`` the copies and downloads are carried out on
-    executors, each under a per-attempt temporary name; a downloaded file
-    that fails validation is an error, and ``out_dir/listing`` lists the
-    copies that then exist.
+    shard where the file comes from, brings it into the cache, and replaces
+    ``out_dir/class_metadata``; see :func:`place_class_files`. ``out_dir/listing``
+    then lists the copies that exist, so a run over it copies nothing. The
+    roots may lie on any store that Spark can read. ``listing`` defaults to the
+    table in ``root``; without ``place`` the job only plans.
     """
     out_dir = out_dir or job_dir(spark, "catalog_bitmap_files", root, run_id)
     _, classes = run_class_list(spark, root, run_id)
-    listing = _listing(spark, root)
+    listing = _listing(spark, root) if listing is None else listing
     catalog = FL.catalog_class_files(_labels(spark, classes), listing, cache_root, store_root).checkpoint()
-    if place_files:
-        ensure_importable(spark)
-        todo = (catalog.where(F.col("source") != FL.SOURCE_CACHE)
-                .withColumn("url_part", percent_encode(F.col("class_name"))))
-        placed = todo.mapInPandas(_stage_partition(cache_root, store_root, base_url),
-                                  "label_id int, cache_path string")
-        placed.write.mode("overwrite").parquet(os.path.join(out_dir, "placed_files"))
+    if place:
+        missing = catalog.where(F.col("source") != FL.SOURCE_CACHE)
+        place_class_files(spark, missing.select("class_name", "shard", "file_name", "source", "source_path").collect(),
+                          cache_root, store_root, base_url)
         plan = FL.staging_plan(listing, cache_root, store_root).join(catalog.select("file_name"), "file_name", "left_semi")
         FL.listing_after_staging(listing, plan, cache_root).write.mode("overwrite").parquet(
             os.path.join(out_dir, "listing"))
     result = catalog.select(*CATALOG_COLUMNS)
     result.write.mode("overwrite").parquet(os.path.join(out_dir, "class_metadata"))
     return spark.read.parquet(os.path.join(out_dir, "class_metadata"))
+
+
+def run_with_own_files(spark: SparkSession, root: str, run_id: str | None = None) -> RunOptions:
+    """Options of a valid run whose classes share no file name; by default the first by id."""
+    if run_id is None:
+        runs = valid_runs(read_table(spark, root, "training_runs"))
+        first = runs.where(~has_repeats(F.transform("classes", file_name_for_class))).agg(F.min("run_id")).first()[0]
+        if first is None:
+            raise ValueError("no valid run has a file of its own for every class")
+        run_id = first
+    run_class_list(spark, root, run_id)
+    return resolve_run(spark, root, run_id)
+
+
+def prepare_run_from_class_files(spark: SparkSession, root: str, cache_root: str, store_root: str, origin: str,
+                                 run_id: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Whole data job from a run's class list to its training data, read from class files.
+
+    Each class's file is used from the cache if it is valid there, else copied from the store, else fetched
+    from ``origin`` into both. The run's sample is drawn from the numbers of rows in the files' headers, so
+    only sampled images are decoded. The folders may lie on any store that Spark can read. Writes
+    ``class_metadata`` and ``split_summary`` below ``out_dir`` and returns ``label_id, class_name,
+    row_idx, split, source, pixels``; a second run places nothing.
+    """
+    opts = run_with_own_files(spark, root, run_id)
+    out_dir = out_dir or job_dir(spark, "prepare_run_from_class_files", root, run_id, cache_root, store_root, origin)
+    labels = run_labels(spark, opts)
+    files = FL.class_files(labels).orderBy("label_id").collect()
+    cached = {f["file_name"]: f"{cache_root.rstrip('/')}/{f['file_name']}" for f in files}
+    stored = {name: f"{store_root.rstrip('/')}/{name}" for name in cached}
+    heads = file_heads(spark, [*cached.values(), *stored.values()])
+
+    def usable(path: str) -> bool:
+        return path in heads and _fault(*heads[path]) is None
+
+    sources = {name: FL.SOURCE_CACHE if usable(cached[name]) else FL.SOURCE_STORE if usable(stored[name]) else FL.SOURCE_DOWNLOAD
+               for name in cached}
+    place_class_files(spark, [Row(class_name=f["class_name"], shard=None, file_name=f["file_name"], source=sources[f["file_name"]],
+                                  source_path=stored[f["file_name"]]) for f in files], cache_root, store_root, origin)
+
+    heads = file_heads(spark, cached.values())
+    found = [(f["label_id"], f["class_name"], f["file_name"], sources[f["file_name"]], npy.verdict(*heads[cached[f["file_name"]]])[1],
+              heads[cached[f["file_name"]]][0]) for f in files]
+    metadata = spark.createDataFrame(found, "label_id int, class_name string, file_name string, source string, rows_available bigint, size bigint")
+    metadata.withColumns({"npy_shape": F.format_string("(%d, 784)", "rows_available"), "file_size_mb": F.bround(F.col("size") / 1048576.0, 2)}).drop(
+        "size").write.mode("overwrite").parquet(os.path.join(out_dir, "class_metadata"))
+
+    positions = metadata.where("rows_available > 0").select("class_name", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("rows_available") - 1)).alias("row_idx"))
+    keys, summary = run_split(positions.withColumn("drawing_id", F.col("row_idx")), labels, opts.samples_per_class, opts.seed, opts.val_ratio)
+    summary.write.mode("overwrite").parquet(os.path.join(out_dir, "split_summary"))
+    keys = keys.select("label_id", "class_name", "row_idx", "split").checkpoint()
+    # At most the run's sample size for each class.
+    chosen = keys.groupBy("class_name").agg(F.collect_list("row_idx").alias("rows"))
+    images = read_stored_files(spark, [(f["class_name"], cached[f["file_name"]]) for f in files], chosen)
+    return images.join(keys, ["class_name", "row_idx"]).join(F.broadcast(metadata.select("class_name", "source")), "class_name").select(
+        "label_id", "class_name", "row_idx", "split", "source", "pixels")

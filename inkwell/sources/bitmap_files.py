@@ -29,10 +29,20 @@ from inkwell.operators.drawings import shape_reason
 from inkwell.operators.sampling import bucketed_rank, candidate_counts
 from inkwell.session import ensure_importable
 from inkwell.sources import npy
+from inkwell.sources.shared_files import file_contents, file_heads
 
 SCHEMA = "class_name string, row_idx bigint, pixels array<smallint>"
 
 
+def drawing_batch(class_name: str, row_idx: np.ndarray, images: np.ndarray) -> pa.RecordBatch:
+    n, width = images.shape
+    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+    pixels = pa.ListArray.from_arrays(offsets, pa.array(images.reshape(-1), type=pa.int16()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([class_name] * n, type=pa.string()), pa.array(row_idx, type=pa.int64()), pixels],
+        names=["class_name", "row_idx", "pixels"])
+
+
 class RowRange(InputPartition):
     def __init__(self, class_name: str, path: str, start: int, stop: int):
         self.class_name = class_name
@@ -55,14 +65,7 @@ class BitmapFileReader(DataSourceReader):
 
     def read(self, partition: RowRange):
         block = npy.read_rows(partition.path, partition.start, partition.stop)
-        n, width = block.shape
-        offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
-        pixels = pa.ListArray.from_arrays(offsets, pa.array(block.reshape(-1), type=pa.int16()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([partition.class_name] * n, type=pa.string()),
-             pa.array(np.arange(partition.start, partition.stop, dtype=np.int64)),
-             pixels],
-            names=["class_name", "row_idx", "pixels"])
+        yield drawing_batch(partition.class_name, np.arange(partition.start, partition.stop), block)
 
 
 class BitmapFileSource(DataSource):
@@ -77,27 +80,66 @@ class BitmapFileSource(DataSource):
         return BitmapFileReader(self.options)
 
 
+def in_mounted_folder(path: str) -> bool:
+    return "://" not in path or path.startswith("file://")
+
+
+def read_stored_files(spark: SparkSession, files: list[tuple[str, str]], chosen: DataFrame | None = None,
+                      rows_per_batch: int = 4096) -> DataFrame:
+    """Scan class files ``(class name, path)`` on any store that Spark can read, each by one task.
+
+    With ``chosen`` (``class_name, rows``: positions in the file), only these images are decoded.
+    """
+    ensure_importable(spark)
+    names = spark.createDataFrame(files, "class_name string, path string")
+    if chosen is not None:
+        names = names.join(chosen, "class_name")
+    contents = file_contents(spark, [path for _, path in files]).join(F.broadcast(names), "path")
+    columns = ["class_name", "content"] + (["rows"] if chosen is not None else [])
+
+    def decode(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                class_name, content = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
+                rows = np.sort(batch.column(2)[k].values.to_numpy()) if "rows" in columns else np.arange(npy.row_count(content))
+                for at in range(0, len(rows), rows_per_batch):
+                    part = rows[at:at + rows_per_batch]
+                    yield drawing_batch(class_name, part, npy.image_rows(content, part))
+
+    return contents.select(columns).mapInArrow(decode, SCHEMA)
+
+
 def read_bitmap_files(spark: SparkSession, files: dict[str, str] | list[tuple[str, str]],
                       rows_per_partition: int = 4096) -> DataFrame:
     """Scan class files (class name -> path) as drawing rows.
 
-    Class names come from the mapping, never from file names, since the
+    Files in mounted folders are read in ranges of ``rows_per_partition`` rows, files on other stores
+    whole. Class names come from the mapping, never from file names, since the
     file naming is lossy ('a b' and 'a_b' share a file name). A file that is
     missing, cut off or not of shape (N, 784) is an error that names it.
     """
     ensure_importable(spark)
     spark.dataSource.register(BitmapFileSource)
     pairs = list(files.items()) if isinstance(files, dict) else list(files)
+    if not all(in_mounted_folder(path) for _, path in pairs):
+        heads = file_heads(spark, [path for _, path in pairs])
+        faults = {path: npy.verdict(*heads[path])[2] if path in heads else "missing file" for _, path in pairs}
+        refuse_unusable({path: fault for path, fault in faults.items() if fault})
+        return read_stored_files(spark, pairs, rows_per_batch=rows_per_partition)
+    pairs = [(name, path.removeprefix("file://")) for name, path in pairs]
     checked = validate_files(spark.createDataFrame(pairs, "class_name string, path string")).collect()
-    bad = [f"{r['path']}: {r['reason']}" for r in checked if not r["valid"]]
-    if bad:
-        raise ValueError("unusable bitmap files: " + "; ".join(sorted(bad)))
+    refuse_unusable({r["path"]: r["reason"] for r in checked if not r["valid"]})
     return (spark.read.format("bitmap_npy")
             .option("files", json.dumps([(r["class_name"], r["path"], r["rows"]) for r in checked]))
             .option("rows_per_partition", rows_per_partition)
             .load())
 
 
+def refuse_unusable(faults: dict[str, str]) -> None:
+    if faults:
+        raise ValueError("unusable bitmap files: " + "; ".join(f"{path}: {fault}" for path, fault in sorted(faults.items())))
+
+
 def validate_files(paths: DataFrame, path_col: str = "path", width: int = npy.IMAGE_WIDTH) -> DataFrame:
     """Add ``valid``, ``rows`` and ``reason`` for the real file at each path.
 

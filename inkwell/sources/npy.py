@@ -4,20 +4,17 @@ Two layers:
 
 * Column expressions over a header text (as listed in a file catalogue),
   so a whole listing is validated by one Spark projection.
-* Executor-side helpers for real files: read a header, copy or fetch a
-  file under a per-attempt temporary name and rename it into place, and
-  read row ranges of a file as drawing rows. They run inside
-  ``mapInPandas`` so the driver never touches file contents.
+* Helpers for real files: judge a file by its first bytes, decode whole
+  contents, and read or write row ranges of files in mounted folders. They
+  run inside ``mapInPandas`` so the driver never touches file contents.
 """
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
-import urllib.request
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +23,13 @@ from pyspark.sql import functions as F
 HEADER_BYTES = 128
 IMAGE_WIDTH = 784
 
+# First bytes of a file that hold its header.
+HEAD_BYTES = 1024
+
 _DESCR = r"'descr'\s*:\s*'([^']*)'"
 _SHAPE = r"'shape'\s*:\s*\(([^)]*)\)"
-_DTYPE = r"^[<>|=]?[a-zA-NP-Z][0-9]*$"
+# Any type but objects, also with a unit as in '<M8[ns]'.
+_DTYPE = r"^[<>|=]?[a-zA-NP-Z][0-9]*(\[[^\]]*\])?$"
 
 
 def header_fields(header: Column) -> dict[str, Column]:
@@ -52,7 +53,7 @@ def header_verdict(header: Column, size_bytes: Column, width: int = IMAGE_WIDTH)
     dims = f["dims"]
     two_d = (F.size(dims) == 2) & dims[0].rlike(r"^[0-9]+$") & (dims[1] == str(width))
     n = F.when(two_d, dims[0].try_cast("long"))
-    item = F.regexp_extract(f["descr"], r"([0-9]+)$", 1).try_cast("long")
+    item = F.regexp_extract(f["descr"], r"^[^0-9\[]*([0-9]+)", 1).try_cast("long")
     # Null where the row count is too large for any file.
     need = F.try_add(F.lit(HEADER_BYTES), F.try_multiply(F.try_multiply(n, F.lit(width)), F.coalesce(item, F.lit(1))))
     reason = (F.when(size_bytes.isNull() | (size_bytes <= 0), F.lit("empty file"))
@@ -67,61 +68,63 @@ def header_verdict(header: Column, size_bytes: Column, width: int = IMAGE_WIDTH)
 
 # ---------------------------------------------------------------- real files
 
-def read_header(path: str) -> tuple[np.dtype, bool, tuple, int]:
-    """(dtype, fortran_order, shape, data offset) of a ``.npy`` file.
+def header_of(fh) -> tuple[np.dtype, bool, tuple, int]:
+    """(dtype, fortran_order, shape, data offset) from the start of a ``.npy`` file.
 
     Object dtypes are refused: loading them would unpickle arbitrary data.
     """
+    version = np.lib.format.read_magic(fh)
+    read = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+    shape, fortran, dtype = read(fh)
+    if dtype.hasobject:
+        raise ValueError("unsupported dtype")
+    return dtype, fortran, shape, fh.tell()
+
+
+def read_header(path: str) -> tuple[np.dtype, bool, tuple, int]:
     with open(path, "rb") as fh:
-        version = np.lib.format.read_magic(fh)
-        read = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
-        shape, fortran, dtype = read(fh)
-        if dtype.hasobject:
-            raise ValueError("unsupported dtype")
-        return dtype, fortran, shape, fh.tell()
+        return header_of(fh)
 
 
-def file_verdict(path: str, width: int = IMAGE_WIDTH) -> tuple[bool, int | None, str | None]:
-    """(valid, rows, reason) of a real file; any error means invalid."""
+def verdict(size: int, head: bytes, width: int = IMAGE_WIDTH) -> tuple[bool, int | None, str | None]:
+    """(valid, rows, reason) from a file's size and first bytes; any error means invalid."""
+    if size == 0:
+        return False, None, "empty file"
     try:
-        if not os.path.exists(path):
-            return False, None, "missing file"
-        size = os.path.getsize(path)
-        if size == 0:
-            return False, None, "empty file"
-        dtype, _, shape, offset = read_header(path)
-        if len(shape) != 2 or shape[1] != width:
-            return False, None, "shape is not (N, %d)" % width
-        if size < offset + shape[0] * width * dtype.itemsize:
-            return False, None, "truncated file"
-        return True, int(shape[0]), None
+        dtype, _, shape, offset = header_of(io.BytesIO(head))
     except Exception as exc:
         return False, None, f"unreadable: {type(exc).__name__}"
+    if len(shape) != 2 or shape[1] != width:
+        return False, None, "shape is not (N, %d)" % width
+    if size < offset + shape[0] * width * dtype.itemsize:
+        return False, None, "truncated file"
+    return True, int(shape[0]), None
 
 
-def _attempt_suffix() -> str:
-    ctx = TaskContext.get()
-    if ctx is None:
-        return f".tmp-{os.getpid()}"
-    return f".tmp-{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}"
+def file_verdict(path: str, width: int = IMAGE_WIDTH) -> tuple[bool, int | None, str | None]:
+    """:func:`verdict` of a file in a mounted folder."""
+    try:
+        with open(path, "rb") as fh:
+            return verdict(os.fstat(fh.fileno()).st_size, fh.read(HEAD_BYTES), width)
+    except FileNotFoundError:
+        return False, None, "missing file"
+    except OSError as exc:
+        return False, None, f"unreadable: {type(exc).__name__}"
 
 
-def place_file(source: str, dest: str, fetch: bool = False) -> str:
-    """Copy (or fetch, for a URL) ``source`` to ``dest`` atomically.
+def row_count(content: bytes) -> int:
+    return header_of(io.BytesIO(content[:HEAD_BYTES]))[2][0]
 
-    The bytes go to a temporary name unique to this task attempt and are
-    renamed into place, so a retried or speculative attempt never sees a
-    half-written file of another attempt.
-    """
-    os.makedirs(os.path.dirname(dest) or ".", exist_ok=True)
-    tmp = dest + _attempt_suffix()
-    if fetch:
-        with urllib.request.urlopen(source) as resp, open(tmp, "wb") as out:
-            shutil.copyfileobj(resp, out)
-    else:
-        shutil.copyfile(source, tmp)
-    os.replace(tmp, dest)
-    return dest
+
+def image_rows(content: bytes, chosen: np.ndarray) -> np.ndarray:
+    """The images at the ``chosen`` rows of a whole file's content, as int16 values."""
+    dtype, fortran, shape, offset = header_of(io.BytesIO(content[:HEAD_BYTES]))
+    images = np.frombuffer(content, dtype, shape[0] * shape[1], offset).reshape(shape, order="F" if fortran else "C")
+    return as_pixels(images[chosen])
+
+
+def as_pixels(block: np.ndarray) -> np.ndarray:
+    return (np.rint(block) if block.dtype.kind == "f" else block).astype(np.int16)
 
 
 def read_rows(path: str, start: int, stop: int) -> np.ndarray:
@@ -133,10 +136,7 @@ def read_rows(path: str, start: int, stop: int) -> np.ndarray:
     dtype, fortran, shape, offset = read_header(path)
     mm = np.memmap(path, dtype=dtype, mode="r", offset=offset, shape=shape,
                    order="F" if fortran else "C")
-    block = np.asarray(mm[start:stop])
-    if block.dtype.kind == "f":
-        block = np.rint(block)
-    return block.astype(np.int16)
+    return as_pixels(np.asarray(mm[start:stop]))
 
 
 def create_file(path: str, rows: int, dtype: str, column_major: bool, width: int = IMAGE_WIDTH) -> None:

@@ -46,18 +46,6 @@ def test_file_verdicts_on_real_files(scratch):
     assert np.array_equal(npy.read_rows(fortran, 0, 2), (np.arange(2 * 784).reshape(2, 784) % 256))
 
 
-def test_place_file_uses_attempt_names_and_fetches_file_urls(scratch):
-    src = os.path.join(scratch, "store", "s0", "kite.npy")
-    _write_npy(src, np.zeros((2, 784), dtype=np.uint8))
-    dest = os.path.join(scratch, "cache", "s0", "kite.npy")
-    npy.place_file(src, dest)
-    assert npy.file_verdict(dest) == (True, 2, None)
-    fetched = os.path.join(scratch, "cache", "s1", "kite.npy")
-    npy.place_file("file://" + src, fetched, fetch=True)
-    assert npy.file_verdict(fetched) == (True, 2, None)
-    assert not [f for f in os.listdir(os.path.dirname(dest)) if ".tmp" in f]
-
-
 def test_header_verdict_expression(spark):
     rows = [
         ("{'descr': '|u1', 'fortran_order': False, 'shape': (10, 784), }", 128 + 7840, True, 10),
@@ -65,6 +53,9 @@ def test_header_verdict_expression(spark):
         ("{'descr': '<f4', 'fortran_order': False, 'shape': (10, 784), }", 128 + 4 * 7840, True, 10),
         ("{'descr': '|u1', 'fortran_order': False, 'shape': (7840,), }", 10000, False, None),
         ("{'descr': '|u1', 'fortran_order': False, 'shape': (10, 28, 28), }", 10000, False, None),
+        ("{'descr': '<M8[ns]', 'fortran_order': False, 'shape': (10, 784), }", 128 + 8 * 7840, True, 10),
+        ("{'descr': '<M8[ns]', 'fortran_order': False, 'shape': (10, 784), }", 127 + 8 * 7840, False, None),
+        ("{'descr': '|O', 'fortran_order': False, 'shape': (10, 784), }", 128 + 8 * 7840, False, None),
         ("\x93NUMPY garbage", 10000, False, None),
         (None, 10000, False, None),
         ("{'descr': '|u1', 'fortran_order': False, 'shape': (10, 784), }", 0, False, None),
@@ -97,14 +88,21 @@ def test_catalog_places_files_on_executors(spark, scratch):
         _write_npy(r["source_path"], np.zeros((2, 784), dtype=np.uint8))
     _, classes = FJ.run_class_list(spark, tables)
     for c in classes:
-        _write_npy(os.path.join(remote, c + ".npy"), np.zeros((3, 784), dtype=np.uint8))
+        _write_npy(os.path.join(remote, c.replace("/", "_").replace(" ", "_") + ".npy"), np.zeros((3, 784), dtype=np.uint8))
     out = os.path.join(scratch, "out")
-    catalog = FJ.catalog_bitmap_files(spark, tables, out, base_url="file://" + remote, place_files=True,
-                                      cache_root=cache, store_root=store).collect()
-    placed = spark.read.parquet(os.path.join(out, "placed_files")).collect()
-    needed = [r for r in catalog if r["source"] != FL.SOURCE_CACHE]
-    assert needed and len(placed) == len(needed)
-    assert all(npy.file_verdict(r["cache_path"])[0] for r in placed)
+    catalog = FJ.catalog_bitmap_files(spark, tables, out, base_url=remote, cache_root=cache, store_root=store).collect()
+    missing = [r for r in catalog if r["source"] != FL.SOURCE_CACHE]
+    assert {r["source"] for r in missing} == {FL.SOURCE_STORE, FL.SOURCE_DOWNLOAD}
+    paths = {r["label_id"]: os.path.join(cache, r["shard"] or "", r["file_name"]) for r in missing}
+    assert all(npy.file_verdict(p)[0] for p in paths.values())
+    # Over the new listing nothing is left to copy: copied files stay as they are.
+    shutil.rmtree(store)
+    times = {p: os.stat(p).st_mtime_ns for p in paths.values()}
+    again = FJ.catalog_bitmap_files(spark, tables, out + "2", base_url=remote, cache_root=cache, store_root=store,
+                                    listing=spark.read.parquet(f"{out}/listing")).collect()
+    copied = {r["label_id"] for r in missing if r["source"] == FL.SOURCE_STORE}
+    assert {r["source"] for r in again if r["label_id"] in copied} == {FL.SOURCE_CACHE}
+    assert all(os.stat(paths[k]).st_mtime_ns == times[paths[k]] for k in copied)
 
 
 def test_invalid_fetch_is_an_error(spark, scratch):
@@ -116,11 +114,12 @@ def test_invalid_fetch_is_an_error(spark, scratch):
     shutil.copy(f"{root}/training_runs.parquet", os.path.join(tables, "training_runs.parquet"))
     _, classes = FJ.run_class_list(spark, tables)
     for c in classes:
-        _write_npy(os.path.join(remote, c + ".npy"), np.zeros((3, 783), dtype=np.uint8))
-    with pytest.raises(Exception):
-        FJ.catalog_bitmap_files(spark, tables, os.path.join(scratch, "out"), base_url="file://" + remote,
-                                place_files=True, cache_root=os.path.join(scratch, "cache"),
+        _write_npy(os.path.join(remote, c.replace("/", "_").replace(" ", "_") + ".npy"), np.zeros((3, 783), dtype=np.uint8))
+    cache = os.path.join(scratch, "cache")
+    with pytest.raises(ValueError, match=r"npy: shape is not \(N, 784\)"):
+        FJ.catalog_bitmap_files(spark, tables, os.path.join(scratch, "out"), base_url=remote, cache_root=cache,
                                 store_root=os.path.join(scratch, "store"))
+    assert os.listdir(cache) == []
 
 
 def test_catalog_rejects_shared_file_names(spark, scratch):

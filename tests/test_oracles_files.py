@@ -33,7 +33,7 @@ def test_matches_oracle(spark, name, table_set):
 def test_catalog_matches_oracle(spark, scratch, table_set):
     root = f"{data_root()}/{table_set}"
     expected = duckdb_rows(root, oracle_sql("catalog_bitmap_files"))
-    assert_same_rows(spark_rows(FJ.catalog_bitmap_files(spark, root, scratch)), expected)
+    assert_same_rows(spark_rows(FJ.catalog_bitmap_files(spark, root, scratch, place=False)), expected)
 
 
 def test_invalid_copies_carry_a_reason(spark):
