@@ -30,13 +30,19 @@ def centroids(train: DataFrame, features: str = "x") -> DataFrame:
             .select("label_id", F.transform("cells", lambda c: c["mean"]).alias("centroid")))
 
 
-def nearest_distances(x: np.ndarray, c: np.ndarray, block: int = 64) -> np.ndarray:
-    """Squared Euclidean distances, each row reduced on its own."""
-    out = np.empty((x.shape[0], c.shape[0]), dtype=np.float64)
-    for s in range(0, x.shape[0], block):
-        d = x[s:s + block, None, :] - c[None, :, :]
-        out[s:s + block] = (d * d).sum(axis=2)
-    return out
+def nearest_centroids(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """For each row the index of the nearest centroid, the first one on ties.
+
+    One matrix product finds it; where several are closer to each other than the product's rounding, their
+    distances are computed in full.
+    """
+    rough = (c * c).sum(axis=1) - 2 * (x @ c.T)
+    best = rough.argmin(axis=1)
+    close = rough <= rough.min(axis=1, keepdims=True) + 1e-6
+    for row in np.flatnonzero(close.sum(axis=1) > 1):
+        among = np.flatnonzero(close[row])
+        best[row] = among[((x[row] - c[among]) ** 2).sum(axis=1).argmin()]
+    return best
 
 
 def classify(spark: SparkSession, rows: DataFrame, cents: DataFrame, features: str = "x") -> DataFrame:
@@ -56,6 +62,6 @@ def classify(spark: SparkSession, rows: DataFrame, cents: DataFrame, features: s
         if len(labs) == 0:
             return pd.Series([None] * len(x), dtype="Int32")
         xs = np.stack([np.asarray(v, dtype=np.float64) for v in x])
-        return pd.Series(labs[nearest_distances(xs, cm).argmin(axis=1)].astype(np.int32))
+        return pd.Series(labs[nearest_centroids(xs, cm)].astype(np.int32))
 
     return rows.withColumn("predicted_label_id", nearest(F.col(features)))

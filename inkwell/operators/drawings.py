@@ -192,12 +192,14 @@ def pixel_intensity_histogram(drawings: DataFrame) -> DataFrame:
 
 
 def class_example_images(drawings: DataFrame) -> DataFrame:
-    """Per class the valid drawing with the smallest row_idx (then drawing_id)."""
-    first = F.min(F.struct("row_idx", "drawing_id", "pixels")).alias("first")
-    return (valid_drawings(drawings).groupBy("class_name").agg(first)
-            .select("class_name", F.col("first.drawing_id").alias("drawing_id"),
-                    F.col("first.row_idx").alias("row_idx"),
-                    to_grid(F.col("first.pixels")).alias("grid")))
+    """Per class the valid drawing with the smallest row_idx (then drawing_id).
+
+    The smallest keys are found first, without the bitmaps, of which one for each class is then read.
+    """
+    keys = valid_drawings(drawings).groupBy("class_name").agg(F.min(F.struct("row_idx", "drawing_id")).alias("first"))
+    keys = keys.select("class_name", "first.*")
+    found = valid_drawings(drawings).select("class_name", "row_idx", "drawing_id", "pixels").join(keys, ["class_name", "row_idx", "drawing_id"])
+    return found.distinct().select("class_name", "drawing_id", "row_idx", to_grid(F.col("pixels")).alias("grid"))
 
 
 def conflicting_label_drawings(drawings: DataFrame) -> DataFrame:

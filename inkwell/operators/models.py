@@ -83,16 +83,16 @@ class LinearModels:
 
 
 def row_logits(x: np.ndarray, w: np.ndarray, b: np.ndarray, block: int = 128) -> np.ndarray:
-    """z = w . x + b per row, summed in a fixed order per row.
+    """z = w . x + b per row, by matrix products of one fixed shape.
 
-    A BLAS matrix product may round differently depending on how many rows
-    share a call; reducing each row's products on its own keeps a row's
-    logits identical however the rows were batched (stream or batch).
+    A product may round differently when other numbers of rows share it, so the last block is filled
+    up with zeros: a row's logits then do not depend on how rows were batched (stream or batch).
     """
     out = np.empty((x.shape[0], w.shape[0]), dtype=np.float64)
     for start in range(0, x.shape[0], block):
-        xb = x[start:start + block]
-        out[start:start + block] = (xb[:, None, :] * w[None, :, :]).sum(axis=2) + b
+        part = x[start:start + block]
+        full = part if len(part) == block else np.concatenate([part, np.zeros((block - len(part), x.shape[1]))])
+        out[start:start + block] = (full @ w.T)[:len(part)] + b
     return out
 
 

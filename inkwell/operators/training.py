@@ -1,19 +1,20 @@
 """Data-parallel training of a classifier spec on Spark.
 
-One epoch is one Spark job. The train rows get the epoch's seeded batch
-ids, batches are dealt to shards (``batch_id mod shards``), and each shard
-runs its batches in order with mini-batch AdamW inside ``mapInPandas``,
-starting from the broadcast weights. The shards' weights and moments are
-averaged by row count, tensor by tensor on the executors (local training
-with model averaging), so the driver receives one model however many shards
-there are. With one shard this is plain sequential mini-batch training.
+One epoch is one Spark job. Train rows belong to fixed shards, each stored in files of its own and read
+by one task, so no image is shuffled after the data was written. Every epoch a shard puts its rows in a
+new seeded order, cuts them into batches and runs these with mini-batch AdamW inside ``mapInPandas``,
+starting from the broadcast weights. The shards' weights and moments are averaged by row count,
+tensor by tensor on the executors (local training with model averaging), so the driver receives
+one model however many shards there are. With one shard this is plain sequential mini-batch training.
 
 Rows stream through a task one mini-batch at a time, so a shard never holds
-more than one batch of images in memory.
+more than one batch of images in memory besides the sort, which spills to disk.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -51,57 +52,43 @@ def state_from_bytes(blob: bytes) -> dict:
     return out
 
 
-def _shard_trainer(spec_name: str, n_classes: int, state_bc, lr: float, seed: int, epoch: int):
-    def train(batches):
+def _shard_trainer(spec_name: str, n_classes: int, state_bc, lr: float, seed: int, epoch: int, batch_size: int):
+    """Train on the rows of one shard, in the order they come."""
+    def train(frames):
         spec = N.make_spec(spec_name, n_classes)
-        result = {}
-
-        def fresh():
-            s = state_from_bytes(state_bc.value)
-            return {"state": s, "rows": 0, "loss": 0.0, "correct": 0, "steps": 0}
-
-        def step(acc, batch_id, xs, ys):
-            st = acc["state"]
-            x = np.stack(xs).astype(np.float32)
-            y = np.asarray(ys, dtype=np.int64)
-            rng = np.random.default_rng([seed, epoch, int(batch_id)])
-            z, cache = spec.forward(st["params"], x, train=True, rng=rng)
-            loss, _, dz = N.softmax_cross_entropy(z, y)
-            grads = spec.backward(st["params"], cache, dz)
-            st["t"] += 1
-            N.adamw_step(st["params"], grads, st["m"], st["v"], st["t"], lr)
-            acc["rows"] += len(y)
-            acc["loss"] += float(loss.sum())
-            acc["correct"] += int((z.argmax(axis=1) == y).sum())
-            acc["steps"] += 1
-
-        key = None
-        xs: list = []
-        ys: list = []
-        acc = None
-        for pdf in batches:
-            for shard, batch_id, feats, label in zip(pdf["shard"], pdf["batch_id"], pdf["features"], pdf["label_id"]):
-                if key is not None and (shard, batch_id) != key:
-                    step(acc, key[1], xs, ys)
-                    xs, ys = [], []
-                    if shard != key[0]:
-                        result[key[0]] = acc
-                        acc = None
-                if acc is None:
-                    acc = fresh()
-                key = (shard, batch_id)
-                xs.append(feats)
-                ys.append(label)
-        if key is not None:
-            step(acc, key[1], xs, ys)
-            result[key[0]] = acc
-        for s, a in result.items():
-            yield pd.DataFrame([(f"{part}/{name}", int(s), a["rows"], a["loss"], a["correct"], a["steps"], N.pack({"a": array}))
-                                for part in ("params", "m", "v") for name, array in a["state"][part].items()],
+        state, rows, loss_sum, correct, steps, shard = None, 0, 0.0, 0, 0, None
+        for shard, images, labels in fixed_batches(frames, batch_size):
+            state = state or state_from_bytes(state_bc.value)
+            rng = np.random.default_rng([seed, epoch, shard, steps])
+            z, cache = spec.forward(state["params"], images, train=True, rng=rng)
+            loss, _, dz = N.softmax_cross_entropy(z, labels)
+            grads = spec.backward(state["params"], cache, dz)
+            state["t"] += 1
+            N.adamw_step(state["params"], grads, state["m"], state["v"], state["t"], lr)
+            rows, steps = rows + len(labels), steps + 1
+            loss_sum += float(loss.sum())
+            correct += int((z.argmax(axis=1) == labels).sum())
+        if state:
+            yield pd.DataFrame([(f"{part}/{name}", shard, rows, loss_sum, correct, steps, N.pack({"a": array}))
+                                for part in ("params", "m", "v") for name, array in state[part].items()],
                                columns=["tensor", "shard", "rows", "loss_sum", "correct", "steps", "state"])
     return train
 
 
+def fixed_batches(frames, size: int):
+    """``(shard, images, labels)`` of ``size`` rows each, the last one perhaps shorter."""
+    shard, images, labels = None, [], []
+    for frame in frames:
+        for shard, image, label in zip(frame["shard"], frame["features"], frame["label_id"]):
+            images.append(image)
+            labels.append(label)
+            if len(labels) == size:
+                yield int(shard), np.stack(images).astype(np.float32), np.asarray(labels, np.int64)
+                images, labels = [], []
+    if labels:
+        yield int(shard), np.stack(images).astype(np.float32), np.asarray(labels, np.int64)
+
+
 def average_tensor(shards: pd.DataFrame) -> pd.DataFrame:
     """One tensor's row-weighted average over all shards, with their summed statistics."""
     shards = shards.sort_values("shard")
@@ -111,22 +98,29 @@ def average_tensor(shards: pd.DataFrame) -> pd.DataFrame:
                           shards["steps"].max(), N.pack({"a": np.asarray(mean, np.float32)}))], columns=shards.columns)
 
 
-def train_epoch(spark: SparkSession, train_rows: DataFrame, batches: DataFrame, spec_name: str,
-                n_classes: int, state: dict, lr: float, seed: int, epoch: int, shards: int):
+def shard_orders(train: DataFrame, shards: list[int], seed: int, epoch: int) -> DataFrame:
+    """All shards' rows, each shard in one partition and in the epoch's own order; nothing is shuffled.
+
+    ``train`` is stored in folders by ``shard``, so each part reads its own files only.
+    """
+    order = [F.xxhash64(F.lit(seed), F.lit(epoch), F.col("drawing_id")), "drawing_id"]
+    parts = [train.where(F.col("shard") == s).coalesce(1).sortWithinPartitions(*order) for s in shards]
+    # A union of single partitions alone would put all of them into one; a scan without files keeps them apart.
+    parts.append(train.where("shard < 0"))
+    return reduce(DataFrame.union, parts).select("shard", "features", "label_id")
+
+
+def train_epoch(spark: SparkSession, train: DataFrame, shards: list[int], spec_name: str, n_classes: int, state: dict,
+                lr: float, seed: int, epoch: int, batch_size: int):
     """Run one epoch; returns (new state, rows, mean loss, accuracy)."""
+    if not shards:
+        return state, 0, float("nan"), float("nan")
     ensure_importable(spark)
     bc = spark.sparkContext.broadcast(state_to_bytes(state))
-    rows = (train_rows.select("drawing_id", "features", "label_id")
-            .join(batches.select("drawing_id", "batch_id", "rank"), "drawing_id")
-            .withColumn("shard", (F.col("batch_id") % shards).cast("int"))
-            .repartition(shards, "shard")
-            .sortWithinPartitions("shard", "batch_id", "rank")
-            .select("shard", "batch_id", "features", "label_id"))
-    trained = rows.mapInPandas(_shard_trainer(spec_name, n_classes, bc, lr, seed, epoch), SHARD_SCHEMA)
+    rows = shard_orders(train, shards, seed, epoch)
+    trained = rows.mapInPandas(_shard_trainer(spec_name, n_classes, bc, lr, seed, epoch, batch_size), SHARD_SCHEMA)
     results = trained.groupBy("tensor").applyInPandas(average_tensor, SHARD_SCHEMA).collect()
     bc.unpersist()
-    if not results:
-        return state, 0, float("nan"), float("nan")
     new_state = {"params": {}, "m": {}, "v": {}, "t": state["t"] + results[0]["steps"]}
     for r in results:
         part, name = r["tensor"].split("/", 1)

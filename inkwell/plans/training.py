@@ -2,7 +2,7 @@
 
 Everything a run produces lives below its output folder on shared storage:
 
-* ``data``: the run's gathered split (features, labels), written once;
+* ``data``: the run's gathered split (features, labels), written once, by shard;
 * ``state/epoch=<e>``: weights, optimiser moments and history after each
   epoch, so a stopped run resumes from its last finished epoch;
 * ``checkpoint``: the best weights so far (strict improvement of
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import nets as N
-from inkwell.operators import sampling as S
 from inkwell.operators import training as TR
 from inkwell.plans.split import gather_pixels, resolve_run, run_drawings, sample_bound, split_for_run
 from inkwell.session import job_dir
@@ -31,6 +30,8 @@ from inkwell.session import job_dir
 # Parts of the train split that are trained side by side.
 SHARDS = 4
 
+DATA_SCHEMA = "drawing_id bigint, label_id int, features array<float>, split string, shard int"
+
 HISTORY_SCHEMA = ("run_id string, epoch int, train_loss double, train_accuracy double, val_loss double, "
                   "val_accuracy double, learning_rate double, elapsed_sec double, is_checkpoint boolean")
 
@@ -41,23 +42,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str) -> DataFrame:
-    """The run's split with features, written once below ``out_dir``."""
+def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str, shards: int = SHARDS) -> DataFrame:
+    """The run's split with features, written once below ``out_dir``, a folder for each split and shard.
+
+    A run too small to give every shard a full batch has fewer shards.
+    """
     path = os.path.join(out_dir, "data")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
         opts, keys, _ = split_for_run(spark, root, run_id)
-        gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts)).drop("pixels") \
-            .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        keys = keys.checkpoint()
+        shards = max(1, min(shards, math.ceil(keys.where("split = 'train'").count() / opts.batch_size)))
+        rows = gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts)).drop("pixels")
+        (rows.withColumn("shard", F.pmod(F.xxhash64("drawing_id"), F.lit(shards)).cast("int"))
+         .repartition("split", "shard").write.mode("overwrite").partitionBy("split", "shard").parquet(path))
+    return spark.read.schema(DATA_SCHEMA).parquet(path)
 
 
-def epoch_batches(train_keys: DataFrame, epoch: int, batch_size: int, seed: int) -> DataFrame:
-    """``drawing_id, batch_id, rank`` of one epoch's reshuffled batches."""
-    rows = (train_keys.select("drawing_id").withColumn("epoch", F.lit(epoch))
-            .withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col("drawing_id"))))
-    ranked = S.hash_rank(rows, ["epoch"], "_h", "drawing_id")
-    return ranked.select("drawing_id", F.floor((F.col("rank") - 1) / batch_size).cast("int").alias("batch_id"),
-                         "rank")
+def shard_numbers(rows: DataFrame) -> list[int]:
+    return [r["shard"] for r in rows.select("shard").distinct().orderBy("shard").collect()]
 
 
 def _latest_state(spark: SparkSession, out_dir: str):
@@ -83,8 +85,8 @@ def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | Non
 
     The learning rate follows a cosine decay per epoch; the history logs the
     rate after the scheduler step (the next epoch's rate, 0 at the end).
-    Batches are dealt to ``shards``, which train side by side and are averaged
-    after each epoch; the result depends on their number, never on the cluster.
+    Train rows are dealt to ``shards`` once; these train side by side and are averaged
+    after each epoch, so the result depends on their number, never on the cluster.
     ``stop_after_epoch`` ends the job early, as a stopped run would; calling
     again with the same ``out_dir`` resumes after the last saved epoch.
     """
@@ -92,12 +94,10 @@ def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | Non
     out_dir = out_dir or job_dir(spark, f"train_{spec_name}/{opts.run_id}", root, shards)
     n_classes = len(opts.classes)
     spec = N.make_spec(spec_name, n_classes)
-    data = run_data(spark, root, opts.run_id, out_dir)
+    data = run_data(spark, root, opts.run_id, out_dir, shards)
     train = data.where(F.col("split") == "train")
+    numbers = shard_numbers(train)
     val = data.where(F.col("split") == "validation")
-    n_train = train.count()
-    n_batches = max(1, math.ceil(n_train / opts.batch_size))
-    shards = max(1, min(shards, n_batches))
 
     saved = _latest_state(spark, out_dir)
     if saved is None:
@@ -113,9 +113,8 @@ def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | Non
             break
         began = time.time()
         lr = r * (1 + math.cos(math.pi * (epoch - 1) / E)) / 2
-        batches = epoch_batches(train, epoch, opts.batch_size, opts.seed)
         state, _, train_loss, train_acc = TR.train_epoch(
-            spark, train, batches, spec_name, n_classes, state, lr, opts.seed, epoch, shards)
+            spark, train, numbers, spec_name, n_classes, state, lr, opts.seed, epoch, opts.batch_size)
         scored = TR.score_rows(spark, val, spec_name, n_classes, state).checkpoint()
         val_loss, val_acc = TR.loss_accuracy(scored)
         improved = val_acc is not None and val_acc > best[0]

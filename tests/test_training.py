@@ -107,6 +107,27 @@ def test_linear_training_learns_and_resumes(spark, scratch):
     assert spark.read.parquet(f"{scratch}/val_logits").count() > 0
 
 
+def test_epochs_shuffle_no_images_and_use_every_row_once(spark, scratch):
+    data = T.run_data(spark, f"{data_root()}/sf0.01", None, scratch, shards=3)
+    train = data.where("split = 'train'")
+    assert T.shard_numbers(train) == [0, 1, 2]
+    orders = []
+    for epoch in (1, 2):
+        rows = TR.shard_orders(train, [0, 1, 2], 42, epoch)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.rdd.getNumPartitions() == 3
+        orders.append([(r.shard, r.label_id, tuple(r.features)) for r in rows.collect()])
+        assert [r[0] for r in orders[-1]] == sorted(r[0] for r in orders[-1])
+    assert sorted(orders[0]) == sorted(orders[1]) and orders[0] != orders[1]
+    assert len(orders[0]) == train.count()
+
+
+def test_batches_have_a_fixed_size():
+    frames = [pd.DataFrame({"shard": 1, "features": [[float(k)] for k in part], "label_id": list(part)}) for part in (range(5), range(0), range(5, 8))]
+    got = [(shard, x.ravel().tolist(), y.tolist()) for shard, x, y in TR.fixed_batches(frames, 3)]
+    assert got == [(1, [0.0, 1.0, 2.0], [0, 1, 2]), (1, [3.0, 4.0, 5.0], [3, 4, 5]), (1, [6.0, 7.0], [6, 7])]
+
+
 def test_cnn_learns_separable_patterns(spark, scratch):
     from datetime import datetime
     rng = np.random.default_rng(5)
