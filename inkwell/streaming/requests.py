@@ -29,6 +29,8 @@ from inkwell.session import ensure_importable
 from inkwell.sources.tables import SCORE_REQUESTS
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+PREDICTIONS = ("request_id bigint, image_idx int, model_id bigint, predicted_label_id int, predicted_class string, "
+               "confidence double, probabilities array<double>")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -105,10 +107,17 @@ def _run(query_df: DataFrame, checkpoint: str, writer, timeout_s: int | None = N
         raise RuntimeError(str(q.exception()))
 
 
-def _summed(spark: SparkSession, path: str, keys: list[str], counts: list[str]) -> DataFrame:
-    """Totals of per-batch partial counts."""
-    rows = spark.read.parquet(path)
-    return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that the stream has written to ``path``; none if no batch held any."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(place)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _summed(spark: SparkSession, path: str, keys: str, counts: list[str]) -> DataFrame:
+    """Totals of per-batch partial counts, by ``keys``, given with their types."""
+    rows = _written(spark, path, ", ".join([keys, *(f"{c} bigint" for c in counts)]))
+    return rows.groupBy(*(k.split()[0] for k in keys.split(", "))).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def predict_request_stream(spark: SparkSession, source: str, models: DataFrame, out_dir: str,
@@ -132,7 +141,7 @@ def predict_request_stream(spark: SparkSession, source: str, models: DataFrame,
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "predictions")).select(*PREDICTION_COLUMNS)
+    return _written(spark, os.path.join(out_dir, "predictions"), PREDICTIONS).select(*PREDICTION_COLUMNS)
 
 
 def request_traffic_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -160,7 +169,7 @@ def request_traffic_windows(spark: SparkSession, source: str, out_dir: str, chec
             F.sum("n_late").alias("n_late"))}
 
     _run(firsts.unionByName(deliveries), checkpoint, _batch_writer(out_dir, build))
-    return _summed(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start"],
+    return _summed(spark, os.path.join(out_dir, "counts"), "model_id bigint, window_start timestamp",
                    ["n_requests", "n_deliveries", "n_late"])
 
 
@@ -183,5 +192,5 @@ def predicted_class_counts_stream(spark: SparkSession, source: str, models: Data
             .agg(F.count(F.lit(1)).alias("n_images"))}
 
     _run(firsts, checkpoint, _batch_writer(out_dir, build))
-    return _summed(spark, os.path.join(out_dir, "counts"), ["model_id", "window_start", "predicted_class"],
+    return _summed(spark, os.path.join(out_dir, "counts"), "model_id bigint, window_start timestamp, predicted_class string",
                    ["n_images"])

@@ -76,3 +76,13 @@ def test_files_in_any_order_give_the_batch_result(spark, scratch):
     SR._run(firsts.select("request_id"), f"{scratch}/fc", SR._batch_writer(f"{scratch}/f", lambda batch: {"ids": batch}))
     ids = [r[0] for r in spark.read.parquet(f"{scratch}/f/ids").select("request_id").collect()]
     assert sorted(ids) == sorted({r["request_id"] for r in requests})
+
+
+def test_empty_request_table_gives_no_rows(spark, scratch):
+    root = f"{data_root()}/odd"
+    source = os.path.join(scratch, "source")
+    read_table(spark, root, "score_requests").limit(0).write.parquet(source)
+    models = read_table(spark, root, "linear_models")
+    assert SR.predict_request_stream(spark, source, models, f"{scratch}/p", f"{scratch}/pc").collect() == []
+    assert SR.request_traffic_windows(spark, source, f"{scratch}/t", f"{scratch}/tc").collect() == []
+    assert SR.predicted_class_counts_stream(spark, source, models, f"{scratch}/c", f"{scratch}/cc").collect() == []
