@@ -7,6 +7,7 @@ pieces of like length, so no piece passes through the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,11 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pieces of every document's token ids, each document ended by ``end_id``.
 
-    Gives ``id_col``, ``doc_tokens``, ``start``, ``length`` and ``ids``, the token ids as little-endian
-    32-bit numbers.
+    Gives ``id_col``, ``doc_tokens``, ``start``, ``length`` and ``short_ids``, the token ids as little-endian
+    numbers of 16 bits if the whole vocabulary fits them, else of 32.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer or default_tokenizer())
-    end = end_id.to_bytes(4, "little")
+    end, short = end_id.to_bytes(4, "little"), max(shared.value.largest_id, end_id) < 1 << 16
 
     def make():
         codes = shared.value.codes
@@ -39,15 +40,26 @@ def cut_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         def compute(texts):
             totals, pieces = [], []
             for ids in codes.encode(texts):
-                ids += end
-                cuts = [ids[at:at + 4 * length] for at in range(0, len(ids), 4 * length)]
-                totals.append(len(ids) // 4)
-                pieces.append([{"start": k * length, "length": len(c) // 4, "ids": c} for k, c in enumerate(cuts)])
+                ids = np.frombuffer(ids + end, "<u4")
+                totals.append(len(ids))
+                stored = (ids.astype("<u2") if short else ids).tobytes()
+                size = len(stored) // len(ids)
+                pieces.append([{"start": at, "length": min(length, len(ids) - at), "ids": stored[size * at:size * (at + length)]}
+                               for at in range(0, len(ids), length)])
             return totals, pieces
         return compute
 
     cut = add_text_columns(docs, text_col, make, f"doc_tokens bigint, pieces array<struct<{PIECE}>>", keep=[id_col])
-    return cut.select(quoted(id_col), "doc_tokens", F.inline("pieces"))
+    return cut.select(quoted(id_col), "doc_tokens", F.inline("pieces")).withColumnRenamed("ids", "short_ids")
+
+
+def full_ids(pieces: DataFrame) -> DataFrame:
+    """Replace ``short_ids`` by ``ids``, 32-bit numbers."""
+    def make():
+        return lambda stored, lengths: [[np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
+                                         for ids, n in zip(stored, lengths)]]
+
+    return add_text_columns(pieces, "short_ids", make, "ids binary", ("length",), keep=[c for c in pieces.columns if c != "short_ids"])
 
 
 def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", length: int = 2048) -> DataFrame:
@@ -89,7 +101,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    length: int = 2048, end_id: int = 1) -> DataFrame:
     """One row for each piece of a document: its token ids, and its place in a sequence.
 
-    See :func:`cut_documents` and :func:`pack_pieces` for the columns. Null and empty texts consist of
+    ``ids`` holds little-endian 32-bit numbers; see :func:`cut_documents` and :func:`pack_pieces` for the
+    other columns. Null and empty texts consist of
     the end token. Rows with equal ids are packed one by one. An empty table gives an empty result,
     and further columns are ignored.
     """
@@ -98,7 +111,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Places are found without the ids, which are shuffled once, to meet them.
     narrow = pieces.select("piece_key", quoted(id_col), "start", "length").checkpoint()
     places = pack_pieces(narrow, id_col, length).select("piece_key", "sequence_id", "offset")
-    return pieces.join(places, "piece_key").drop("piece_key")
+    return full_ids(pieces.join(places, "piece_key").drop("piece_key"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -56,8 +56,11 @@ class SharedTokenizer:
     """
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
         self.definition = definition
         self.whole = whole_tokens(definition)
+        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     @cached_property
     def codes(self) -> TokenCodes:
