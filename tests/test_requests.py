@@ -109,12 +109,17 @@ def test_stream_equals_batch(spark, scratch, table_set):
 def test_encode_round_trip(spark):
     root = f"{data_root()}/sf0.01"
     rows = SV.encode_score_requests(spark, root).collect()
-    assert rows and all(r["n_images"] <= 4 for r in rows)
-    for r in rows[:200]:
+    stored: dict = {}
+    for r in spark.read.parquet(f"{root}/drawings.parquet").collect():
+        if r["pixels"] is not None and len(r["pixels"]) == 784:
+            stored.setdefault((r["class_name"], r["row_idx"] // 4), {})[r["row_idx"], r["drawing_id"]] = r["pixels"]
+    assert sorted((r["class_name"], r["group_idx"]) for r in rows) == sorted(stored)
+    for r in rows:
         status, images = decode_body(r["body"])
-        assert status is None and len(images) == r["n_images"]
-        assert all(float(v).is_integer() and 0 <= v <= 255 for im in images for v in im)
-        assert " " not in r["body"]
+        group = stored[r["class_name"], r["group_idx"]]
+        assert status is None and len(images) == r["n_images"] <= 4
+        assert images == [group[key] for key in sorted(group)]
+        assert " " not in r["body"] and "." not in r["body"]
 
 
 @pytest.mark.parametrize("table_set", SETS)
