@@ -1,7 +1,7 @@
 """Quality rules: plain text statistics and the perplexity of a modified Kneser-Ney model.
 
 The model holds the word pairs of all texts, see :mod:`inkwell.llm.word_pairs`. Texts far above their
-language's usual perplexity are no prose.
+language's usual perplexity are no prose, and those far below it are boilerplate.
 """
 
 from __future__ import annotations
@@ -71,18 +71,20 @@ def score_quality(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
 
 
 def perplexity_bands(scored: DataFrame, lang_col: str = "lang", width: float = 2.0,
-                     least: float = 0.5) -> DataFrame:
-    """Each language's usual log perplexity: ``quality_middle``, ``quality_reach`` above it, and ``quality_usual_chars``.
+                     least: float = 0.5, below: float = 5.0) -> DataFrame:
+    """Each language's usual log perplexity: ``quality_middle``, ``quality_reach`` above it, ``quality_depth`` below it, and ``quality_usual_chars``.
 
-    The band reaches ``width`` interquartile ranges above the median, ``least`` at any rate. It has no
-    lower end: texts are easily foreseen when others resemble them, which is no fault. Copies have equal values and count once, so a mass of them cannot narrow a band.
+    The band reaches ``width`` interquartile ranges above the median, ``least`` at any rate, and ``below`` times
+    as far down: good texts are easily foreseen too when some others resemble them, and only boilerplate that
+    fills the corpus lies lower still. Copies have equal values and count once, so a mass of them cannot narrow a band.
     Percentiles are exact over rounded values, of which there are some thousands at most. So bands do
     not depend on the order in which tasks end.
     """
     usual = scored.where("not base_failed").select(lang_col, "log_perplexity", "word_chars").distinct()
     low, middle, high = (F.percentile(F.round("log_perplexity", 3), q) for q in (0.25, 0.5, 0.75))
+    reach = F.greatest(width * (high - low), F.lit(least))
     return usual.groupBy(F.col(lang_col).alias("quality_band_lang")).agg(
-        middle.alias("quality_middle"), F.greatest(width * (high - low), F.lit(least)).alias("quality_reach"),
+        middle.alias("quality_middle"), reach.alias("quality_reach"), (below * reach).alias("quality_depth"),
         F.exp(F.percentile(F.round(F.ln("word_chars"), 2), 0.5)).alias("quality_usual_chars"))
 
 
@@ -91,7 +93,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """Add text statistics, ``log_perplexity``, ``base_failed`` and ``kept`` to every document.
 
     A document fails the base rule with fewer than ten words, or with over a fifth of its words in
-    repeated five-word passages. Others are kept unless their log perplexity lies above the band of
+    repeated five-word passages. Others are kept unless their log perplexity lies above or below the band of
     their language, which widens for texts shorter than usual as their mean varies more. Null and
     empty texts fail the base rule; documents without a language share one band. An empty table
     gives an empty result. Computed columns replace input columns of the same name.
@@ -101,8 +103,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed).checkpoint()
     bands = perplexity_bands(scored, lang_col)
-    reach = F.col("quality_reach") * F.sqrt(F.greatest(F.lit(1.0), F.col("quality_usual_chars") / F.col("word_chars")))
-    usual = F.col("log_perplexity") - F.col("quality_middle") <= reach
+    wider = F.sqrt(F.greatest(F.lit(1.0), F.col("quality_usual_chars") / F.col("word_chars")))
+    usual = (F.col("log_perplexity") - F.col("quality_middle")).between(-F.col("quality_depth") * wider, F.col("quality_reach") * wider)
     # One band for each language: few rows whatever the number of documents.
     judged = scored.join(bands, F.col(quoted(lang_col)).eqNullSafe(F.col("quality_band_lang")), "left")
     judged = judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
