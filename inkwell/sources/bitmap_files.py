@@ -15,6 +15,7 @@ of any size is checked in parallel.
 from __future__ import annotations
 
 import json
+import mmap
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from inkwell.operators.drawings import shape_reason
 from inkwell.operators.sampling import bucketed_rank, candidate_counts
 from inkwell.session import ensure_importable
 from inkwell.sources import npy
-from inkwell.sources.shared_files import file_contents, file_heads
+from inkwell.sources.shared_files import file_contents, file_heads, mounted_paths
 
 SCHEMA = "class_name string, row_idx bigint, pixels array<smallint>"
 
@@ -88,19 +89,27 @@ def read_stored_files(spark: SparkSession, files: list[tuple[str, str]], chosen:
                       rows_per_batch: int = 4096) -> DataFrame:
     """Scan class files ``(class name, path)`` on any store that Spark can read, each by one task.
 
-    With ``chosen`` (``class_name, rows``: positions in the file), only these images are decoded.
+    With ``chosen`` (``class_name, rows``: positions in the file), only these images are decoded. Files in
+    mounted folders are mapped, so only the images' own bytes are read; those on other stores are read whole.
     """
     ensure_importable(spark)
-    names = spark.createDataFrame(files, "class_name string, path string")
+    mounted = mounted_paths(spark, [path for _, path in files])
+    names = spark.createDataFrame([(name, mounted[path] if mounted else path) for name, path in files], "class_name string, path string")
     if chosen is not None:
         names = names.join(chosen, "class_name")
-    contents = file_contents(spark, [path for _, path in files]).join(F.broadcast(names), "path")
-    columns = ["class_name", "content"] + (["rows"] if chosen is not None else [])
+    columns = ["class_name", "path" if mounted else "content"] + (["rows"] if chosen is not None else [])
+    if mounted:
+        contents = names.repartition(4 * spark.sparkContext.defaultParallelism)
+    else:
+        contents = file_contents(spark, [path for _, path in files]).join(F.broadcast(names), "path")
 
     def decode(batches):
         for batch in batches:
             for k in range(batch.num_rows):
                 class_name, content = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
+                if mounted:
+                    with open(content, "rb") as fh:
+                        content = mmap.mmap(fh.fileno(), 0, access=mmap.ACCESS_READ)
                 rows = np.sort(batch.column(2)[k].values.to_numpy()) if "rows" in columns else np.arange(npy.row_count(content))
                 for at in range(0, len(rows), rows_per_batch):
                     part = rows[at:at + rows_per_batch]

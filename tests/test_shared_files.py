@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from inkwell.operators import files as FL
 from inkwell.plans import files as FJ
 from inkwell.plans.split import resolve_run
+from inkwell.sources import shared_files
 from inkwell.sources.bitmap_files import read_bitmap_files
 from inkwell.sources.shared_files import file_contents, file_heads, place_files
 from tests.conftest import data_root
@@ -47,6 +48,28 @@ def test_copies_are_exact_whatever_the_bytes(spark, store):
     assert read == {f"{url}/to/twice": hashlib.md5(next(iter(contents.values()))).digest()}
 
 
+def test_files_in_mounted_folders_are_copied_in_ranges(spark, scratch, monkeypatch):
+    def whole(*_):
+        raise AssertionError("read as whole files")
+    monkeypatch.setattr(shared_files, "file_contents", whole)
+    monkeypatch.setattr(shared_files, "RANGE_BYTES", 700)
+    os.makedirs(f"{scratch}/from")
+    contents = {f"é [{k}] {{x}}*.npy": np.random.default_rng(k).bytes(size) for k, size in enumerate((1, 699, 700, 701, 5000))}
+    for name, content in contents.items():
+        with open(f"{scratch}/from/{name}", "wb") as fh:
+            fh.write(content)
+    for folder in (scratch, f"file://{scratch}"):
+        place_files(spark, {f"a/{name}": f"{folder}/from/{name}" for name in contents}, f"{folder}/to")
+        for name, content in contents.items():
+            with open(f"{scratch}/to/a/{name}", "rb") as fh:
+                assert fh.read() == content
+    assert names_in(f"{scratch}/to") == ["a"]
+    with pytest.raises(ValueError, match="bad: too short; none: missing or empty file"):
+        place_files(spark, {"good": f"{scratch}/from/{name}", "bad": f"{scratch}/from/{next(iter(contents))}", "none": f"{scratch}/none"},
+                    f"{scratch}/new", lambda size, head: None if size > 1 else "too short")
+    assert names_in(f"{scratch}/new") == []
+
+
 def test_unusable_file_stops_the_whole_call(spark, store):
     url, folder = store
     for name, content in (("good", b"1234"), ("bad", b"12"), ("empty", b"")):
