@@ -20,14 +20,13 @@ import mmap
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from inkwell.functions.text import file_name_for_class
 from inkwell.operators.drawings import shape_reason
-from inkwell.operators.sampling import bucketed_rank, candidate_counts
 from inkwell.session import ensure_importable
 from inkwell.sources import npy
 from inkwell.sources.shared_files import file_contents, file_heads, mounted_paths
@@ -176,34 +175,48 @@ def validate_files(paths: DataFrame, path_col: str = "path", width: int = npy.IM
 BUCKET_POSITIONS = 4096
 
 
-def write_class_files(drawings: DataFrame, folder: str, dtype: str = "|u1", column_major: bool = False) -> dict[str, str]:
+def write_class_files(drawings: DataFrame, folder: str, dtype: Column | str = "|u1",
+                      column_major: Column | bool = False) -> dict[str, str]:
     """Write each class's images, in stored order, to one ``.npy`` file and return their paths by class.
 
     ``folder`` must be visible to all executors. Each class has a folder of its own, as file names
     of different classes may be equal. Drawings without a proper image and copies are left out.
+    ``dtype`` and ``column_major`` may depend on ``class_name``. Positions follow from the counts of narrow
+    keys, so images are shuffled once.
     """
     spark = drawings.sparkSession
     ensure_importable(spark)
-    usable = drawings.where(shape_reason(F.col("pixels")).isNull())
+    usable = drawings.where(shape_reason(F.col("pixels")).isNull()).withColumn("bucket", F.floor(F.col("row_idx") / BUCKET_POSITIONS))
     path = F.concat_ws("/", F.lit(folder.rstrip("/")), F.md5("class_name"), file_name_for_class(F.col("class_name")))
-    files = candidate_counts(usable).withColumn("path", path)
+    counts = (usable.select("class_name", "bucket", "row_idx", "drawing_id").distinct()
+              .groupBy("class_name", "bucket").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    files = counts.groupBy("class_name").agg(F.sum("n").alias("rows")).select(
+        "class_name", path.alias("path"), "rows", (F.lit(dtype) if isinstance(dtype, str) else dtype).alias("dtype"),
+        (F.lit(column_major) if isinstance(column_major, bool) else column_major).alias("column_major"))
 
     def create(batches):
         for pdf in batches:
-            for name, rows in zip(pdf["path"], pdf["rows_available"]):
-                npy.create_file(name, rows, dtype, column_major)
+            for row in pdf.itertuples():
+                npy.create_file(row.path, row.rows, row.dtype, row.column_major)
             yield pdf[["class_name", "path"]]
     made = files.mapInPandas(create, "class_name string, path string").checkpoint()
 
-    ranked = bucketed_rank(usable.dropDuplicates(["drawing_id"]), ["class_name"],
-                           F.floor(F.col("row_idx") / BUCKET_POSITIONS), ["row_idx", "drawing_id"])
+    before = Window.partitionBy("class_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("class_name", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).join(made, "class_name")
+    # Copies share a rank, and are written over each other.
+    rank = F.dense_rank().over(Window.partitionBy("class_name", "bucket").orderBy("row_idx", "drawing_id"))
+    ranked = usable.select("class_name", "bucket", "row_idx", "drawing_id", F.col("pixels").cast("array<smallint>").alias("pixels")).withColumn("rank", rank)
 
     def fill(batches):
-        for pdf in batches:
-            pdf = pdf.sort_values(["path", "rank"])
-            run = (pdf["path"] != pdf["path"].shift()) | (pdf["rank"] != pdf["rank"].shift() + 1)
-            for _, block in pdf.groupby(run.cumsum()):
-                npy.write_rows(block["path"].iloc[0], int(block["rank"].iloc[0]) - 1, np.stack(block["pixels"].to_numpy()))
-            yield pd.DataFrame({"rows": [len(pdf)]})
-    ranked.join(made, "class_name").select("path", "rank", "pixels").mapInPandas(fill, "rows long").agg(F.sum("rows")).collect()
+        for batch in batches:
+            images = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, npy.IMAGE_WIDTH)
+            paths, places = batch.column(0).to_pandas().to_numpy(), batch.column(1).to_numpy()
+            cuts = np.flatnonzero((paths[1:] != paths[:-1]) | (places[1:] != places[:-1] + 1)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(places)]):
+                if start < stop:
+                    npy.write_rows(paths[start], int(places[start]), images[start:stop])
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([len(places)], pa.int64())})
+    # One row for each class and some thousand drawings.
+    (ranked.join(F.broadcast(starts), ["class_name", "bucket"]).select("path", (F.col("start") + F.col("rank") - 1).alias("place"), "pixels")
+     .mapInArrow(fill, "rows long").agg(F.sum("rows")).collect())
     return {r["class_name"]: r["path"] for r in made.collect()}
