@@ -54,6 +54,11 @@ def test_scans_read_only_needed_columns(spark):
     assert runs and all("user_name" not in line for line in runs)
 
 
+def test_predictions_are_deduplicated_without_their_images(spark):
+    # Rows with arrays can only be deduplicated by sorting them.
+    assert "SortAggregate" not in executed_plan(SV.predict_drawings(spark, f"{data_root()}/sf0.01"))
+
+
 def test_confusion_metrics_read_the_logits_once(spark):
     plan = executed_plan(EV.class_metrics(spark, f"{data_root()}/sf0.01"))
     assert len([l for l in plan.splitlines() if "FileScan" in l and "val_logits" in l]) == 1
