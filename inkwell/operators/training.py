@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,13 +134,16 @@ def _scorer(spec_name: str, n_classes: int, state_bc):
     def score(batches):
         spec = N.make_spec(spec_name, n_classes)
         params = state_from_bytes(state_bc.value)["params"]
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            out = pdf.drop(columns=["features"]).copy()
-            out["logits"] = list(N.infer(spec, params, x))
-            yield out
+            *kept, features = batch.columns
+            # A view of the batch: images are not copied.
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            z = N.infer(spec, params, x.astype(np.float32, copy=False))
+            ends = pa.array(np.arange(0, z.size + 1, z.shape[1], dtype=np.int32))
+            logits = pa.ListArray.from_arrays(ends, pa.array(z.reshape(-1)))
+            yield pa.RecordBatch.from_arrays([*kept, logits], names=[*batch.schema.names[:-1], "logits"])
     return score
 
 
@@ -149,7 +153,7 @@ def score_rows(spark: SparkSession, rows: DataFrame, spec_name: str, n_classes:
     ensure_importable(spark)
     bc = spark.sparkContext.broadcast(state_to_bytes(params_state))
     schema = T.StructType(list(rows.select(*keep).schema.fields) + [T.StructField("logits", T.ArrayType(T.FloatType()))])
-    return rows.select(*keep, "features").mapInPandas(_scorer(spec_name, n_classes, bc), schema)
+    return rows.select(*keep, "features").mapInArrow(_scorer(spec_name, n_classes, bc), schema)
 
 
 def loss_accuracy(logits: DataFrame) -> tuple[float, float]:

@@ -1,14 +1,19 @@
 """Stored networks: a naive forward pass, packages, and splits of many runs at once."""
 
 import math
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from inkwell.operators import nets as N
 from inkwell.operators import networks as NW
 from inkwell.operators import runs as R
 from inkwell.operators import sampling as S
+from inkwell.operators import training as TR
 from inkwell.plans import networks as J
 from inkwell.plans import serving as V
 from inkwell.plans import split as SP
@@ -103,3 +108,19 @@ def test_column_layouts_predict_alike(spark):
         for r in V.predict_images(spark, table, models).collect():
             name, confidence = expected[r["drawing_id"]]
             assert r["predicted_class"] == name and r["confidence"] == pytest.approx(confidence, abs=1e-5)
+
+
+def test_scoring_does_not_copy_a_batch_of_images():
+    spec = N.CnnSpec(3)
+    state = {"params": spec.init(1), "m": {}, "v": {}, "t": 0}
+    x = np.random.default_rng(2).random((4000, 784), dtype=np.float32)
+    images = pa.ListArray.from_arrays(np.arange(0, x.size + 1, 784, dtype=np.int32), x.reshape(-1))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), images], names=["drawing_id", "features"])
+    score = TR._scorer("cnn", 3, SimpleNamespace(value=TR.state_to_bytes(state)))
+    tracemalloc.start()
+    scored = next(score(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes
+    assert np.allclose(np.stack(scored["logits"].to_pandas()), N.infer(spec, state["params"], x), atol=1e-5)
+    assert scored["drawing_id"].to_pylist() == list(range(4000))
