@@ -242,8 +242,8 @@ class CnnSpec:
         return g
 
 
-def infer(spec, params, x: np.ndarray, block: int = 64) -> np.ndarray:
-    """Logits (float32) of images, a block at a time to bound memory."""
+def infer(spec, params, x: np.ndarray, block: int = 16) -> np.ndarray:
+    """Logits (float32) of images, a block at a time, so that a block's patches stay in the processor's cache."""
     return np.concatenate([spec.logits(params, x[i:i + block]) for i in range(0, len(x), block)]).astype(np.float32)
 
 
