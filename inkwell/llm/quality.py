@@ -103,7 +103,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed).checkpoint()
     bands = perplexity_bands(scored, lang_col)
-    wider = F.sqrt(F.greatest(F.lit(1.0), F.col("quality_usual_chars") / F.col("word_chars")))
+    wider = F.sqrt(F.greatest(F.lit(1.0), F.try_divide("quality_usual_chars", "word_chars")))
     usual = (F.col("log_perplexity") - F.col("quality_middle")).between(-F.col("quality_depth") * wider, F.col("quality_reach") * wider)
     # One band for each language: few rows whatever the number of documents.
     judged = scored.join(bands, F.col(quoted(lang_col)).eqNullSafe(F.col("quality_band_lang")), "left")
