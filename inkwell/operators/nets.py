@@ -76,76 +76,103 @@ class LinearSpec:
 
 # --------------------------------------------------------------------- CNN
 
-def _im2col(x: np.ndarray) -> np.ndarray:
-    """(N, C, H, W) -> (N*H*W, C*9) patches of a 3x3 kernel, padding 1."""
-    n, c, h, w = x.shape
-    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    win = np.lib.stride_tricks.sliding_window_view(xp, (3, 3), axis=(2, 3))
-    return np.ascontiguousarray(win.transpose(0, 2, 3, 1, 4, 5)).reshape(n * h * w, c * 9)
-
-
-def _col2im(dcols: np.ndarray, shape) -> np.ndarray:
-    n, c, h, w = shape
-    d = dcols.reshape(n, h, w, c, 3, 3)
-    dxp = np.zeros((n, c, h + 2, w + 2), dtype=dcols.dtype)
-    for i in range(3):
-        for j in range(3):
-            dxp[:, :, i:i + h, j:j + w] += d[:, :, :, :, i, j].transpose(0, 3, 1, 2)
-    return dxp[:, :, 1:-1, 1:-1]
-
-
-def conv_forward(x, weight, bias):
-    n, _, h, w = x.shape
-    cols = _im2col(x)
-    out = cols @ weight.reshape(weight.shape[0], -1).T + bias
-    return out.reshape(n, h, w, -1).transpose(0, 3, 1, 2), cols
-
-
-def conv_backward(dout, cols, x_shape, weight):
-    cout = weight.shape[0]
-    d = dout.transpose(0, 2, 3, 1).reshape(-1, cout)
-    dw = (d.T @ cols).reshape(weight.shape)
-    db = d.sum(axis=0)
-    dx = _col2im(d @ weight.reshape(cout, -1), x_shape)
-    return dx, dw, db
-
-
-def bn_forward(x, gamma, beta, mean, var, train):
-    if train:
-        mu = x.mean(axis=(0, 2, 3))
-        v = x.var(axis=(0, 2, 3))
-    else:
-        mu, v = mean, var
-    inv = 1.0 / np.sqrt(v + BN_EPS)
-    xhat = (x - mu[None, :, None, None]) * inv[None, :, None, None]
-    y = gamma[None, :, None, None] * xhat + beta[None, :, None, None]
-    return y, (xhat, inv, mu, v)
+# Images lie as (N, H, W, C), so every kernel works on rows of C neighbouring values.
+
+# Images whose patches are cut and multiplied together, small enough for the processor's cache.
+BLOCK = 16
+
+
+def patches(padded: np.ndarray) -> np.ndarray:
+    """(N, H + 2, W + 2, C) -> (N*H*W, 9*C) patches of a 3x3 kernel."""
+    n, h, w, c = padded.shape
+    near = np.concatenate([padded[:, i:i + h - 2, j:j + w - 2] for i in range(3) for j in range(3)], axis=3)
+    return near.reshape(n * (h - 2) * (w - 2), 9 * c)
+
+
+def bordered(x: np.ndarray) -> np.ndarray:
+    return np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+
+
+def kernel_matrix(weight: np.ndarray) -> np.ndarray:
+    """(Cout, Cin, 3, 3) -> (9*Cin, Cout), as patches are laid out."""
+    return weight.transpose(2, 3, 1, 0).reshape(-1, len(weight))
+
+
+def conv_forward(padded, weight, bias):
+    n, h, w, _ = padded.shape
+    kernel = kernel_matrix(weight)
+    out = np.empty((n, h - 2, w - 2, len(weight)), padded.dtype)
+    for at in range(0, n, BLOCK):
+        part = out[at:at + BLOCK]
+        np.matmul(patches(padded[at:at + BLOCK]), kernel, out=part.reshape(-1, len(weight)))
+    out += bias
+    return out
+
+
+def conv_backward(dout, padded, weight, inputs: bool = True):
+    """Gradients of the input (None unless ``inputs``), weight and bias; patches are cut again, not kept."""
+    n, h, w, cout = dout.shape
+    cin = padded.shape[3]
+    dkernel = np.zeros((9 * cin, cout), dout.dtype)
+    dx = np.zeros(padded.shape, dout.dtype) if inputs else None
+    back = kernel_matrix(weight).reshape(9, cin, cout).transpose(0, 2, 1)
+    for at in range(0, n, BLOCK):
+        d = dout[at:at + BLOCK].reshape(-1, cout)
+        dkernel += patches(padded[at:at + BLOCK]).T @ d
+        if inputs:
+            for k in range(9):
+                i, j = divmod(k, 3)
+                dx[at:at + BLOCK, i:i + h, j:j + w] += (d @ back[k]).reshape(-1, h, w, cin)
+    dw = dkernel.reshape(3, 3, cin, cout).transpose(3, 2, 0, 1)
+    return None if dx is None else dx[:, 1:-1, 1:-1], dw, column_sums(dout)
+
+
+def column_sums(x: np.ndarray) -> np.ndarray:
+    rows = x.reshape(-1, x.shape[-1])
+    return np.ones(len(rows), x.dtype) @ rows
+
+
+def bn_forward(x, gamma, beta):
+    """Normalise ``x`` in place by the batch's own mean and variance; also returns both and the scaled result."""
+    m = x.size // x.shape[-1]
+    mu = column_sums(x) / m
+    x -= mu
+    var = column_sums(x * x) / m
+    inv = 1.0 / np.sqrt(var + BN_EPS)
+    x *= inv
+    return x * gamma + beta, (x, inv), mu, var
 
 
 def bn_backward(dy, cache, gamma):
-    xhat, inv, _, _ = cache
-    m = dy.shape[0] * dy.shape[2] * dy.shape[3]
-    dgamma = (dy * xhat).sum(axis=(0, 2, 3))
-    dbeta = dy.sum(axis=(0, 2, 3))
-    dxhat = dy * gamma[None, :, None, None]
-    dx = (inv[None, :, None, None] / m) * (
-        m * dxhat - dxhat.sum(axis=(0, 2, 3))[None, :, None, None]
-        - xhat * (dxhat * xhat).sum(axis=(0, 2, 3))[None, :, None, None])
+    xhat, inv = cache
+    m = dy.size // dy.shape[-1]
+    dgamma, dbeta = column_sums(dy * xhat), column_sums(dy)
+    dx = xhat * (-dgamma / m)
+    dx += dy
+    dx -= dbeta / m
+    dx *= gamma * inv
     return dx, dgamma, dbeta
 
 
+CORNERS = [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def pool_forward(x):
-    n, c, h, w = x.shape
-    blocks = x.reshape(n, c, h // 2, 2, w // 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h // 2, w // 2, 4)
-    idx = blocks.argmax(axis=-1)
-    return np.take_along_axis(blocks, idx[..., None], axis=-1)[..., 0], idx
+    """2x2 maxima, and which corner each came from, the first on ties."""
+    best, corner = x[:, ::2, ::2], np.zeros((), np.uint8)
+    for k, (i, j) in enumerate(CORNERS[1:], 1):
+        other = x[:, i::2, j::2]
+        corner = np.where(other > best, np.uint8(k), corner)
+        best = np.maximum(best, other)
+    return best, corner
 
 
-def pool_backward(dout, idx, shape):
-    n, c, h, w = shape
-    d = np.zeros((n, c, h // 2, w // 2, 4), dtype=dout.dtype)
-    np.put_along_axis(d, idx[..., None], dout[..., None], axis=-1)
-    return d.reshape(n, c, h // 2, w // 2, 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h, w)
+def pool_backward(dout, corner):
+    n, h, w, c = dout.shape
+    dx = np.empty((n, 2 * h, 2 * w, c), dout.dtype)
+    for k, (i, j) in enumerate(CORNERS):
+        np.multiply(dout, corner == k, out=dx[:, i::2, j::2])
+    return dx
 
 
 class CnnSpec:
@@ -176,73 +203,61 @@ class CnnSpec:
         return tuple(f"norm{s}.{k}" for s in self.STAGES for k in ("mean", "var"))
 
     def forward(self, params, x, train=False, rng=None):
-        h = x.reshape(-1, 1, SIDE, SIDE).astype(params["conv1.weight"].dtype)
+        """Scores of a batch, and what :meth:`backward` needs if it is trained on."""
+        if not train:
+            return self.logits(params, x), None
+        h = x.reshape(-1, SIDE, SIDE, 1).astype(params["conv1.weight"].dtype, copy=False)
         caches = []
         for s in self.STAGES:
-            shape = h.shape
-            h, cols = conv_forward(h, params[f"conv{s}.weight"], params[f"conv{s}.bias"])
-            h, bn = bn_forward(h, params[f"norm{s}.weight"], params[f"norm{s}.bias"],
-                               params[f"norm{s}.mean"], params[f"norm{s}.var"], train)
-            if train:
-                cnt = h.shape[0] * h.shape[2] * h.shape[3]
-                _, _, mu, v = bn
-                rm, rv = params[f"norm{s}.mean"], params[f"norm{s}.var"]
-                rm *= 1 - BN_MOMENTUM
-                rm += BN_MOMENTUM * mu.astype(np.float32)
-                rv *= 1 - BN_MOMENTUM
-                rv += BN_MOMENTUM * (v * cnt / max(cnt - 1, 1)).astype(np.float32)
-            relu = h > 0
-            h = h * relu
-            pool = None
-            if s < 3:
-                pre = h.shape
-                h, pool = pool_forward(h)
-                pool = (pool, pre)
-            caches.append((shape, cols, bn, relu, pool))
-        feat = h.mean(axis=(2, 3))
-        mask = None
-        if train:
-            mask = (rng.random(feat.shape) >= DROPOUT).astype(feat.dtype) / (1 - DROPOUT)
-            feat = feat * mask
+            padded = bordered(h)
+            h = conv_forward(padded, params[f"conv{s}.weight"], params[f"conv{s}.bias"])
+            count = h.size // h.shape[-1]
+            h, bn, mu, v = bn_forward(h, params[f"norm{s}.weight"], params[f"norm{s}.bias"])
+            rm, rv = params[f"norm{s}.mean"], params[f"norm{s}.var"]
+            rm *= 1 - BN_MOMENTUM
+            rm += BN_MOMENTUM * mu.astype(np.float32)
+            rv *= 1 - BN_MOMENTUM
+            rv += BN_MOMENTUM * (v * count / max(count - 1, 1)).astype(np.float32)
+            # The largest of four values is positive exactly if any is, so pooling first leaves less to clip.
+            h, corner = pool_forward(h) if s < 3 else (h, None)
+            h = np.maximum(h, 0)
+            caches.append((padded, bn, h > 0, corner))
+        feat = h.mean(axis=(1, 2))
+        mask = (rng.random(feat.shape) >= DROPOUT).astype(feat.dtype) / (1 - DROPOUT)
+        feat = feat * mask
         z = feat @ params["linear.weight"].T + params["linear.bias"]
-        return z, (caches, h.shape, feat, mask)
+        return z, (caches, feat, mask)
 
     def logits(self, params, x):
         """The trained network's scores: normalisation is part of the kernels, and channels lie innermost."""
         h = x.reshape(-1, SIDE, SIDE, 1)
         for s in self.STAGES:
             scale = params[f"norm{s}.weight"] / np.sqrt(params[f"norm{s}.var"] + BN_EPS)
-            weight = (params[f"conv{s}.weight"] * scale[:, None, None, None]).transpose(2, 3, 1, 0).reshape(-1, len(scale))
+            weight = kernel_matrix(params[f"conv{s}.weight"] * scale[:, None, None, None])
             bias = (params[f"conv{s}.bias"] - params[f"norm{s}.mean"]) * scale + params[f"norm{s}.bias"]
             n, side = h.shape[:2]
-            padded = np.pad(h, ((0, 0), (1, 1), (1, 1), (0, 0)))
-            near = np.concatenate([padded[:, i:i + side, j:j + side] for i in range(3) for j in range(3)], axis=3)
-            h = (near.reshape(n * side * side, -1) @ weight.astype(np.float32)).reshape(n, side, side, -1)
+            h = (patches(bordered(h)) @ weight.astype(np.float32)).reshape(n, side, side, -1)
             if s < 3:
                 h = np.maximum(np.maximum(h[:, ::2, ::2], h[:, 1::2, ::2]), np.maximum(h[:, ::2, 1::2], h[:, 1::2, 1::2]))
             h = np.maximum(h + bias.astype(np.float32), 0)
         return h.mean(axis=(1, 2)) @ params["linear.weight"].T + params["linear.bias"]
 
     def backward(self, params, cache, dz):
-        caches, last_shape, feat, mask = cache
+        caches, feat, mask = cache
         g = {"linear.weight": dz.T @ feat, "linear.bias": dz.sum(axis=0)}
-        dfeat = dz @ params["linear.weight"]
-        if mask is not None:
-            dfeat = dfeat * mask
-        n, c, hh, ww = last_shape
-        dh = np.broadcast_to(dfeat[:, :, None, None] / (hh * ww), last_shape).astype(dfeat.dtype)
+        positive = caches[-1][2]
+        dh = (dz @ params["linear.weight"] * mask / (positive.shape[1] * positive.shape[2]))[:, None, None, :]
         for s in reversed(self.STAGES):
-            shape, cols, bn, relu, pool = caches[s - 1]
-            if pool is not None:
-                idx, pre = pool
-                dh = pool_backward(dh, idx, pre)
-            dh = dh * relu
+            padded, bn, positive, corner = caches[s - 1]
+            dh = dh * positive
+            if corner is not None:
+                dh = pool_backward(dh, corner)
             dh, g[f"norm{s}.weight"], g[f"norm{s}.bias"] = bn_backward(dh, bn, params[f"norm{s}.weight"])
-            dh, g[f"conv{s}.weight"], g[f"conv{s}.bias"] = conv_backward(dh, cols, shape, params[f"conv{s}.weight"])
+            dh, g[f"conv{s}.weight"], g[f"conv{s}.bias"] = conv_backward(dh, padded, params[f"conv{s}.weight"], s > 1)
         return g
 
 
-def infer(spec, params, x: np.ndarray, block: int = 16) -> np.ndarray:
+def infer(spec, params, x: np.ndarray, block: int = BLOCK) -> np.ndarray:
     """Logits (float32) of images, a block at a time, so that a block's patches stay in the processor's cache."""
     return np.concatenate([spec.logits(params, x[i:i + block]) for i in range(0, len(x), block)]).astype(np.float32)
 

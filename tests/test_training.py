@@ -1,5 +1,7 @@
 """Kernels against finite differences and by-hand updates; training end to end."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -49,6 +51,18 @@ def test_cnn_parameter_count():
     assert sum(a.size for k, a in N.CnnSpec(50).init(0).items() if k not in BUFFERS) == 99_570
 
 
+def test_training_step_keeps_no_patches():
+    spec = N.CnnSpec(3)
+    params, labels = spec.init(1), np.arange(64) % 3
+    x = np.random.default_rng(2).random((64, 784), dtype=np.float32)
+    tracemalloc.start()
+    z, cache = spec.forward(params, x, train=True, rng=np.random.default_rng(3))
+    spec.backward(params, cache, N.softmax_cross_entropy(z, labels)[2])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_adamw_step_by_hand():
     p = {"w": np.array([1.0, -2.0], dtype=np.float32)}
     g = {"w": np.array([0.5, 0.25], dtype=np.float32)}
