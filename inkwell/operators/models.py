@@ -2,7 +2,7 @@
 
 A model is a handful of tensor rows (``weight`` of shape [C, 784] and
 ``bias`` of shape [C]). Its size is checked before it is loaded on the
-driver and broadcast; scoring then runs as an Arrow-batched pandas UDF, one
+driver and broadcast; scoring then runs as an Arrow UDF, one
 matrix product per batch, with the model read once per executor.
 """
 
@@ -12,12 +12,14 @@ import json
 import os
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkwell.functions import scores as S
+from inkwell.operators.pixels import SIZE
 from inkwell.session import ensure_importable
 from inkwell.sources.tables import LINEAR_MODELS
 
@@ -55,25 +57,29 @@ class LinearModels:
             out[m] = (t["names"], t["weight"], t["bias"])
         return cls(spark, out)
 
-    def logits_udf(self):
-        """pandas UDF (model_id, values array) -> logits array<double>.
+    def logits_udf(self, scale: float = 1.0):
+        """Arrow UDF (model_id, values array) -> logits array<double>, of the values divided by ``scale``.
 
-        Rows of one Arrow batch are grouped by model and scored with one
-        matrix product per model; unknown models give null.
+        Rows of one Arrow batch are scored with one matrix product per model, and images are
+        views of the batch; unknown models give null.
         """
         bc = self._bc
 
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def logits(model_id: pd.Series, values: pd.Series) -> pd.Series:
-            weights = bc.value
-            out = pd.Series([None] * len(values), index=values.index, dtype=object)
-            for m, idx in model_id.groupby(model_id).groups.items():
-                if m not in weights:
-                    continue
-                w, b = weights[m]
-                x = np.stack([np.asarray(v, dtype=np.float64) for v in values.loc[idx]])
-                out.loc[idx] = list(row_logits(x, w, b))
-            return out
+        @F.arrow_udf(T.ArrayType(T.DoubleType()))
+        def logits(model_id: pa.Array, values: pa.Array) -> pa.Array:
+            found, sizes = [], np.full(len(values), -1)
+            for m in model_id.unique().to_pylist():
+                if m in bc.value:
+                    w, b = bc.value[m]
+                    own = pc.fill_null(pc.equal(model_id, m), False).to_numpy(zero_copy_only=False)
+                    x = image_rows(values if own.all() else values.filter(pa.array(own)), w.shape[1])
+                    found.append((own, row_logits(x, w, b, scale=scale)))
+                    sizes[own] = len(b)
+            ends = np.concatenate([[0], np.cumsum(np.maximum(sizes, 0))])
+            flat = np.empty(ends[-1])
+            for own, z in found:
+                flat[ends[:-1][own][:, None] + np.arange(z.shape[1])] = z
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array(sizes < 0))
         return logits
 
     def names_frame(self, spark: SparkSession) -> DataFrame:
@@ -82,15 +88,28 @@ class LinearModels:
         return spark.createDataFrame(rows, "model_id long, label_id int, class_name string")
 
 
-def row_logits(x: np.ndarray, w: np.ndarray, b: np.ndarray, block: int = 128) -> np.ndarray:
-    """z = w . x + b per row, by matrix products of one fixed shape.
+def image_rows(images: pa.ListArray, width: int) -> np.ndarray:
+    """Images as rows of one matrix, null values as NaN; another number of values is an error."""
+    if images.null_count or pc.any(pc.not_equal(pc.list_value_length(images), width)).as_py():
+        raise ValueError(f"an image does not have {width} values")
+    return images.flatten().to_numpy(zero_copy_only=False).reshape(len(images), width)
+
+
+@F.arrow_udf(T.FloatType())
+def largest_value(images: pa.Array) -> pa.Array:
+    """Each image's largest value apart from NaN, null if there is none."""
+    return pa.array(np.fmax.reduce(image_rows(images, SIZE), axis=1), from_pandas=True)
+
+
+def row_logits(x: np.ndarray, w: np.ndarray, b: np.ndarray, block: int = 128, scale: float = 1.0) -> np.ndarray:
+    """z = w . (x / scale) + b per row, by matrix products of one fixed shape.
 
     A product may round differently when other numbers of rows share it, so the last block is filled
     up with zeros: a row's logits then do not depend on how rows were batched (stream or batch).
     """
     out = np.empty((x.shape[0], w.shape[0]), dtype=np.float64)
     for start in range(0, x.shape[0], block):
-        part = x[start:start + block]
+        part = x[start:start + block].astype(np.float64) / scale
         full = part if len(part) == block else np.concatenate([part, np.zeros((block - len(part), x.shape[1]))])
         out[start:start + block] = (full @ w.T)[:len(part)] + b
     return out

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from inkwell.operators import models as M
 from inkwell.operators import nets as N
 from inkwell.operators import networks as NW
 from inkwell.operators import runs as R
@@ -110,6 +111,26 @@ def test_column_layouts_predict_alike(spark):
             assert r["predicted_class"] == name and r["confidence"] == pytest.approx(confidence, abs=1e-5)
 
 
+def test_linear_scoring_takes_images_as_views_of_their_batch():
+    x = np.random.default_rng(2).random((4000, 784), dtype=np.float32)
+    x[5, 7] = np.nan
+    images = pa.ListArray.from_arrays(np.arange(0, x.size + 1, 784, dtype=np.int32), x.reshape(-1))
+    weights = {1: (np.ones((2, 784)), np.array([0.5, 1.5])), 2: (np.full((3, 784), 2.0), np.zeros(3))}
+    models = M.LinearModels.__new__(M.LinearModels)
+    models._bc = SimpleNamespace(value=weights)
+    tracemalloc.start()
+    one = models.logits_udf(2.0).func(pa.array([1] * 4000), images)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2
+    assert np.allclose(np.stack(one.to_pylist())[:, 1], x.astype(float).sum(axis=1) / 2 + 1.5, equal_nan=True)
+    mixed = models.logits_udf().func(pa.array([2, 1, 9, None]), images[:4]).to_pylist()
+    assert [z and len(z) for z in mixed] == [3, 2, None, None] and mixed[0][0] == pytest.approx(2 * x[0].astype(float).sum())
+    assert M.largest_value.func(images).to_pylist() == np.nanmax(x, axis=1).tolist()
+    with pytest.raises(ValueError, match="784 values"):
+        M.image_rows(pa.array([[1.0]]), 784)
+
+
 def test_scoring_does_not_copy_a_batch_of_images():
     spec = N.CnnSpec(3)
     state = {"params": spec.init(1), "m": {}, "v": {}, "t": 0}
