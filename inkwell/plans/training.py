@@ -27,8 +27,9 @@ from inkwell.operators import training as TR
 from inkwell.plans.split import gather_pixels, resolve_run, run_drawings, sample_bound, split_for_run
 from inkwell.session import job_dir
 
-# Parts of the train split that are trained side by side.
+# Parts of the train split that are trained side by side, and their size from which on there are more of them.
 SHARDS = 4
+SHARD_ROWS = 20_000
 
 DATA_SCHEMA = "drawing_id bigint, label_id int, features array<float>, split string, shard int"
 
@@ -42,16 +43,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str, shards: int = SHARDS) -> DataFrame:
+def shard_count(n_train: int, batch_size: int, shards: int | None = None) -> int:
+    """``shards``; by default ``SHARDS``, or more if these would hold over ``SHARD_ROWS`` rows each.
+
+    So an epoch of a large run takes no longer while there are cores for its shards. A run too small
+    to give every shard a full batch has fewer.
+    """
+    shards = shards or max(SHARDS, math.ceil(n_train / SHARD_ROWS))
+    return max(1, min(shards, math.ceil(n_train / batch_size)))
+
+
+def run_data(spark: SparkSession, root: str, run_id: str | None, out_dir: str, shards: int | None = None) -> DataFrame:
     """The run's split with features, written once below ``out_dir``, a folder for each split and shard.
 
-    A run too small to give every shard a full batch has fewer shards.
+    See :func:`shard_count` for the number of shards.
     """
     path = os.path.join(out_dir, "data")
     if not _exists(spark, os.path.join(path, "_SUCCESS")):
         opts, keys, _ = split_for_run(spark, root, run_id)
         keys = keys.checkpoint()
-        shards = max(1, min(shards, math.ceil(keys.where("split = 'train'").count() / opts.batch_size)))
+        shards = shard_count(keys.where("split = 'train'").count(), opts.batch_size, shards)
         rows = gather_pixels(run_drawings(spark, root, opts), keys, sample_bound(opts)).drop("pixels")
         (rows.withColumn("shard", F.pmod(F.xxhash64("drawing_id"), F.lit(shards)).cast("int"))
          .repartition("split", "shard").write.mode("overwrite").partitionBy("split", "shard").parquet(path))
@@ -79,14 +90,14 @@ def _save_state(spark: SparkSession, out_dir: str, epoch: int, state: dict, hist
 
 
 def train_run(spark: SparkSession, root: str, spec_name: str, out_dir: str | None = None,
-              run_id: str | None = None, shards: int = SHARDS,
+              run_id: str | None = None, shards: int | None = None,
               stop_after_epoch: int | None = None) -> DataFrame:
     """Train (or resume) a run's classifier; returns its epoch history.
 
     The learning rate follows a cosine decay per epoch; the history logs the
     rate after the scheduler step (the next epoch's rate, 0 at the end).
-    Train rows are dealt to ``shards`` once; these train side by side and are averaged
-    after each epoch, so the result depends on their number, never on the cluster.
+    Train rows are dealt to ``shards`` once (see :func:`shard_count`); these train side by side and are
+    averaged after each epoch, so the result depends on their number, never on the cluster.
     ``stop_after_epoch`` ends the job early, as a stopped run would; calling
     again with the same ``out_dir`` resumes after the last saved epoch.
     """

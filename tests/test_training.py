@@ -136,6 +136,11 @@ def test_epochs_shuffle_no_images_and_use_every_row_once(spark, scratch):
     assert len(orders[0]) == train.count()
 
 
+def test_large_runs_have_more_shards():
+    assert [T.shard_count(n, 512) for n in (0, 600, 13_326, 80_000, 150_000)] == [1, 2, 4, 4, 8]
+    assert [T.shard_count(n, 512, 1) for n in (600, 150_000)] == [1, 1]
+
+
 def test_batches_have_a_fixed_size():
     frames = [pd.DataFrame({"shard": 1, "features": [[float(k)] for k in part], "label_id": list(part)}) for part in (range(5), range(0), range(5, 8))]
     got = [(shard, x.ravel().tolist(), y.tolist()) for shard, x, y in TR.fixed_batches(frames, 3)]
