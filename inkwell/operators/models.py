@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkwell.functions import scores as S
+from inkwell.operators.common import computed_once
 from inkwell.operators.pixels import SIZE
 from inkwell.session import ensure_importable
 from inkwell.sources.tables import LINEAR_MODELS
@@ -123,9 +124,10 @@ def features_float(pixels: Column) -> Column:
 def with_predictions(df: DataFrame, logits_col: str = "logits") -> DataFrame:
     """Add ``pred_id`` (lowest label on ties), probabilities and confidence.
 
-    NaN logits give label 0 and NaN probabilities.
+    NaN logits give label 0 and NaN probabilities. Logits, their maximum and sum are computed once for
+    each row: a filter on the results would otherwise repeat them for every class.
     """
-    scored = S.with_softmax_parts(df.withColumn("_z", F.col(logits_col)), "_z", "_p")
+    scored = computed_once(S.with_softmax_parts(computed_once(df.withColumn("_z", F.col(logits_col))), "_z", "_p"))
     all_nan = F.forall("_z", lambda v: F.isnan(v))
     pred = F.when(all_nan, F.lit(0)).otherwise(S.argmax(F.col("_z")))
     return (scored.withColumn("pred_id", pred.cast("int"))

@@ -1,6 +1,7 @@
 """Physical-plan properties that keep the jobs scalable."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkwell.operators import drawings as DO
 from inkwell.plans import drawings as D
@@ -59,6 +60,13 @@ def test_predictions_are_deduplicated_without_their_images(spark):
     assert "SortAggregate" not in executed_plan(SV.predict_drawings(spark, f"{data_root()}/sf0.01"))
 
 
+def test_filtered_predictions_score_each_image_once(spark):
+    root = f"{data_root()}/sf0.001"
+    predictions, _ = SV.scored_images(spark, read_table(spark, root, "score_requests"), read_table(spark, root, "linear_models"))
+    certain = predictions.where(~F.isnan("confidence")).select("request_id", "predicted_class")
+    assert certain._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_confusion_metrics_read_the_logits_once(spark):
     plan = executed_plan(EV.class_metrics(spark, f"{data_root()}/sf0.01"))
     assert len([l for l in plan.splitlines() if "FileScan" in l and "val_logits" in l]) == 1
