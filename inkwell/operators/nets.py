@@ -66,8 +66,8 @@ class LinearSpec:
         z = x @ params["weight"].T + params["bias"]
         return z, (x,)
 
-    def logits(self, params, x):
-        return self.forward(params, x)[0]
+    def scorer(self, params, block: int, dtype=np.float32):
+        return lambda x: self.forward(params, x)[0]
 
     def backward(self, params, cache, dz):
         (x,) = cache
@@ -89,6 +89,15 @@ def patches(padded: np.ndarray) -> np.ndarray:
     return near.reshape(n * (h - 2) * (w - 2), 9 * c)
 
 
+def fill_patches(padded: np.ndarray, out: np.ndarray) -> None:
+    """The same patches written to ``out``, three neighbours at a time."""
+    n, h, w, c = padded.shape
+    near = np.lib.stride_tricks.sliding_window_view(padded.reshape(n, h, w * c), 3 * c, axis=2)[:, :, ::c]
+    rows = out.reshape(n, h - 2, w - 2, 3, 3 * c)
+    for i in range(3):
+        rows[:, :, :, i] = near[:, i:i + h - 2]
+
+
 def bordered(x: np.ndarray) -> np.ndarray:
     return np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
 
@@ -229,18 +238,39 @@ class CnnSpec:
         return z, (caches, feat, mask)
 
     def logits(self, params, x):
-        """The trained network's scores: normalisation is part of the kernels, and channels lie innermost."""
-        h = x.reshape(-1, SIDE, SIDE, 1)
+        return self.scorer(params, len(x), x.dtype)(x)
+
+    def scorer(self, params, block: int, dtype=np.float32):
+        """The trained network's scores, as a function of up to ``block`` images.
+
+        Normalisation is part of the kernels. These and the memory for patches are prepared once for all blocks.
+        """
+        dtype = np.result_type(dtype, np.float32)
+        stages = []
         for s in self.STAGES:
             scale = params[f"norm{s}.weight"] / np.sqrt(params[f"norm{s}.var"] + BN_EPS)
-            weight = kernel_matrix(params[f"conv{s}.weight"] * scale[:, None, None, None])
+            weight = kernel_matrix(params[f"conv{s}.weight"] * scale[:, None, None, None]).astype(np.float32)
             bias = (params[f"conv{s}.bias"] - params[f"norm{s}.mean"]) * scale + params[f"norm{s}.bias"]
-            n, side = h.shape[:2]
-            h = (patches(bordered(h)) @ weight.astype(np.float32)).reshape(n, side, side, -1)
-            if s < 3:
-                h = np.maximum(np.maximum(h[:, ::2, ::2], h[:, 1::2, ::2]), np.maximum(h[:, ::2, 1::2], h[:, 1::2, 1::2]))
-            h = np.maximum(h + bias.astype(np.float32), 0)
-        return h.mean(axis=(1, 2)) @ params["linear.weight"].T + params["linear.bias"]
+            side = SIDE >> (s - 1)
+            padded = np.zeros((block, side + 2, side + 2, self.CHANNELS[s - 1]), dtype)
+            stages.append((weight, bias.astype(np.float32), padded, np.empty((block * side * side, len(weight)), dtype),
+                           np.empty((block * side * side, len(bias)), dtype)))
+
+        def score(x):
+            h = x.reshape(-1, SIDE, SIDE, 1)
+            for weight, bias, padded, near, out in stages:
+                n, side = h.shape[:2]
+                rows = n * side * side
+                padded[:n, 1:-1, 1:-1] = h
+                fill_patches(padded[:n], near[:rows])
+                h = np.matmul(near[:rows], weight, out=out[:rows]).reshape(n, side, side, -1)
+                if padded is not stages[-1][2]:
+                    h = np.maximum(h[:, ::2], h[:, 1::2])
+                    h = np.maximum(h[:, :, ::2], h[:, :, 1::2])
+                h += bias
+                np.maximum(h, 0, out=h)
+            return h.mean(axis=(1, 2)) @ params["linear.weight"].T + params["linear.bias"]
+        return score
 
     def backward(self, params, cache, dz):
         caches, feat, mask = cache
@@ -259,7 +289,8 @@ class CnnSpec:
 
 def infer(spec, params, x: np.ndarray, block: int = BLOCK) -> np.ndarray:
     """Logits (float32) of images, a block at a time, so that a block's patches stay in the processor's cache."""
-    return np.concatenate([spec.logits(params, x[i:i + block]) for i in range(0, len(x), block)]).astype(np.float32)
+    score = spec.scorer(params, block, x.dtype)
+    return np.concatenate([score(x[i:i + block]) for i in range(0, len(x), block)]).astype(np.float32)
 
 
 SPECS = {"linear": LinearSpec, "cnn": CnnSpec}

@@ -40,15 +40,16 @@ def load_network(checkpoints: DataFrame, checkpoint_id: int | None = None) -> tu
 
 
 def _score_block(images: pd.DataFrame, tensors: pd.DataFrame) -> pd.DataFrame:
-    """Logits of one block of a run's images under one of its networks."""
-    scored = images[["checkpoint_id", "drawing_id", "label_id"]].copy()
-    scored["logits"] = None
+    """Logits of one block of a run's images under each of its networks."""
+    scored = [pd.DataFrame(columns=["checkpoint_id", "drawing_id", "label_id", "logits"])]
     if len(images) and len(tensors):
-        params = params_from_rows(tensors.to_dict("records"))
         x = (np.stack(images["pixels"].to_numpy()) / 255.0).astype(np.float32)
-        scored["logits"] = list(N.infer(N.CnnSpec(len(params["linear.bias"])), params, x))
-        return scored
-    return scored.iloc[:0]
+        scored = []
+        for checkpoint_id, rows in tensors.groupby("checkpoint_id"):
+            params = params_from_rows(rows.to_dict("records"))
+            logits = N.infer(N.CnnSpec(len(params["linear.bias"])), params, x)
+            scored.append(images[["drawing_id", "label_id"]].assign(checkpoint_id=checkpoint_id, logits=list(logits)))
+    return pd.concat(scored)[["checkpoint_id", "drawing_id", "label_id", "logits"]]
 
 
 def score_checkpoints(keys: DataFrame, drawings: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -56,20 +57,23 @@ def score_checkpoints(keys: DataFrame, drawings: DataFrame, checkpoints: DataFra
 
     ``keys`` holds ``run_id, drawing_id, label_id``; ``drawings`` valid bitmaps, copies allowed.
     The drawings of a run are cut into blocks by a hash of their id, and the run's networks are
-    sent to each block.
+    sent to each block, so an image is sent once however many networks score it.
     """
     ensure_importable(keys.sparkSession)
-    blocks = keys.groupBy("run_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_IMAGES).cast("int").alias("blocks"))
-    networks = checkpoints.select("checkpoint_id", "run_id").distinct().join(blocks, "run_id")
+    # Scoring costs far more than the bitmaps' bytes suggest, so partitions must not be merged by size.
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (keys.groupBy("run_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_IMAGES).cast("int").alias("blocks"))
+              .join(checkpoints.select("run_id").distinct(), "run_id"))
     images = (drawings.select("drawing_id", "pixels").join(keys, "drawing_id").dropDuplicates(["run_id", "drawing_id"])
-              .join(networks, "run_id")
-              .select("checkpoint_id", F.pmod(F.xxhash64("drawing_id"), F.col("blocks")).cast("int").alias("block"),
-                      "drawing_id", "label_id", "pixels"))
-    tensors = (checkpoints.select("checkpoint_id", "tensor", "shape", "values")
-               .join(networks.select("checkpoint_id", "blocks"), "checkpoint_id")
-               .select(F.col("checkpoint_id").alias("network"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"),
-                       "tensor", "shape", "values"))
-    return images.groupBy("checkpoint_id", "block").cogroup(tensors.groupBy("network", "part")).applyInPandas(_score_block, SCORED)
+              .join(blocks, "run_id")
+              .select("run_id", F.pmod(F.xxhash64("drawing_id"), F.col("blocks")).cast("int").alias("block"),
+                      "drawing_id", "label_id", "pixels")
+              .repartition(parts, "run_id", "block"))
+    tensors = (checkpoints.join(blocks, "run_id")
+               .select(F.col("run_id").alias("run"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"),
+                       "checkpoint_id", "tensor", "shape", "values")
+               .repartition(parts, "run", "part"))
+    return images.groupBy("run_id", "block").cogroup(tensors.groupBy("run", "part")).applyInPandas(_score_block, SCORED)
 
 
 def checkpoint_accuracy(scored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,18 @@ def test_best_checkpoint_is_scored_and_packaged(spark, scratch):
     assert packages.first()["parameters"]["epochs"]
 
 
+def test_block_of_images_is_scored_by_each_network_of_its_run():
+    images = pd.DataFrame({"drawing_id": [1, 2, 3], "label_id": [0, 1, 0], "pixels": list(np.arange(3 * 784).reshape(3, 784) % 256)})
+    networks = {k: N.CnnSpec(2).init(k) for k in (5, 6)}
+    tensors = pd.DataFrame([(k, name, a.shape, a.reshape(-1)) for k, params in networks.items() for name, a in params.items()],
+                           columns=["checkpoint_id", "tensor", "shape", "values"])
+    scored = NW._score_block(images, tensors)
+    assert sorted(zip(scored["checkpoint_id"], scored["drawing_id"])) == [(k, i) for k in (5, 6) for i in (1, 2, 3)]
+    for k, own in scored.groupby("checkpoint_id"):
+        for i, logits in zip(own["drawing_id"], own["logits"]):
+            assert np.allclose(logits, naive_logits(networks[k], images["pixels"][i - 1]), atol=1e-3)
+
+
 def test_replay_keeps_linear_predictions_and_marks_agreement(spark, scratch):
     root = f"{data_root()}/odd"
     linear = {(r["request_id"], r["image_idx"]): r["predicted_class"]
